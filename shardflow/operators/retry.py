@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardflow.session import ship_package
+
 DEFAULT_LIMIT = 3
 
 OUTCOME_FIELDS = [
@@ -59,6 +61,7 @@ def process_with_retry(
     failure's message).
     """
     _check_limit(limit)
+    ship_package(records.sparkSession)
     cols = columns or records.columns
     out_schema = T.StructType(
         [records.schema[c] for c in cols]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardflow.functions.text import csv_fields, strict_utf8, strip_line_end
+from shardflow.session import ship_package
 from shardflow.sources.tables import distinct_records
 
 TELEMETRY = "telemetry-ingest"
@@ -84,6 +85,7 @@ def apply_scheme(
             raise TypeError("a scheme without a schema must return a Column")
         return records.select(*keep, out.alias("_row")).select(*keep, "_row.*")
 
+    ship_package(records.sparkSession)
     names = [f.name for f in schema.fields]
 
     @F.pandas_udf(schema)
