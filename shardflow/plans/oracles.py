@@ -1,9 +1,576 @@
 """Reference SQL (DuckDB dialect) stating exactly what some jobs return.
 
-Each constant is a query over the tables registered as views under their
-own names.  Tests compare the Spark job with it on small tables.
+Each constant is one query over the tables registered as views under their
+own names; tests run it on small tables and compare it with the Spark job.
+They are written from the jobs' specifications, independently of the
+DataFrame plans, and favour clarity over speed.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+
+def _key(col: str) -> str:
+    """SQL for the numeric-order sort key of a decimal string column."""
+    digits = f"coalesce(nullif(ltrim({col}, '0'), ''), '0')"
+    return f"(lpad(length({digits})::VARCHAR, 3, '0') || {digits})"
+
+
+def _shard_index(col: str) -> str:
+    return f"TRY_CAST(nullif(regexp_extract({col}, '^[^-]*-([0-9]+)', 1), '') AS INTEGER)"
+
+
+REC = "app_name, stream_name, shard_id, sequence_number"
+
+# Per record: distinct receipts from the first emit on, retries before each
+# receipt, and the resolving receipt.
+RECEIPT_TRACE_CTE = f"""
+lim AS (
+  SELECT app_name, min(retry_limit) AS l FROM consumer_apps WHERE retry_limit >= 0 GROUP BY app_name
+),
+rc AS (
+  SELECT {REC}, kind, receipt_no, min(logged_at) AS logged_at, count(*) AS copies
+  FROM delivery_receipts GROUP BY ALL
+),
+fe AS (
+  SELECT rc.*, coalesce(lim.l, 3) AS l,
+         min(CASE WHEN kind = 'emit' THEN receipt_no END)
+           OVER (PARTITION BY {REC}) AS first_emit_no
+  FROM rc LEFT JOIN lim USING (app_name)
+),
+rb AS (
+  SELECT fe.*,
+         coalesce(sum(CASE WHEN kind = 'retry' AND receipt_no >= first_emit_no THEN 1 ELSE 0 END)
+           OVER (PARTITION BY {REC} ORDER BY receipt_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS retries_before
+  FROM fe
+),
+trace AS (
+  SELECT rb.*,
+         min(CASE WHEN receipt_no >= first_emit_no
+                   AND (kind = 'ack' OR (kind = 'fail' AND retries_before >= l))
+                  THEN receipt_no END) OVER (PARTITION BY {REC}) AS resolved_no
+  FROM rb
+)"""
+
+STATUS_CTE = f"""{RECEIPT_TRACE_CTE},
+status AS (
+  SELECT {REC},
+         CASE max(CASE WHEN receipt_no = resolved_no THEN kind END)
+              WHEN 'ack' THEN 'acked'
+              WHEN 'fail' THEN 'skipped'
+              ELSE CASE WHEN max_by(kind, CASE WHEN kind IN ('fail', 'retry') THEN receipt_no END) = 'fail'
+                        THEN 'retry_due' ELSE 'in_flight' END
+         END AS status,
+         CAST(coalesce(max(CASE WHEN receipt_no = resolved_no THEN retries_before END),
+                       sum(CASE WHEN kind = 'retry' THEN 1 ELSE 0 END)) AS INTEGER) AS retries,
+         min(first_emit_no) AS first_emit_no,
+         min(resolved_no) AS resolved_no
+  FROM trace WHERE receipt_no >= first_emit_no
+  GROUP BY app_name, stream_name, shard_id, sequence_number
+)"""
+
+SAFE_CHECKPOINT_CTE = f"""{STATUS_CTE},
+sk AS (
+  SELECT {REC}, status IN ('acked', 'skipped') AS ok, {_key('sequence_number')} AS k FROM status
+),
+gaps AS (
+  SELECT app_name, stream_name, shard_id,
+         min(CASE WHEN NOT ok THEN k END) AS gk,
+         arg_min(sequence_number, k) FILTER (WHERE NOT ok) AS gap,
+         count(*) FILTER (WHERE ok) AS resolved,
+         count(*) FILTER (WHERE NOT ok) AS unresolved
+  FROM sk GROUP BY 1, 2, 3
+),
+safe AS (
+  SELECT g.app_name, g.stream_name, g.shard_id,
+         (SELECT arg_max(s.sequence_number, s.k) FROM sk s
+           WHERE s.app_name = g.app_name AND s.stream_name = g.stream_name
+             AND s.shard_id = g.shard_id AND s.ok AND (g.gk IS NULL OR s.k < g.gk)) AS checkpoint,
+         g.gap, g.resolved::BIGINT AS resolved, g.unresolved::BIGINT AS unresolved
+  FROM gaps g
+)"""
+
+DELIVERY_STATUS_SQL = f"""
+WITH {STATUS_CTE}
+SELECT {REC}, status, retries, first_emit_no, resolved_no FROM status
+"""
+
+SAFE_CHECKPOINT_SQL = f"""
+WITH {SAFE_CHECKPOINT_CTE}
+SELECT * FROM safe
+"""
+
+RESTART_REPLAY_ESTIMATE_SQL = f"""
+WITH {SAFE_CHECKPOINT_CTE},
+rec AS (SELECT DISTINCT stream_name, shard_id, sequence_number FROM shard_records)
+SELECT c.app_name, c.stream_name, c.shard_id, c.checkpoint,
+       count(rec.sequence_number)::BIGINT AS records,
+       count(rec.sequence_number) FILTER (
+         WHERE c.checkpoint IS NULL OR {_key('rec.sequence_number')} > {_key('c.checkpoint')}
+       )::BIGINT AS records_after,
+       count(rec.sequence_number) FILTER (
+         WHERE (c.checkpoint IS NULL OR {_key('rec.sequence_number')} > {_key('c.checkpoint')})
+           AND st.status IN ('acked', 'skipped')
+       )::BIGINT AS resolved_after
+FROM safe c
+LEFT JOIN rec ON rec.stream_name = c.stream_name AND rec.shard_id = c.shard_id
+LEFT JOIN status st ON st.app_name = c.app_name AND st.stream_name = rec.stream_name
+                   AND st.shard_id = rec.shard_id AND st.sequence_number = rec.sequence_number
+GROUP BY 1, 2, 3, 4
+"""
+
+RETRY_BACKLOG_SQL = f"""
+WITH {STATUS_CTE},
+f AS (
+  SELECT d.app_name, d.stream_name, d.shard_id, d.sequence_number, max(r.receipt_no) AS fail_no
+  FROM status d JOIN delivery_receipts r USING (app_name, stream_name, shard_id, sequence_number)
+  WHERE d.status = 'retry_due' AND r.kind = 'fail'
+  GROUP BY 1, 2, 3, 4
+),
+p AS (SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key, data FROM shard_records)
+SELECT f.app_name, f.stream_name, f.shard_id, f.sequence_number, f.fail_no,
+       row_number() OVER (PARTITION BY f.app_name, f.stream_name, f.shard_id
+                          ORDER BY f.fail_no, f.sequence_number)::BIGINT AS position,
+       p.partition_key, p.data
+FROM f LEFT JOIN p ON p.stream_name = f.stream_name AND p.shard_id = f.shard_id
+                  AND p.sequence_number = f.sequence_number
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+WITH {STATUS_CTE},
+e AS (
+  SELECT {REC}, count(DISTINCT receipt_no)::BIGINT AS emits,
+         min(receipt_no) AS first_emit_no, max(receipt_no) AS last_emit_no
+  FROM delivery_receipts WHERE kind = 'emit' GROUP BY 1, 2, 3, 4
+  HAVING count(DISTINCT receipt_no) >= 2
+)
+SELECT e.*, st.status FROM e LEFT JOIN status st USING (app_name, stream_name, shard_id, sequence_number)
+"""
+
+IGNORED_RECEIPTS_SQL = f"""
+WITH {RECEIPT_TRACE_CTE},
+why AS (
+  SELECT *,
+         CASE WHEN first_emit_no IS NULL THEN 'never_emitted'
+              WHEN receipt_no < first_emit_no THEN 'before_emit'
+              WHEN resolved_no IS NOT NULL AND receipt_no > resolved_no THEN 'after_resolution'
+              WHEN kind = 'emit' AND receipt_no > first_emit_no THEN 'extra_emit'
+         END AS reason
+  FROM trace
+)
+SELECT app_name, stream_name, shard_id, receipt_no, sequence_number, kind, reason, copies::BIGINT AS copies
+FROM why WHERE reason IS NOT NULL
+"""
+
+RETRY_HISTOGRAM_SQL = f"""
+WITH {STATUS_CTE}
+SELECT app_name, stream_name, status, retries, count(*)::BIGINT AS records,
+       (count(*) / sum(count(*)) OVER (PARTITION BY app_name, stream_name))::DOUBLE AS share
+FROM status GROUP BY 1, 2, 3, 4
+"""
+
+ORDER_VIOLATIONS_SQL = f"""
+WITH f AS (
+  SELECT {REC}, min(receipt_no) AS receipt_no FROM delivery_receipts WHERE kind = 'emit'
+  GROUP BY 1, 2, 3, 4
+),
+w AS (
+  SELECT *, {_key('sequence_number')} AS k,
+         max({{'k': {_key('sequence_number')}, 's': sequence_number}})
+           OVER (PARTITION BY app_name, stream_name, shard_id ORDER BY receipt_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM f
+)
+SELECT {REC}, receipt_no, prev.s AS previous_max FROM w WHERE k < prev.k
+"""
+
+LOG_ORDER_SQL = f"""
+WITH r AS (SELECT DISTINCT stream_name, shard_id, sequence_number FROM shard_records)
+SELECT stream_name, shard_id, sequence_number, {_shard_index('shard_id')} AS shard_index,
+       row_number() OVER (PARTITION BY stream_name, shard_id ORDER BY {_key('sequence_number')})::BIGINT AS rank
+FROM r
+"""
+
+SHARD_LIMIT_SQL = f"""
+WITH r AS (SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key, data FROM shard_records),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY stream_name, shard_id
+                               ORDER BY {_key('sequence_number')})::BIGINT AS rank
+  FROM r
+)
+SELECT * FROM k WHERE rank <= 10000
+"""
+
+FAIR_TAKE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT shard_id, sequence_number, partition_key, data FROM shard_records
+  WHERE stream_name = 'telemetry-ingest'
+),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY shard_id ORDER BY {_key('sequence_number')}) AS rk,
+         {_shard_index('shard_id')} AS si
+  FROM r
+),
+t AS (SELECT *, row_number() OVER (ORDER BY rk, si, shard_id)::BIGINT AS turn FROM k)
+SELECT turn, shard_id, sequence_number, partition_key, data FROM t WHERE turn <= 5000
+"""
+
+SCHEME_FLAT_SQL = """
+SELECT DISTINCT stream_name, shard_id, partition_key AS partitionKey,
+       sequence_number AS sequenceNumber, data AS recordData
+FROM shard_records
+"""
+
+DECODE_UTF8_SQL = """
+SELECT stream_name, shard_id, sequence_number, partition_key, landed_at, try(decode(data)) AS text
+FROM shard_records
+"""
+
+RECORD_LOG_SINK_SQL = """
+WITH r AS (SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key, data FROM shard_records)
+SELECT stream_name, shard_id, sequence_number,
+       'partitionKey=' || partition_key || ',  sequenceNumber=' || sequence_number
+       || ', data=' || coalesce(try(decode(data)), 'null') AS line
+FROM r
+"""
+
+MESSAGE_ID_BUILD_SQL = """
+SELECT DISTINCT stream_name, shard_id, sequence_number, shard_id || ':' || sequence_number AS message_id
+FROM shard_records
+"""
+
+MESSAGE_ID_SPLIT_SQL = """
+WITH ids AS (
+  SELECT DISTINCT app_name, stream_name, shard_id || ':' || sequence_number AS message_id
+  FROM delivery_receipts
+),
+parts AS (
+  SELECT *, regexp_extract(message_id, '^(.*):[^:]*$', 1) AS shard_id,
+         regexp_extract(message_id, ':([^:]*)$', 1) AS sequence_number
+  FROM ids
+),
+known AS (SELECT DISTINCT stream_name, shard_id, sequence_number FROM shard_records)
+SELECT p.app_name, p.stream_name, p.message_id, p.shard_id, p.sequence_number,
+       k.sequence_number IS NOT NULL AS known
+FROM parts p LEFT JOIN known k ON k.stream_name = p.stream_name AND k.shard_id = p.shard_id
+                              AND k.sequence_number = p.sequence_number
+"""
+
+CONFIG_VALIDATION_SQL = """
+SELECT prefix, app_name, len(problems) = 0 AS valid, problems FROM (
+  SELECT prefix, app_name, list_sort(list_filter([
+      CASE WHEN NOT coalesce(checkpoint_interval_ms > 0, false) THEN 'checkpoint_interval_ms' END,
+      CASE WHEN NOT coalesce(initial_position IN ('LATEST', 'TRIM_HORIZON'), false) THEN 'initial_position' END,
+      CASE WHEN NOT coalesce(max_records_per_call > 0, false) THEN 'max_records_per_call' END,
+      CASE WHEN region IS NULL THEN 'region' END,
+      CASE WHEN coalesce(retry_limit < 0, true) THEN 'retry_limit' END,
+      CASE WHEN coalesce(stream_name = '', true) THEN 'stream_name' END,
+      CASE WHEN NOT coalesce(task_count > 0, false) THEN 'task_count' END
+  ], lambda x: x IS NOT NULL)) AS problems
+  FROM consumer_apps
+)
+"""
+
+CATALOG_CTE = f"""
+entries AS (
+  SELECT listing_id, page_no, stream_name, unnest(shards) AS e FROM shard_listing
+),
+latest AS (
+  SELECT listing_id, stream_name, e.shard_id AS shard_id, arg_max(e, page_no) AS e
+  FROM entries GROUP BY 1, 2, 3
+),
+first_page AS (
+  SELECT listing_id, arg_min(listed_at, page_no) AS listed_at FROM shard_listing GROUP BY 1
+),
+catalog AS (
+  SELECT l.listing_id, l.stream_name, f.listed_at, l.shard_id,
+         l.e.parent_shard_id AS parent_shard_id,
+         l.e.adjacent_parent_shard_id AS adjacent_parent_shard_id,
+         l.e.starting_hash_key AS starting_hash_key, l.e.ending_hash_key AS ending_hash_key,
+         l.e.starting_sequence_number AS starting_sequence_number,
+         l.e.ending_sequence_number AS ending_sequence_number,
+         l.e.ending_sequence_number IS NOT NULL AS closed,
+         {_shard_index('l.shard_id')} AS shard_index
+  FROM latest l JOIN first_page f USING (listing_id)
+)"""
+
+SHARD_CATALOG_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY shard_index, shard_id)::INTEGER AS shard_rank
+FROM catalog
+"""
+
+LISTING_CHANGES_SQL = f"""
+WITH {CATALOG_CTE},
+lst AS (SELECT DISTINCT stream_name, listing_id, listed_at FROM catalog),
+pairs AS (
+  SELECT stream_name, listing_id,
+         lag(listing_id) OVER (PARTITION BY stream_name ORDER BY listed_at, listing_id) AS previous_listing_id
+  FROM lst
+),
+now AS (SELECT p.*, c.shard_id, c.closed FROM pairs p JOIN catalog c USING (listing_id)
+        WHERE p.previous_listing_id IS NOT NULL),
+before AS (SELECT p.*, c.shard_id, c.closed FROM pairs p JOIN catalog c ON c.listing_id = p.previous_listing_id)
+SELECT coalesce(n.stream_name, b.stream_name) AS stream_name,
+       coalesce(n.listing_id, b.listing_id) AS listing_id,
+       coalesce(n.previous_listing_id, b.previous_listing_id) AS previous_listing_id,
+       coalesce(n.shard_id, b.shard_id) AS shard_id,
+       CASE WHEN b.shard_id IS NULL THEN 'added'
+            WHEN n.shard_id IS NULL THEN 'dropped'
+            WHEN NOT b.closed AND n.closed THEN 'closed' END AS change
+FROM now n FULL OUTER JOIN before b
+  ON n.listing_id = b.listing_id AND n.shard_id = b.shard_id
+WHERE CASE WHEN b.shard_id IS NULL THEN 'added'
+           WHEN n.shard_id IS NULL THEN 'dropped'
+           WHEN NOT b.closed AND n.closed THEN 'closed' END IS NOT NULL
+"""
+
+SEEK_REQUEST_VALIDATION_SQL = f"""
+WITH {CATALOG_CTE},
+known AS (SELECT DISTINCT stream_name, shard_id FROM catalog),
+r AS (
+  SELECT p.request_id,
+         CASE WHEN p.mode NOT IN ('TRIM_HORIZON', 'LATEST', 'AT_SEQUENCE_NUMBER', 'AFTER_SEQUENCE_NUMBER') THEN 'unknown_mode'
+              WHEN p.mode IN ('AT_SEQUENCE_NUMBER', 'AFTER_SEQUENCE_NUMBER') AND p.sequence_number IS NULL THEN 'missing_sequence'
+              WHEN p.sequence_number IS NOT NULL AND NOT regexp_full_match(p.sequence_number, '[0-9]+') THEN 'bad_sequence'
+              WHEN k.shard_id IS NULL THEN 'unknown_shard'
+              WHEN p.mode IN ('TRIM_HORIZON', 'LATEST') AND p.sequence_number IS NOT NULL THEN 'sequence_ignored'
+         END AS reason
+  FROM seek_positions p LEFT JOIN known k ON k.stream_name = p.stream_name AND k.shard_id = p.shard_id
+)
+SELECT request_id, reason IS NULL OR reason = 'sequence_ignored' AS valid, reason FROM r
+"""
+
+_SEEK_RECORDS = f"""
+rec AS (
+  SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key, data,
+         {_key('sequence_number')} AS k
+  FROM shard_records
+)"""
+
+SEEK_TRIM_HORIZON_SQL = f"""
+WITH {_SEEK_RECORDS}
+SELECT p.request_id, rec.shard_id, rec.sequence_number, rec.partition_key, rec.data,
+       row_number() OVER (PARTITION BY p.request_id ORDER BY rec.k)::BIGINT AS rank
+FROM seek_positions p JOIN rec ON rec.stream_name = p.stream_name AND rec.shard_id = p.shard_id
+WHERE p.mode = 'TRIM_HORIZON'
+"""
+
+
+def _seek_from(mode: str, op: str) -> str:
+    return f"""
+WITH {_SEEK_RECORDS}
+SELECT p.request_id, rec.shard_id, rec.sequence_number, rec.partition_key, rec.data,
+       row_number() OVER (PARTITION BY p.request_id ORDER BY rec.k)::BIGINT AS rank
+FROM seek_positions p JOIN rec ON rec.stream_name = p.stream_name AND rec.shard_id = p.shard_id
+WHERE p.mode = '{mode}' AND regexp_full_match(p.sequence_number, '[0-9]+')
+  AND rec.k {op} {_key('p.sequence_number')}
+"""
+
+
+SEEK_AT_SEQUENCE_SQL = _seek_from("AT_SEQUENCE_NUMBER", ">=")
+SEEK_AFTER_SEQUENCE_SQL = _seek_from("AFTER_SEQUENCE_NUMBER", ">")
+
+SEEK_LATEST_SQL = f"""
+WITH {_SEEK_RECORDS},
+req AS (SELECT * FROM seek_positions WHERE mode = 'LATEST'),
+tips AS (
+  SELECT q.request_id, max({_key('r.sequence_number')}) AS tk,
+         arg_max(r.sequence_number, {_key('r.sequence_number')}) AS tip_sequence_number
+  FROM req q JOIN shard_records r ON r.stream_name = q.stream_name AND r.shard_id = q.shard_id
+  WHERE r.landed_at <= q.requested_at
+  GROUP BY 1
+)
+SELECT q.request_id, rec.shard_id, t.tip_sequence_number, rec.sequence_number, rec.partition_key,
+       rec.data, row_number() OVER (PARTITION BY q.request_id ORDER BY rec.k)::BIGINT AS rank
+FROM req q
+JOIN rec ON rec.stream_name = q.stream_name AND rec.shard_id = q.shard_id
+LEFT JOIN tips t ON t.request_id = q.request_id
+WHERE t.tk IS NULL OR rec.k > t.tk
+"""
+
+STATE_IMPORT_CHECKPOINTS_SQL = """
+WITH n AS (
+  SELECT path, json,
+         coalesce(CASE WHEN json_valid(json) THEN json_type(json) = 'OBJECT'
+                       AND json_type(json, '$.checkpoint') = 'VARCHAR' END, false) AS valid
+  FROM state_nodes
+  WHERE regexp_full_match(path, '/(.+)/([^/]+)/([^/]+)/([^/]+)/state')
+)
+SELECT regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/([^/]+)/state$', 1) AS prefix,
+       regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/([^/]+)/state$', 2) AS app_name,
+       regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/([^/]+)/state$', 3) AS stream_name,
+       regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/([^/]+)/state$', 4) AS shard_id,
+       CASE WHEN valid THEN nullif(json_extract_string(CASE WHEN valid THEN json END, '$.checkpoint'), '') END
+         AS sequence_number,
+       valid
+FROM n
+"""
+
+CHECKPOINT_REGRESSIONS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT prefix, app_name, stream_name, shard_id, committed_at, sequence_number FROM checkpoint_commits
+),
+p AS (
+  SELECT c.*,
+         (SELECT max({{'k': {_key('e.sequence_number')}, 's': e.sequence_number}}) FROM c e
+           WHERE e.prefix = c.prefix AND e.app_name = c.app_name AND e.stream_name = c.stream_name
+             AND e.shard_id = c.shard_id AND e.committed_at < c.committed_at
+             AND e.sequence_number <> '') AS prev
+  FROM c
+)
+SELECT prefix, app_name, stream_name, shard_id, committed_at, sequence_number, prev.s AS previous_max,
+       CASE WHEN sequence_number = '' THEN 'reset' ELSE 'backwards' END AS kind
+FROM p
+WHERE prev IS NOT NULL AND (sequence_number = '' OR {_key('sequence_number')} < prev.k)
+"""
+
+_HIGHEST_COMMIT_CTE = f"""
+hc AS (
+  SELECT prefix, app_name, stream_name, shard_id,
+         max_by(sequence_number, {{'k': {_key('sequence_number')}, 't': committed_at}})
+           FILTER (WHERE sequence_number <> '') AS checkpoint
+  FROM checkpoint_commits GROUP BY 1, 2, 3, 4
+),
+rec AS (
+  SELECT stream_name, shard_id, sequence_number, min(landed_at) AS first_landed_at,
+         {_key('sequence_number')} AS k
+  FROM shard_records GROUP BY 1, 2, 3
+)"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {_HIGHEST_COMMIT_CTE},
+behind AS (
+  SELECT h.prefix, h.app_name, h.stream_name, h.shard_id, count(r.k) AS n
+  FROM hc h JOIN rec r ON r.stream_name = h.stream_name AND r.shard_id = h.shard_id
+  WHERE h.checkpoint IS NULL OR r.k > {_key('h.checkpoint')}
+  GROUP BY 1, 2, 3, 4
+),
+newest AS (SELECT stream_name, shard_id, max(first_landed_at) AS t FROM rec GROUP BY 1, 2)
+SELECT h.prefix, h.app_name, h.stream_name, h.shard_id, h.checkpoint,
+       coalesce(b.n, 0)::BIGINT AS behind,
+       CASE WHEN cr.first_landed_at IS NULL THEN NULL
+            WHEN coalesce(b.n, 0) = 0 THEN 0.0
+            ELSE (epoch_us(nw.t) - epoch_us(cr.first_landed_at)) / 1000000.0 END::DOUBLE AS lag_seconds
+FROM hc h
+LEFT JOIN behind b USING (prefix, app_name, stream_name, shard_id)
+LEFT JOIN newest nw ON nw.stream_name = h.stream_name AND nw.shard_id = h.shard_id
+LEFT JOIN rec cr ON cr.stream_name = h.stream_name AND cr.shard_id = h.shard_id
+                AND cr.sequence_number = h.checkpoint
+"""
+
+SHARD_DRAINED_SQL = f"""
+WITH {_HIGHEST_COMMIT_CTE}, {CATALOG_CTE},
+closed AS (
+  SELECT stream_name, shard_id, arg_max(closed, {{'t': listed_at, 'l': listing_id}}) AS closed
+  FROM catalog GROUP BY 1, 2
+),
+left_after AS (
+  SELECT h.prefix, h.app_name, h.stream_name, h.shard_id, count(r.k) AS n
+  FROM hc h JOIN rec r ON r.stream_name = h.stream_name AND r.shard_id = h.shard_id
+  WHERE h.checkpoint IS NULL OR r.k > {_key('h.checkpoint')}
+  GROUP BY 1, 2, 3, 4
+)
+SELECT h.prefix, h.app_name, h.stream_name, h.shard_id, h.checkpoint,
+       coalesce(c.closed, false) AS closed, coalesce(a.n, 0)::BIGINT AS remaining,
+       coalesce(c.closed, false) AND coalesce(a.n, 0) = 0 AS drained
+FROM hc h
+LEFT JOIN left_after a USING (prefix, app_name, stream_name, shard_id)
+LEFT JOIN closed c ON c.stream_name = h.stream_name AND c.shard_id = h.shard_id
+"""
+
+STATE_EXPORT_SQL = f"""
+WITH hc AS (
+  SELECT prefix, app_name, stream_name, shard_id,
+         max_by(sequence_number, {{'k': {_key('sequence_number')}, 't': committed_at}})
+           FILTER (WHERE sequence_number <> '') AS checkpoint
+  FROM checkpoint_commits GROUP BY 1, 2, 3, 4
+)
+SELECT '/' || prefix || '/' || app_name || '/' || stream_name || '/' || shard_id || '/state' AS path,
+       '{{"checkpoint":"' || coalesce(checkpoint, '') || '"}}' AS json
+FROM hc
+UNION ALL
+SELECT '/' || prefix || '/' || app_name || '/' || stream_name || '/shardList' AS path,
+       '{{"shardList":[' || string_agg('"' || shard_id || '"', ',' ORDER BY {_shard_index('shard_id')}, shard_id) || ']}}' AS json
+FROM hc GROUP BY prefix, app_name, stream_name
+"""
+
+HOT_KEYS_TOP_SQL = """
+WITH r AS (SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key FROM shard_records),
+k AS (
+  SELECT stream_name, partition_key, count(*) AS records, list_sort(list(DISTINCT shard_id)) AS shards
+  FROM r GROUP BY 1, 2
+),
+t AS (SELECT stream_name, count(*) AS total FROM r GROUP BY 1),
+ranked AS (
+  SELECT k.*, row_number() OVER (PARTITION BY stream_name ORDER BY records DESC,
+                                 encode(partition_key)) AS rank
+  FROM k
+)
+SELECT ranked.stream_name, rank::INTEGER AS rank, partition_key, records::BIGINT AS records,
+       (records / total)::DOUBLE AS share, shards
+FROM ranked JOIN t USING (stream_name) WHERE rank <= 10
+"""
+
+SHARD_HOURLY_VOLUME_SQL = """
+WITH r AS (
+  SELECT stream_name, shard_id, sequence_number, any_value(partition_key) AS partition_key,
+         any_value(data) AS data, min(landed_at) AS first_landed_at
+  FROM shard_records GROUP BY 1, 2, 3
+)
+SELECT stream_name, shard_id, date_trunc('hour', first_landed_at) AS hour,
+       count(*)::BIGINT AS records, sum(octet_length(data))::BIGINT AS bytes,
+       count(DISTINCT partition_key)::BIGINT AS keys
+FROM r GROUP BY 1, 2, 3
+"""
+
+LANDING_LATENESS_SQL = f"""
+WITH r AS (
+  SELECT stream_name, shard_id, sequence_number, min(landed_at) AS first_landed_at,
+         {_key('sequence_number')} AS k
+  FROM shard_records GROUP BY 1, 2, 3
+),
+w AS (
+  SELECT *, min(first_landed_at) OVER (PARTITION BY stream_name, shard_id ORDER BY k DESC
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM r
+)
+SELECT stream_name, shard_id, sequence_number, first_landed_at,
+       (epoch_us(first_landed_at) - epoch_us(m)) / 1000000.0 AS lateness_seconds
+FROM w WHERE m < first_landed_at
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "delivery_status": DELIVERY_STATUS_SQL,
+    "safe_checkpoint": SAFE_CHECKPOINT_SQL,
+    "restart_replay_estimate": RESTART_REPLAY_ESTIMATE_SQL,
+    "retry_backlog": RETRY_BACKLOG_SQL,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+    "ignored_receipts": IGNORED_RECEIPTS_SQL,
+    "retry_histogram": RETRY_HISTOGRAM_SQL,
+    "order_violations": ORDER_VIOLATIONS_SQL,
+    "log_order": LOG_ORDER_SQL,
+    "shard_limit": SHARD_LIMIT_SQL,
+    "fair_take": FAIR_TAKE_SQL,
+    "scheme_flat": SCHEME_FLAT_SQL,
+    "decode_utf8": DECODE_UTF8_SQL,
+    "record_log_sink": RECORD_LOG_SINK_SQL,
+    "message_id_build": MESSAGE_ID_BUILD_SQL,
+    "message_id_split": MESSAGE_ID_SPLIT_SQL,
+    "config_validation": CONFIG_VALIDATION_SQL,
+    "shard_catalog": SHARD_CATALOG_SQL,
+    "listing_changes": LISTING_CHANGES_SQL,
+    "seek_request_validation": SEEK_REQUEST_VALIDATION_SQL,
+    "seek_trim_horizon": SEEK_TRIM_HORIZON_SQL,
+    "seek_at_sequence": SEEK_AT_SEQUENCE_SQL,
+    "seek_after_sequence": SEEK_AFTER_SEQUENCE_SQL,
+    "seek_latest": SEEK_LATEST_SQL,
+    "state_import_checkpoints": STATE_IMPORT_CHECKPOINTS_SQL,
+    "checkpoint_regressions": CHECKPOINT_REGRESSIONS_SQL,
+    "consumer_lag": CONSUMER_LAG_SQL,
+    "shard_drained": SHARD_DRAINED_SQL,
+    "state_export": STATE_EXPORT_SQL,
+    "hot_keys_top": HOT_KEYS_TOP_SQL,
+    "shard_hourly_volume": SHARD_HOURLY_VOLUME_SQL,
+    "landing_lateness": LANDING_LATENESS_SQL,
+}

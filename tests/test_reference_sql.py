@@ -1,0 +1,58 @@
+"""Every job with reference SQL returns exactly what the SQL returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from shardflow.plans import delivery_jobs, record_jobs, shard_jobs, state_jobs
+from shardflow.plans.oracles import ORACLE_SQL
+from tests.compare import assert_same, duck_connection
+
+JOBS = {
+    "delivery_status": delivery_jobs.delivery_status,
+    "safe_checkpoint": delivery_jobs.safe_checkpoint,
+    "restart_replay_estimate": delivery_jobs.restart_replay_estimate,
+    "retry_backlog": delivery_jobs.retry_backlog,
+    "duplicate_deliveries": delivery_jobs.duplicate_deliveries,
+    "ignored_receipts": delivery_jobs.ignored_receipts,
+    "retry_histogram": delivery_jobs.retry_histogram,
+    "order_violations": delivery_jobs.order_violations,
+    "log_order": record_jobs.log_order,
+    "shard_limit": record_jobs.shard_limit,
+    "fair_take": record_jobs.fair_take,
+    "scheme_flat": record_jobs.scheme_flat,
+    "decode_utf8": record_jobs.decode_utf8,
+    "record_log_sink": record_jobs.record_log_sink,
+    "message_id_build": record_jobs.message_id_build,
+    "message_id_split": record_jobs.message_id_split,
+    "config_validation": state_jobs.config_validation,
+    "shard_catalog": shard_jobs.shard_catalog,
+    "listing_changes": shard_jobs.listing_changes,
+    "seek_request_validation": state_jobs.seek_request_validation,
+    "seek_trim_horizon": state_jobs.seek_trim_horizon,
+    "seek_at_sequence": state_jobs.seek_at_sequence,
+    "seek_after_sequence": state_jobs.seek_after_sequence,
+    "seek_latest": state_jobs.seek_latest,
+    "state_import_checkpoints": state_jobs.state_import_checkpoints,
+    "checkpoint_regressions": state_jobs.checkpoint_regressions,
+    "consumer_lag": state_jobs.consumer_lag,
+    "shard_drained": state_jobs.shard_drained,
+    "state_export": state_jobs.state_export,
+    "hot_keys_top": record_jobs.hot_keys_top,
+    "shard_hourly_volume": record_jobs.shard_hourly_volume,
+    "landing_lateness": record_jobs.landing_lateness,
+}
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(ORACLE_SQL) == set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sf001(spark, sf001, duck_sf001, name):
+    assert_same(JOBS[name](spark, sf001), duck_sf001, ORACLE_SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_odd_rows(spark, odd, name):
+    assert_same(JOBS[name](spark, odd), duck_connection(odd), ORACLE_SQL[name])
