@@ -265,7 +265,14 @@ class ShardTableSource(DataSource):
 
 def register(spark: Any) -> None:
     """Make the source available to ``spark.readStream.format(SOURCE_NAME)``."""
+    import sys
+
+    from pyspark import cloudpickle
+
     from shardflow.session import ship_package
 
     ship_package(spark)
+    # The planning worker does not see files added with addPyFile, so the
+    # source travels by value rather than as a reference to this module.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ShardTableSource)

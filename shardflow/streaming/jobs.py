@@ -65,7 +65,7 @@ def shard_reader(
 
 
 def shard_stream(
-    spark: SparkSession, tables_dir: str, max_records_per_shard: int = 500, work: str | None = None
+    spark: SparkSession, tables_dir: str, max_records_per_shard: int = 2000, work: str | None = None
 ) -> DataFrame:
     """Every record read as a stream of capped per-shard batches, with its batch id."""
     work = work or work_dir(spark, "shard_stream")
@@ -92,7 +92,7 @@ def _decoded(stream: DataFrame) -> DataFrame:
 
 
 def stream_consume_restart(
-    spark: SparkSession, tables_dir: str, max_records_per_shard: int = 500, work: str | None = None
+    spark: SparkSession, tables_dir: str, max_records_per_shard: int = 2000, work: str | None = None
 ) -> DataFrame:
     """Decode the record stream into a sink, stopping once and resuming from progress.
 
