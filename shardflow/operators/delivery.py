@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key
+from shardflow.operators.scan import before_in_order
 
 DEFAULT_RETRY_LIMIT = 3
 
@@ -322,8 +323,8 @@ def order_violations(receipts: DataFrame) -> DataFrame:
     Per app, stream and shard the first emits are ordered by ``receipt_no``;
     a first emit is a violation when its number is numerically lower than
     the highest of all earlier first emits (``previous_max``).  Equal
-    values pass.  This is a running maximum in receipt order, so it needs a
-    window over each shard's first emits.
+    values pass.  The running maximum in receipt order is an ordered scan
+    that stays balanced when one shard holds most first emits.
     """
     first = (
         receipts.filter(F.col("kind") == "emit")
@@ -331,11 +332,13 @@ def order_violations(receipts: DataFrame) -> DataFrame:
         .agg(F.min("receipt_no").alias("receipt_no"))
         .withColumn("_key", sequence_key("sequence_number"))
     )
-    earlier = Window.partitionBy(*SHARD).orderBy("receipt_no").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    first = first.withColumn(
-        "_prev", F.max(F.struct("_key", "sequence_number")).over(earlier)
+    first = before_in_order(
+        first,
+        SHARD,
+        ["receipt_no"],
+        F.struct(F.col("_key"), F.col("sequence_number")),
+        "_prev",
+        "max",
     )
     return first.filter(F.col("_key") < F.col("_prev._key")).select(
         *RECORD, "receipt_no", F.col("_prev.sequence_number").alias("previous_max")

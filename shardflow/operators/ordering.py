@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key, shard_index
+from shardflow.operators.scan import rank_in_order
 from shardflow.sources.tables import distinct_records
 
 SHARD = ["stream_name", "shard_id"]
@@ -21,14 +22,34 @@ def with_sequence_key(df: DataFrame, column: str = "sequence_number") -> DataFra
     return df.withColumn("_key", sequence_key(column))
 
 
-def rank_within(df: DataFrame, group: list[str], key: str = "_key", name: str = "rank") -> DataFrame:
+def rank_within(
+    df: DataFrame,
+    group: list[str],
+    key: str = "_key",
+    name: str = "rank",
+    ids: list[str] | None = None,
+) -> DataFrame:
     """1-based position of each row within ``group`` in ``key`` order.
 
-    Keys are unique within a group (a record appears once per shard), so
-    the rank has no ties.
+    The original sequence number breaks ties between numerically equal
+    spellings.  Balanced when one group is huge (see
+    :func:`shardflow.operators.scan.rank_in_order`); pass ``ids`` for wide
+    rows so that only the ordering columns are sliced.
     """
-    w = Window.partitionBy(*group).orderBy(key)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    order = [key] + (["sequence_number"] if "sequence_number" in df.columns else [])
+    return rank_in_order(df, group, order, name, ids=ids)
+
+
+def top_within(df: DataFrame, group: list[str], n: int, key: str = "_key") -> DataFrame:
+    """The first ``n`` rows of each group in ``key`` order, with their ``rank``.
+
+    ``row_number() <= n`` is planned as a window group limit: every task
+    keeps at most ``n`` rows per group before the shuffle, so even a hot
+    group sends a bounded number of rows to its reducer.
+    """
+    order = [key] + (["sequence_number"] if "sequence_number" in df.columns else [])
+    w = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(F.col("rank") <= n)
 
 
 def with_log_order(records: DataFrame) -> DataFrame:
@@ -50,7 +71,7 @@ def take_per_shard(records: DataFrame, n: int = 10000) -> DataFrame:
     if n <= 0:
         raise ValueError("n must be positive")
     recs = with_sequence_key(distinct_records(records, "partition_key", "data"))
-    ranked = rank_within(recs, SHARD).filter(F.col("rank") <= n)
+    ranked = top_within(recs, SHARD, n)
     return ranked.select(
         "stream_name", "shard_id", "sequence_number", "partition_key", "data", "rank"
     )

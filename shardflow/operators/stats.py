@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key
+from shardflow.operators.scan import before_in_order
 from shardflow.sources.tables import distinct_records
 
 SHARD = ["stream_name", "shard_id"]
@@ -107,16 +108,16 @@ def landing_lateness(records: DataFrame) -> DataFrame:
     """Records first landed after some record that follows them in the shard.
 
     ``lateness_seconds`` is the record's first landing minus the earliest
-    first landing among the records with higher sequence numbers.  A
-    suffix minimum in sequence order, computed with a window per shard.
+    first landing among the records with higher sequence numbers: a
+    running minimum in descending sequence order, as a balanced ordered scan.
     """
     recs = distinct_records(records, "landed_at").withColumn(
         "_key", sequence_key("sequence_number")
     )
-    later = Window.partitionBy(*SHARD).orderBy(F.desc("_key")).rowsBetween(
-        Window.unboundedPreceding, -1
+    recs = before_in_order(
+        recs, SHARD, [F.desc("_key"), F.desc("sequence_number")], F.col("first_landed_at"),
+        "_min_after", "min",
     )
-    recs = recs.withColumn("_min_after", F.min("first_landed_at").over(later))
     late = recs.filter(F.col("_min_after") < F.col("first_landed_at"))
     return late.select(
         *SHARD,

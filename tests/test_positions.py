@@ -10,9 +10,8 @@ from shardflow.plans import state_jobs
 
 def test_unreadable_state_fails_the_consume_job(spark, sf001):
     # the alerts-router state of shard 0 holds truncated JSON in the tables
-    df = state_jobs.consume_from_positions(spark, sf001, "stream_consumer_state", "alerts-router")
     with pytest.raises(Exception, match="unreadable stored checkpoint"):
-        df.count()
+        state_jobs.consume_from_positions(spark, sf001, "stream_consumer_state", "alerts-router").count()
 
 
 def test_resume_reports_error_instead_of_guessing(spark, sf001):
