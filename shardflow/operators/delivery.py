@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key
 from shardflow.operators.scan import before_in_order
+from shardflow.session import checkpointed
 
 DEFAULT_RETRY_LIMIT = 3
 
@@ -161,7 +162,9 @@ def is_resolved(status: Column | str = "status") -> Column:
     return s.isin(*RESOLVED)
 
 
-def safe_checkpoint(status: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+def safe_checkpoint(
+    status: DataFrame, previous: DataFrame | None = None, materialize: bool = True
+) -> DataFrame:
     """Per app, stream and shard, the end of the unbroken run of resolved records.
 
     ``gap`` is the numerically lowest unresolved sequence number; the
@@ -172,11 +175,15 @@ def safe_checkpoint(status: DataFrame, previous: DataFrame | None = None) -> Dat
 
     Two aggregates with map-side combine and a join of the small per-shard
     gap table back to the resolved rows; no window over a whole shard, so a
-    hot shard does not end up in one task.
+    hot shard does not end up in one task.  The narrow status rows are read
+    twice, so they are written once first (``materialize``) instead of
+    recomputing the receipt shuffle for the second read.
     """
     s = status.select(*SHARD, "sequence_number", is_resolved().alias("_ok")).withColumn(
         "_key", sequence_key("sequence_number")
     )
+    if materialize:
+        s = checkpointed(s)
     unresolved_key = F.when(~F.col("_ok"), F.col("_key"))
     per_shard = s.groupBy(*SHARD).agg(
         F.min(unresolved_key).alias("_gap_key"),

@@ -122,23 +122,41 @@ _INTEGER = "^(TINYINT|SMALLINT|INT|BIGINT)$"
 _NUMBER = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def _parsed_object(text: Column) -> tuple[Column, Column]:
-    v = F.try_parse_json(text)
-    ok = F.coalesce(
-        F.schema_of_variant(v).startswith("OBJECT") & ~text.startswith(BOM), F.lit(False)
+def with_decoded_json(records: DataFrame) -> DataFrame:
+    """Add ``_text`` (strict UTF-8 of ``data``), ``_json`` (its parse, a VARIANT)
+    and ``_json_object`` (the text is one JSON object without a byte-order mark).
+
+    Parsing is the costly step, so it happens once per row in its own
+    projection; every typed field is then read from the parsed value (Spark
+    does not inline an expensive projection into several consumers).
+    """
+    return (
+        records.withColumn("_text", strict_utf8("data"))
+        .withColumn("_json", F.try_parse_json("_text"))
+        .withColumn(
+            "_json_object",
+            F.coalesce(
+                F.schema_of_variant("_json").startswith("OBJECT") & ~F.col("_text").startswith(BOM),
+                F.lit(False),
+            ),
+        )
     )
-    return v, ok
+
+
+def _parsed_object() -> tuple[Column, Column]:
+    return F.col("_json"), F.col("_json_object")
 
 
 def telemetry_fields(records: DataFrame) -> Column:
     """Telemetry JSON payload as typed fields, with ``parsed``.
 
+    ``records`` must carry the columns of :func:`with_decoded_json`.
     Invalid UTF-8, a leading byte-order mark, empty or truncated text, or a
     payload that is not one JSON object make ``parsed`` false and every
     field null.  Missing, null or wrongly typed fields are null; unknown
     fields are ignored; text is kept as is.
     """
-    v, ok = _parsed_object(strict_utf8("data"))
+    v, ok = _parsed_object()
 
     def field(path: str, kinds: str, as_type: str) -> Column:
         return F.when(ok, _json_field(v, path, kinds, as_type))
@@ -184,7 +202,9 @@ def telemetry_rows(records: DataFrame) -> DataFrame:
     recs = distinct_records(
         records.filter(F.col("stream_name") == TELEMETRY), "partition_key", "data"
     )
-    return apply_scheme(recs, telemetry_fields, keep=("shard_id", "sequence_number", "partition_key"))
+    return apply_scheme(
+        with_decoded_json(recs), telemetry_fields, keep=("shard_id", "sequence_number", "partition_key")
+    )
 
 
 def billing_rows(records: DataFrame) -> DataFrame:
@@ -199,10 +219,11 @@ def payload_problem() -> Column:
     """First format problem of a payload, by its stream; null when it passes.
 
     ``empty``, ``not_utf8``, ``bom``, then ``not_json`` / ``missing_device``
-    for telemetry and ``bad_field_count`` for billing.
+    for telemetry and ``bad_field_count`` for billing.  The rows must carry
+    the columns of :func:`with_decoded_json`.
     """
-    text = strict_utf8("data")
-    v, is_object = _parsed_object(text)
+    text = F.col("_text")
+    v, is_object = _parsed_object()
     device_is_string = _json_field(v, "$.device_id", _TEXT, "string").isNotNull()
     fields = F.size(csv_fields(strip_line_end(text)))
     stream = F.col("stream_name")
@@ -218,9 +239,8 @@ def payload_problem() -> Column:
 
 def payload_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct records into (quarantined, clean) by :func:`payload_problem`."""
-    recs = distinct_records(records, "partition_key", "data").withColumn(
-        "reason", payload_problem()
-    )
+    recs = with_decoded_json(distinct_records(records, "partition_key", "data"))
+    recs = recs.withColumn("reason", payload_problem()).drop("_text", "_json", "_json_object")
     bad = recs.filter(F.col("reason").isNotNull()).select(
         "stream_name",
         "shard_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key
 from shardflow.operators import delivery as dv
+from shardflow.session import checkpointed
 from shardflow.sources.tables import distinct_records, read_table
 
 
@@ -69,8 +70,10 @@ def restart_replay_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint, and how many of those were already resolved, which is the
     work a restart repeats.
     """
-    status = _status(spark, tables_dir)
-    ck = dv.safe_checkpoint(status).select(
+    # The statuses feed both the checkpoints and the resolved-record join, so
+    # their narrow columns are written once.
+    status = checkpointed(_status(spark, tables_dir).select(*dv.RECORD, "status"))
+    ck = dv.safe_checkpoint(status, materialize=False).select(
         "app_name", "stream_name", "shard_id", "checkpoint"
     ).withColumn("_ck_key", sequence_key("checkpoint"))
     records = distinct_records(read_table(spark, tables_dir, "shard_records")).withColumn(

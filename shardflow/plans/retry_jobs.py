@@ -112,7 +112,9 @@ def process_and_commit(
         "partition_key",
         "data",
     )
-    out = retry.process_deterministic(recs, parse_error(), limit)
+    out = retry.process_deterministic(schemes.with_decoded_json(recs), parse_error(), limit).drop(
+        "_text", "_json", "_json_object"
+    )
     result = out.select("stream_name", "shard_id", "sequence_number", "status", "attempts", "error")
     if out_dir:
         ok, dead = retry.split_outcomes(out)

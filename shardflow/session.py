@@ -34,3 +34,17 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.join("shardflow", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def checkpointed(df):
+    """Write ``df`` once with a reliable checkpoint and read it back.
+
+    Used where a plan reads the same derived table more than once: the
+    second reader gets the written rows instead of recomputing the shuffles
+    and windows that produced them.  The checkpoint lives under the
+    session's ``spark.checkpoint.dir`` (shared storage on a cluster); when
+    none is set the frame is returned unchanged and recomputed.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)

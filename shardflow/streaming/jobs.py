@@ -166,8 +166,10 @@ def stream_latest_reading(spark: SparkSession, tables_dir: str, work: str | None
     older reading never replaces a newer one.
     """
     work = work or work_dir(spark, "stream_latest_reading")
-    records = table_stream(spark, tables_dir, "shard_records").filter(
-        F.col("stream_name") == schemes.TELEMETRY
+    records = schemes.with_decoded_json(
+        table_stream(spark, tables_dir, "shard_records").filter(
+            F.col("stream_name") == schemes.TELEMETRY
+        )
     )
     parsed = records.select(
         "shard_id", "sequence_number", schemes.telemetry_fields(records).alias("t")
@@ -181,9 +183,11 @@ def stream_latest_reading(spark: SparkSession, tables_dir: str, work: str | None
     reading = F.struct(
         "event_ts", "temp_c", "rh_pct", "battery_v", "status", "shard_id", "sequence_number"
     )
-    stream = parsed.groupBy("device_id").agg(F.max_by(reading, order).alias("r")).select(
-        "device_id", "r.*"
-    )
+    # One max over (order, reading) keeps the newest reading without a
+    # second comparison column.
+    stream = parsed.groupBy("device_id").agg(
+        F.max(F.struct(order.alias("o"), reading.alias("r"))).alias("m")
+    ).select("device_id", "m.r.*")
     sink = f"{work}/sink"
     run_to_end(
         stream.writeStream.outputMode("update").foreachBatch(
