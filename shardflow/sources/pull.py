@@ -1,0 +1,226 @@
+"""Land records from a cursor-based stream service.
+
+The service is reached through a client the user supplies (no vendor
+library is bundled).  ``client_factory()`` is called once per Spark task
+and must return an object with two methods:
+
+* ``open_cursor(stream_name, shard_id, mode, sequence_number) -> str`` opens
+  a cursor at a position (one of the four seek modes); it raises
+  :class:`InvalidPosition` for a position that can never be served;
+* ``get_records(cursor, limit) -> (records, next_cursor)`` returns up to
+  ``limit`` records (dicts with ``sequence_number``, ``partition_key`` and
+  ``data``) and the cursor to continue from, ``None`` when the shard is
+  closed and fully read; it raises :class:`CursorExpired` for a cursor that
+  is too old.
+
+Rules: an expired cursor is reopened after the last record fetched; any
+other client error counts as an empty page and keeps the position; an empty
+page does not end a shard, a null next cursor does; opening a cursor is
+retried a bounded number of times, and an invalid position fails that shard
+at once instead of being retried.  A shard's pull stops after
+``max_records`` records, at its end, or after ``max_empty_pages`` empty pages
+in a row (caught up with the tip).
+
+Positions are repartitioned by shard, so shards are pulled in parallel
+and every task handles whole shards with one client.  The pull has side
+effects on the service, so :func:`land_pull` writes its output once and
+returns both parts read back from storage.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shardflow.session import ship_package
+
+
+class CursorExpired(Exception):
+    """The cursor is too old; reopen after the last record fetched."""
+
+
+class InvalidPosition(Exception):
+    """The position can never be served (unknown shard, malformed number)."""
+
+
+PULL_SCHEMA = (
+    "kind string, stream_name string, shard_id string, sequence_number string, "
+    "partition_key string, data binary, landed_at timestamp, request_id bigint, "
+    "next_mode string, next_sequence_number string, shard_closed boolean, records bigint, "
+    "error string"
+)
+
+
+OUTPUT_COLUMNS = [f.split()[0] for f in PULL_SCHEMA.split(", ")]
+
+
+def _open(client: Any, stream: str, shard: str, mode: str, seq: str | None, attempts: int, backoff: float) -> str:
+    last: Exception | None = None
+    for attempt in range(attempts):
+        try:
+            return client.open_cursor(stream, shard, mode, seq)
+        except InvalidPosition:
+            raise
+        except Exception as exc:  # transient client errors: retry after a pause
+            last = exc
+            if attempt + 1 < attempts:
+                time.sleep(backoff)
+    raise RuntimeError(f"could not open a cursor on {stream}/{shard}: {last}")
+
+
+def pull_shard(
+    client: Any,
+    stream: str,
+    shard: str,
+    mode: str,
+    seq: str | None,
+    max_records: int,
+    page_size: int,
+    max_empty_pages: int,
+    open_attempts: int,
+    backoff: float,
+) -> tuple[list[dict], dict]:
+    """Pull one shard from a position; returns its records and its next position."""
+    records: list[dict] = []
+    last_seq: str | None = None
+    closed = False
+    error = None
+    try:
+        cursor = _open(client, stream, shard, mode, seq, open_attempts, backoff)
+        empty = 0
+        while len(records) < max_records and empty < max_empty_pages:
+            try:
+                page, cursor = client.get_records(cursor, min(page_size, max_records - len(records)))
+            except CursorExpired:
+                if last_seq is not None:
+                    cursor = _open(client, stream, shard, "AFTER_SEQUENCE_NUMBER", last_seq, open_attempts, backoff)
+                else:
+                    cursor = _open(client, stream, shard, mode, seq, open_attempts, backoff)
+                continue
+            except Exception:  # any other client error is an empty page
+                empty += 1
+                time.sleep(backoff)
+                continue
+            if page:
+                empty = 0
+                records.extend(page)
+                last_seq = page[-1]["sequence_number"]
+            else:
+                empty += 1
+            if cursor is None:
+                closed = True
+                break
+            if not page:
+                time.sleep(backoff)
+    except InvalidPosition as exc:
+        error = f"invalid position: {exc}"
+    except RuntimeError as exc:
+        error = str(exc)
+    if last_seq is not None:
+        nxt = {"next_mode": "AFTER_SEQUENCE_NUMBER", "next_sequence_number": last_seq}
+    else:
+        nxt = {"next_mode": mode, "next_sequence_number": seq}
+    nxt.update({"shard_closed": closed, "records": len(records), "error": error})
+    return records, nxt
+
+
+def pull(
+    positions: DataFrame,
+    client_factory: Callable[[], Any],
+    max_records_per_shard: int = 10000,
+    page_size: int = 10000,
+    max_empty_pages: int = 3,
+    open_attempts: int = 5,
+    backoff_ms: int = 500,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Pull every position's shard; rows of ``kind`` 'record' and 'position'.
+
+    ``positions`` holds request_id, stream_name, shard_id, mode and
+    sequence_number.  Record rows carry the landed record and ``landed_at``;
+    position rows carry the next position of the request's shard, whether
+    the shard ended, the number of records and any error.
+    """
+    if max_records_per_shard <= 0 or page_size <= 0:
+        raise ValueError("record limits must be positive")
+    spark = positions.sparkSession
+    ship_package(spark)
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    backoff = backoff_ms / 1000.0
+    cols = ["request_id", "stream_name", "shard_id", "mode", "sequence_number"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = client_factory()
+        for pdf in batches:
+            for req in pdf.to_dict("records"):
+                records, nxt = pull_shard(
+                    client,
+                    req["stream_name"],
+                    req["shard_id"],
+                    req["mode"],
+                    req["sequence_number"],
+                    max_records_per_shard,
+                    page_size,
+                    max_empty_pages,
+                    open_attempts,
+                    backoff,
+                )
+                now = pd.Timestamp.now(tz="UTC").to_pydatetime()
+                base = {name: None for name in OUTPUT_COLUMNS}
+                rows = [
+                    {
+                        **base,
+                        "kind": "record",
+                        "stream_name": req["stream_name"],
+                        "shard_id": req["shard_id"],
+                        "sequence_number": r["sequence_number"],
+                        "partition_key": r["partition_key"],
+                        "data": bytes(r["data"]),
+                        "landed_at": now,
+                        "request_id": int(req["request_id"]),
+                    }
+                    for r in records
+                ]
+                rows.append(
+                    {
+                        **base,
+                        "kind": "position",
+                        "stream_name": req["stream_name"],
+                        "shard_id": req["shard_id"],
+                        "landed_at": now,
+                        "request_id": int(req["request_id"]),
+                        **nxt,
+                    }
+                )
+                yield pd.DataFrame(rows, columns=OUTPUT_COLUMNS).astype(object)
+
+    return (
+        positions.select(*cols)
+        .repartition(n, "stream_name", "shard_id")
+        .mapInPandas(run, PULL_SCHEMA)
+    )
+
+
+def land_pull(pulled: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write a pull once and return (records, next positions) read back from ``out_dir``."""
+    pulled.write.mode("overwrite").partitionBy("kind").parquet(out_dir)
+    out = pulled.sparkSession.read.parquet(out_dir)
+    records = out.filter(F.col("kind") == "record").select(
+        "stream_name", "shard_id", "sequence_number", "partition_key", "data", "landed_at", "request_id"
+    )
+    nxt = out.filter(F.col("kind") == "position").select(
+        "request_id",
+        "stream_name",
+        "shard_id",
+        F.col("next_mode").alias("mode"),
+        F.col("next_sequence_number").alias("sequence_number"),
+        "shard_closed",
+        "records",
+        "error",
+    )
+    return records, nxt
