@@ -280,7 +280,10 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     ck = highest_commits(commits).withColumn("_pos_key", sequence_key("checkpoint"))
     recs = distinct_records(records, "landed_at")
     newest = recs.groupBy(*SHARD).agg(F.max("first_landed_at").alias("_newest"))
-    ck_landed = recs.select(
+    # Only the checkpoint records' landings are needed: a semi join against
+    # the small checkpoint keys keeps this side as small as the checkpoints.
+    keys = ck.select(*SHARD, F.col("checkpoint").alias("sequence_number")).distinct()
+    ck_landed = recs.join(keys, [*SHARD, "sequence_number"], "left_semi").select(
         *SHARD,
         F.col("sequence_number").alias("checkpoint"),
         F.col("first_landed_at").alias("_ck_landed"),
