@@ -11,10 +11,11 @@ commit log and the stored positions against the landed records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardflow.functions.keys import is_digits, sequence_key, shard_index
+from shardflow.operators.scan import before_in_order
 from shardflow.sources.tables import distinct_records
 
 KEY = ["prefix", "app_name", "stream_name", "shard_id"]
@@ -171,12 +172,12 @@ def checkpoint_regressions(commits: DataFrame) -> DataFrame:
             F.struct(sequence_key("sequence_number").alias("k"), F.col("sequence_number").alias("s")),
         ),
     )
-    earlier = (
-        Window.partitionBy(*KEY)
-        .orderBy(F.unix_micros("committed_at"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    c = c.withColumn("_prev", F.max("_v").over(earlier))
+    # Equal times are not earlier than each other, so scan one row per
+    # (key, time) holding the highest value committed at that time; the
+    # scan stays balanced when one shard has most of the commits.
+    per_time = c.groupBy(*KEY, "committed_at").agg(F.max("_v").alias("_vt"))
+    per_time = before_in_order(per_time, KEY, ["committed_at"], F.col("_vt"), "_prev", "max")
+    c = c.join(per_time.select(*KEY, "committed_at", "_prev"), [*KEY, "committed_at"])
     kind = (
         F.when(F.col("_prev").isNull(), None)
         .when(F.col("sequence_number") == "", "reset")
