@@ -540,6 +540,315 @@ SELECT stream_name, shard_id, sequence_number, first_landed_at,
 FROM w WHERE m < first_landed_at
 """
 
+
+_IMPORT_CTE = """
+imp AS (
+  SELECT regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/([^/]+)/state$', 1) AS prefix,
+         regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/([^/]+)/state$', 2) AS app_name,
+         regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/([^/]+)/state$', 3) AS stream_name,
+         regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/([^/]+)/state$', 4) AS shard_id,
+         coalesce(CASE WHEN json_valid(json) THEN json_type(json) = 'OBJECT'
+                       AND json_type(json, '$.checkpoint') = 'VARCHAR' END, false) AS valid,
+         CASE WHEN json_valid(json) THEN json END AS j
+  FROM state_nodes
+  WHERE regexp_full_match(path, '/(.+)/([^/]+)/([^/]+)/([^/]+)/state')
+),
+ck AS (
+  SELECT prefix, app_name, stream_name, shard_id, valid,
+         CASE WHEN valid THEN nullif(json_extract_string(CASE WHEN valid THEN j END, '$.checkpoint'), '') END
+           AS sequence_number
+  FROM imp
+)"""
+
+_RECORD_KEYS_CTE = f"""
+rk AS (
+  SELECT stream_name, shard_id, sequence_number, min(landed_at) AS first_landed_at,
+         {_key('sequence_number')} AS k
+  FROM shard_records GROUP BY 1, 2, 3
+),
+tips AS (
+  SELECT stream_name, shard_id, max(k) AS tk, arg_max(sequence_number, k) AS tip FROM rk GROUP BY 1, 2
+)"""
+
+_NEWEST_CTE = """
+newest_id AS (
+  SELECT stream_name, arg_max(listing_id, {'t': listed_at, 'l': listing_id}) AS listing_id
+  FROM (SELECT DISTINCT stream_name, listing_id, listed_at FROM catalog) GROUP BY 1
+),
+newest AS (SELECT c.* FROM catalog c JOIN newest_id USING (stream_name, listing_id))"""
+
+_EDGES_CTE = """
+entries_all AS (SELECT stream_name, unnest(shards) AS e FROM shard_listing),
+edges AS (
+  SELECT DISTINCT stream_name, e.parent_shard_id AS parent, e.shard_id AS child
+  FROM entries_all WHERE e.parent_shard_id IS NOT NULL
+  UNION
+  SELECT DISTINCT stream_name, e.adjacent_parent_shard_id AS parent, e.shard_id AS child
+  FROM entries_all WHERE e.adjacent_parent_shard_id IS NOT NULL
+),
+known AS (
+  SELECT DISTINCT stream_name, e.shard_id AS shard_id FROM entries_all
+  UNION SELECT DISTINCT stream_name, e.parent_shard_id FROM entries_all WHERE e.parent_shard_id IS NOT NULL
+  UNION SELECT DISTINCT stream_name, e.adjacent_parent_shard_id FROM entries_all
+        WHERE e.adjacent_parent_shard_id IS NOT NULL
+),
+walk(stream_name, ancestor, descendant, depth) AS (
+  SELECT stream_name, parent, child, 1 FROM edges
+  UNION
+  SELECT w.stream_name, w.ancestor, e.child, w.depth + 1
+  FROM walk w JOIN edges e ON e.stream_name = w.stream_name AND e.parent = w.descendant
+)"""
+
+_SHARD_LISTS_CTE = """
+sl_nodes AS (
+  SELECT path,
+         CASE WHEN json_valid(json) AND json_type(json) = 'OBJECT'
+                   AND json_type(json, '$.shardList') = 'ARRAY'
+              THEN json_extract_string(json, '$.shardList[*]') END AS ids
+  FROM state_nodes WHERE regexp_full_match(path, '/(.+)/([^/]+)/([^/]+)/shardList')
+),
+sl_elems AS (
+  SELECT path, generate_subscripts(ids, 1) - 1 AS position, unnest(ids) AS shard_id
+  FROM sl_nodes WHERE ids IS NOT NULL
+),
+lists AS (
+  SELECT regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/shardList$', 1) AS prefix,
+         regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/shardList$', 2) AS app_name,
+         regexp_extract(path, '^/(.+)/([^/]+)/([^/]+)/shardList$', 3) AS stream_name,
+         position::INTEGER AS position, shard_id
+  FROM sl_elems
+)"""
+
+STATE_IMPORT_SHARD_LISTS_SQL = f"""
+WITH {_SHARD_LISTS_CTE}
+SELECT * FROM lists
+"""
+
+CHECKPOINT_UPSERT_SQL = f"""
+WITH {_IMPORT_CTE},
+stored AS (SELECT prefix, app_name, stream_name, shard_id, sequence_number FROM ck WHERE valid),
+new AS (
+  SELECT prefix, app_name, stream_name, shard_id,
+         nullif(arg_max(sequence_number, {{'t': committed_at,
+                'k': CASE WHEN sequence_number = '' THEN '' ELSE {_key('sequence_number')} END}}), '')
+           AS sequence_number
+  FROM checkpoint_commits GROUP BY 1, 2, 3, 4
+),
+m AS (
+  SELECT coalesce(s.prefix, n.prefix) AS prefix, coalesce(s.app_name, n.app_name) AS app_name,
+         coalesce(s.stream_name, n.stream_name) AS stream_name, coalesce(s.shard_id, n.shard_id) AS shard_id,
+         s.sequence_number AS stored_sequence_number, n.sequence_number AS new_sequence_number
+  FROM stored s FULL OUTER JOIN new n
+    ON s.prefix = n.prefix AND s.app_name = n.app_name AND s.stream_name = n.stream_name AND s.shard_id = n.shard_id
+),
+r AS (
+  SELECT *, CASE WHEN stored_sequence_number IS NULL THEN new_sequence_number
+                 WHEN new_sequence_number IS NULL THEN stored_sequence_number
+                 WHEN {_key('new_sequence_number')} > {_key('stored_sequence_number')} THEN new_sequence_number
+                 ELSE stored_sequence_number END AS sequence_number
+  FROM m
+)
+SELECT *, sequence_number IS DISTINCT FROM stored_sequence_number AS changed FROM r
+"""
+
+STALE_CHECKPOINTS_SQL = f"""
+WITH {_IMPORT_CTE}, {CATALOG_CTE}, {_RECORD_KEYS_CTE},
+listed AS (SELECT DISTINCT stream_name, shard_id FROM catalog),
+c AS (
+  SELECT ck.*,
+         CASE WHEN NOT ck.valid THEN 'unreadable'
+              WHEN l.shard_id IS NULL THEN 'unknown_shard'
+              WHEN NOT regexp_full_match(ck.sequence_number, '[0-9]+') THEN 'not_numeric'
+              WHEN t.tk IS NULL OR {_key('ck.sequence_number')} > t.tk THEN 'beyond_tip'
+         END AS issue
+  FROM ck
+  LEFT JOIN listed l ON l.stream_name = ck.stream_name AND l.shard_id = ck.shard_id
+  LEFT JOIN tips t ON t.stream_name = ck.stream_name AND t.shard_id = ck.shard_id
+  WHERE NOT ck.valid OR ck.sequence_number IS NOT NULL
+)
+SELECT prefix, app_name, stream_name, shard_id, sequence_number, issue FROM c WHERE issue IS NOT NULL
+"""
+
+RESUME_FROM_CHECKPOINT_SQL = f"""
+WITH {_IMPORT_CTE}, {_RECORD_KEYS_CTE},
+as_of AS (SELECT max(landed_at) AS t FROM shard_records),
+shards AS (
+  SELECT stream_name, shard_id, max(k) FILTER (WHERE first_landed_at <= (SELECT t FROM as_of)) AS tk
+  FROM rk GROUP BY 1, 2
+),
+pos AS (
+  SELECT a.prefix, a.app_name, a.stream_name, s.shard_id, upper(a.initial_position) AS init, s.tk,
+         c.valid, c.sequence_number AS ckv,
+         coalesce(c.valid = false, false) AS err,
+         c.sequence_number IS NOT NULL AND coalesce(c.valid, false) AS has_ck
+  FROM consumer_apps a JOIN shards s ON s.stream_name = a.stream_name
+  LEFT JOIN ck c ON c.prefix = a.prefix AND c.app_name = a.app_name
+               AND c.stream_name = a.stream_name AND c.shard_id = s.shard_id
+),
+starts AS (
+  SELECT *, CASE WHEN has_ck THEN {_key('ckv')} WHEN init = 'LATEST' THEN tk END AS start_k FROM pos
+)
+SELECT p.prefix, p.app_name, p.stream_name, p.shard_id,
+       CASE WHEN p.err THEN 'ERROR' WHEN p.has_ck THEN 'AFTER_SEQUENCE_NUMBER' ELSE p.init END AS start_mode,
+       CASE WHEN p.has_ck THEN p.ckv END AS start_sequence_number,
+       CASE WHEN p.err THEN NULL ELSE
+         (SELECT count(*) FROM rk r WHERE r.stream_name = p.stream_name AND r.shard_id = p.shard_id
+            AND (p.start_k IS NULL OR r.k > p.start_k)) END::BIGINT AS records_to_read
+FROM starts p
+"""
+
+RESHARD_REFRESH_SQL = f"""
+WITH {_SHARD_LISTS_CTE}, {_IMPORT_CTE}, {CATALOG_CTE}, {_NEWEST_CTE},
+apps AS (SELECT prefix, app_name, stream_name, upper(initial_position) AS init FROM consumer_apps),
+old AS (
+  SELECT DISTINCT l.prefix, l.app_name, l.stream_name, l.shard_id
+  FROM lists l JOIN apps a USING (prefix, app_name, stream_name)
+),
+cur AS (
+  SELECT DISTINCT a.prefix, a.app_name, a.stream_name, n.shard_id
+  FROM apps a JOIN newest n USING (stream_name)
+),
+both_sets AS (
+  SELECT coalesce(o.prefix, c.prefix) AS prefix, coalesce(o.app_name, c.app_name) AS app_name,
+         coalesce(o.stream_name, c.stream_name) AS stream_name, coalesce(o.shard_id, c.shard_id) AS shard_id,
+         CASE WHEN o.shard_id IS NOT NULL AND c.shard_id IS NOT NULL THEN 'kept'
+              WHEN c.shard_id IS NOT NULL THEN 'added' ELSE 'removed' END AS status
+  FROM old o FULL OUTER JOIN cur c
+    ON o.prefix = c.prefix AND o.app_name = c.app_name AND o.stream_name = c.stream_name AND o.shard_id = c.shard_id
+)
+SELECT b.prefix, b.app_name, b.stream_name, b.shard_id, b.status,
+       CASE WHEN b.status = 'removed' THEN NULL
+            WHEN k.sequence_number IS NOT NULL THEN 'AFTER_SEQUENCE_NUMBER' ELSE a.init END AS start_mode,
+       CASE WHEN b.status <> 'removed' THEN k.sequence_number END AS start_sequence_number
+FROM both_sets b
+LEFT JOIN apps a USING (prefix, app_name, stream_name)
+LEFT JOIN ck k ON k.valid AND k.prefix = b.prefix AND k.app_name = b.app_name
+              AND k.stream_name = b.stream_name AND k.shard_id = b.shard_id
+"""
+
+RESUME_GAP_AFTER_TRIM_SQL = f"""
+WITH {_IMPORT_CTE}, {CATALOG_CTE}, {_NEWEST_CTE}, {_RECORD_KEYS_CTE},
+gone AS (
+  SELECT DISTINCT c.stream_name, c.shard_id FROM catalog c
+  WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.stream_name = c.stream_name AND n.shard_id = c.shard_id)
+)
+SELECT k.prefix, k.app_name, k.stream_name, k.shard_id, k.sequence_number,
+       (SELECT count(*) FROM rk r WHERE r.stream_name = k.stream_name AND r.shard_id = k.shard_id
+          AND r.k > {_key('k.sequence_number')})::BIGINT AS unread,
+       t.tip AS last_sequence
+FROM ck k JOIN gone g USING (stream_name, shard_id)
+LEFT JOIN tips t USING (stream_name, shard_id)
+WHERE k.valid AND k.sequence_number IS NOT NULL
+"""
+
+PARENT_BEFORE_CHILD_SQL = f"""
+WITH {_EDGES_CTE},
+per AS (
+  SELECT app_name, stream_name, shard_id,
+         arg_max(logged_at, receipt_no) AS last_parent_receipt,
+         arg_min(logged_at, receipt_no) FILTER (WHERE kind = 'emit') AS first_child_emit
+  FROM delivery_receipts GROUP BY 1, 2, 3
+)
+SELECT p.app_name, e.stream_name, e.parent AS parent_shard_id, e.child AS child_shard_id,
+       p.last_parent_receipt, c.first_child_emit
+FROM edges e
+JOIN per p ON p.stream_name = e.stream_name AND p.shard_id = e.parent
+JOIN per c ON c.app_name = p.app_name AND c.stream_name = e.stream_name AND c.shard_id = e.child
+WHERE c.first_child_emit < p.last_parent_receipt
+"""
+
+SHARD_LINEAGE_SQL = f"""
+WITH {CATALOG_CTE},
+merges AS (
+  SELECT c.listing_id, p AS parent, c.shard_id AS child, 'merge' AS kind
+  FROM catalog c, unnest([c.parent_shard_id, c.adjacent_parent_shard_id]) AS t(p)
+  WHERE c.parent_shard_id IS NOT NULL AND c.adjacent_parent_shard_id IS NOT NULL
+    AND EXISTS (SELECT 1 FROM catalog x WHERE x.listing_id = c.listing_id AND x.shard_id = c.parent_shard_id)
+    AND EXISTS (SELECT 1 FROM catalog x WHERE x.listing_id = c.listing_id AND x.shard_id = c.adjacent_parent_shard_id)
+),
+splits AS (
+  SELECT c.listing_id, c.parent_shard_id AS parent, c.shard_id AS child, 'split' AS kind
+  FROM catalog c
+  WHERE c.parent_shard_id IS NOT NULL AND c.adjacent_parent_shard_id IS NULL
+    AND EXISTS (SELECT 1 FROM catalog x WHERE x.listing_id = c.listing_id AND x.shard_id = c.parent_shard_id)
+)
+SELECT listing_id, parent AS shard_id, min(kind) AS kind, list_sort(list(DISTINCT child)) AS children
+FROM (SELECT * FROM merges UNION ALL SELECT * FROM splits) GROUP BY 1, 2
+"""
+
+LINEAGE_DESCENDANTS_SQL = f"""
+WITH RECURSIVE {_EDGES_CTE}
+SELECT stream_name, ancestor, descendant, min(depth)::INTEGER AS depth FROM walk GROUP BY 1, 2, 3
+"""
+
+SHARD_GENERATION_SQL = f"""
+WITH RECURSIVE {_EDGES_CTE},
+roots AS (SELECT k.* FROM known k WHERE NOT EXISTS
+          (SELECT 1 FROM edges e WHERE e.stream_name = k.stream_name AND e.child = k.shard_id)),
+from_roots AS (
+  SELECT w.stream_name, w.descendant AS shard_id, max(w.depth) AS generation,
+         list_sort(list(DISTINCT w.ancestor)) AS roots
+  FROM walk w JOIN roots r ON r.stream_name = w.stream_name AND r.shard_id = w.ancestor
+  GROUP BY 1, 2
+)
+SELECT k.stream_name, k.shard_id,
+       CASE WHEN r.shard_id IS NOT NULL THEN 0 ELSE f.generation END::INTEGER AS generation,
+       CASE WHEN r.shard_id IS NOT NULL THEN [k.shard_id] ELSE coalesce(f.roots, []) END AS roots
+FROM known k
+LEFT JOIN roots r ON r.stream_name = k.stream_name AND r.shard_id = k.shard_id
+LEFT JOIN from_roots f ON f.stream_name = k.stream_name AND f.shard_id = k.shard_id
+"""
+
+OPEN_SUCCESSORS_SQL = f"""
+WITH RECURSIVE {_EDGES_CTE}, {CATALOG_CTE}, {_NEWEST_CTE},
+open_now AS (SELECT DISTINCT stream_name, shard_id FROM newest WHERE NOT closed),
+reach AS (
+  SELECT w.stream_name, w.ancestor, w.descendant, w.depth FROM walk w
+  JOIN open_now o ON o.stream_name = w.stream_name AND o.shard_id = w.descendant
+  UNION ALL
+  SELECT stream_name, shard_id, shard_id, 0 FROM open_now
+),
+agg AS (
+  SELECT stream_name, ancestor AS shard_id, list_sort(list(DISTINCT descendant)) AS successors,
+         max(depth) AS depth
+  FROM reach GROUP BY 1, 2
+)
+SELECT k.stream_name, k.shard_id, coalesce(a.successors, []) AS successors, a.depth::INTEGER AS depth
+FROM known k LEFT JOIN agg a USING (stream_name, shard_id)
+"""
+
+KEY_SHARD_MISMATCH_SQL = f"""
+WITH {CATALOG_CTE},
+ranges AS (
+  SELECT stream_name, shard_id,
+         lpad(lower(to_hex(arg_max(starting_hash_key, listed_at)::UHUGEINT)), 32, '0') AS lo,
+         lpad(lower(to_hex(arg_max(ending_hash_key, listed_at)::UHUGEINT)), 32, '0') AS hi
+  FROM catalog GROUP BY 1, 2
+),
+r AS (SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key FROM shard_records)
+SELECT r.stream_name, r.shard_id, r.sequence_number, r.partition_key, g.shard_id IS NOT NULL AS in_listing
+FROM r LEFT JOIN ranges g ON g.stream_name = r.stream_name AND g.shard_id = r.shard_id
+WHERE g.shard_id IS NULL OR md5(r.partition_key) < g.lo OR md5(r.partition_key) > g.hi
+"""
+
+SHARD_SCAN_SQL = """
+SELECT stream_name, shard_id, sequence_number, partition_key, data, landed_at
+FROM shard_records WHERE stream_name = 'telemetry-ingest'
+"""
+
+LAND_AND_VALIDATE_RECORDS_SQL = f"""
+WITH ok AS (
+  SELECT * FROM shard_records
+  WHERE stream_name IS NOT NULL AND shard_id IS NOT NULL AND sequence_number IS NOT NULL
+    AND partition_key IS NOT NULL AND data IS NOT NULL AND landed_at IS NOT NULL
+    AND regexp_full_match(shard_id, 'shardId-[0-9]+') AND regexp_full_match(sequence_number, '[0-9]+')
+)
+SELECT stream_name, shard_id, sequence_number, any_value(partition_key) AS partition_key,
+       any_value(data) AS data, min(landed_at) AS first_landed_at, count(*)::BIGINT AS landings,
+       {_shard_index('shard_id')} AS shard_index, {_key('sequence_number')} AS sequence_key
+FROM ok GROUP BY stream_name, shard_id, sequence_number
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "delivery_status": DELIVERY_STATUS_SQL,
     "safe_checkpoint": SAFE_CHECKPOINT_SQL,
@@ -573,4 +882,18 @@ ORACLE_SQL: dict[str, str] = {
     "hot_keys_top": HOT_KEYS_TOP_SQL,
     "shard_hourly_volume": SHARD_HOURLY_VOLUME_SQL,
     "landing_lateness": LANDING_LATENESS_SQL,
+    "state_import_shard_lists": STATE_IMPORT_SHARD_LISTS_SQL,
+    "checkpoint_upsert": CHECKPOINT_UPSERT_SQL,
+    "stale_checkpoints": STALE_CHECKPOINTS_SQL,
+    "resume_from_checkpoint": RESUME_FROM_CHECKPOINT_SQL,
+    "reshard_refresh": RESHARD_REFRESH_SQL,
+    "resume_gap_after_trim": RESUME_GAP_AFTER_TRIM_SQL,
+    "parent_before_child": PARENT_BEFORE_CHILD_SQL,
+    "shard_lineage": SHARD_LINEAGE_SQL,
+    "lineage_descendants": LINEAGE_DESCENDANTS_SQL,
+    "shard_generation": SHARD_GENERATION_SQL,
+    "open_successors": OPEN_SUCCESSORS_SQL,
+    "key_shard_mismatch": KEY_SHARD_MISMATCH_SQL,
+    "shard_scan": SHARD_SCAN_SQL,
+    "land_and_validate_records": LAND_AND_VALIDATE_RECORDS_SQL,
 }
