@@ -2,8 +2,8 @@
 
 All of these are aggregates with map-side combine, so a hot key or shard
 is pre-aggregated in every task before the shuffle.  Approximate results
-use Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna
-quantile summary) with the accuracy stated per function.
+use mergeable sketches (HLL sketches and the Greenwald-Khanna quantile
+summary) with the accuracy stated per function.
 """
 
 from __future__ import annotations
@@ -66,15 +66,18 @@ def hot_keys(records: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_keys(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_keys(records: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct partition keys per shard and UTC day of landing.
 
-    Repeated landings are included; HyperLogLog++ with relative standard
-    deviation ``rsd``.
+    Repeated landings are included.  Uses mergeable HLL sketches with
+    ``2**lg_k`` buckets (relative standard error about ``1.04 / 2**(lg_k/2)``,
+    0.8% at the default); a small group keeps its exact hash list, so small
+    counts are not blurred by bucket collisions, and a sketch never grows
+    beyond a few kilobytes however hot the group.
     """
     return (
         records.groupBy(*SHARD, F.to_date("landed_at").alias("day"))
-        .agg(F.approx_count_distinct("partition_key", rsd).alias("keys"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("partition_key", lg_k)).alias("keys"))
         .select(*SHARD, "day", F.col("keys").cast("double"))
     )
 

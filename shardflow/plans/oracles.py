@@ -849,6 +849,41 @@ SELECT stream_name, shard_id, sequence_number, any_value(partition_key) AS parti
 FROM ok GROUP BY stream_name, shard_id, sequence_number
 """
 
+
+SCHEME_ENVELOPE_SQL = """
+SELECT DISTINCT stream_name, shard_id, partition_key AS partitionKey,
+       {'partition_key': partition_key, 'sequence_number': sequence_number, 'data': data} AS record
+FROM shard_records
+"""
+
+CONSUME_FROM_POSITIONS_SQL = f"""
+WITH {_IMPORT_CTE}, {_RECORD_KEYS_CTE},
+app AS (
+  SELECT * FROM consumer_apps WHERE prefix = 'stream_consumer_state' AND app_name = 'usage-rollup'
+),
+as_of AS (SELECT max(landed_at) AS t FROM shard_records),
+starts AS (
+  SELECT s.stream_name, s.shard_id,
+         CASE WHEN c.sequence_number IS NOT NULL AND c.valid THEN {_key('c.sequence_number')}
+              WHEN upper(a.initial_position) = 'LATEST' THEN
+                (SELECT max(r.k) FROM rk r WHERE r.stream_name = s.stream_name AND r.shard_id = s.shard_id
+                   AND r.first_landed_at <= (SELECT t FROM as_of)) END AS start_k
+  FROM app a JOIN (SELECT DISTINCT stream_name, shard_id FROM rk) s ON s.stream_name = a.stream_name
+  LEFT JOIN ck c ON c.prefix = a.prefix AND c.app_name = a.app_name
+               AND c.stream_name = a.stream_name AND c.shard_id = s.shard_id
+),
+rec AS (SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key, data,
+               {_key('sequence_number')} AS k FROM shard_records),
+rd AS (
+  SELECT r.* FROM rec r JOIN starts s USING (stream_name, shard_id)
+  WHERE s.start_k IS NULL OR r.k > s.start_k
+)
+SELECT stream_name, shard_id, partition_key AS partitionKey,
+       {{'partition_key': partition_key, 'sequence_number': sequence_number, 'data': data}} AS record,
+       row_number() OVER (PARTITION BY stream_name, shard_id ORDER BY k, sequence_number)::BIGINT AS rank
+FROM rd
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "delivery_status": DELIVERY_STATUS_SQL,
     "safe_checkpoint": SAFE_CHECKPOINT_SQL,
@@ -896,4 +931,6 @@ ORACLE_SQL: dict[str, str] = {
     "key_shard_mismatch": KEY_SHARD_MISMATCH_SQL,
     "shard_scan": SHARD_SCAN_SQL,
     "land_and_validate_records": LAND_AND_VALIDATE_RECORDS_SQL,
+    "scheme_envelope": SCHEME_ENVELOPE_SQL,
+    "consume_from_positions": CONSUME_FROM_POSITIONS_SQL,
 }
