@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key
-from shardflow.operators.scan import before_in_order
+from shardflow.operators.scan import before_in_order, rank_in_order
 from shardflow.session import checkpointed
 
 DEFAULT_RETRY_LIMIT = 3
@@ -223,8 +223,8 @@ def retry_backlog(status: DataFrame, receipts: DataFrame, records: DataFrame) ->
     stream and shard.  Payloads come from the landed records (repeated
     landings once) and are null when the record was never landed.
 
-    The rank needs a window over each shard's due records only; the backlog
-    is the unresolved tail, not the shard.
+    The rank is a balanced ordered scan, so a stuck consumer with a long
+    backlog on one shard does not put it all in one task.
     """
     due = status.filter(F.col("status") == "retry_due").select(*RECORD, "first_emit_no")
     fails = (
@@ -242,10 +242,7 @@ def retry_backlog(status: DataFrame, receipts: DataFrame, records: DataFrame) ->
         .groupBy("stream_name", "shard_id", "sequence_number")
         .agg(F.any_value("partition_key").alias("partition_key"), F.any_value("data").alias("data"))
     )
-    ranked = fails.withColumn(
-        "position",
-        F.row_number().over(Window.partitionBy(*SHARD).orderBy("fail_no", "sequence_number")),
-    )
+    ranked = rank_in_order(fails, SHARD, ["fail_no", "sequence_number"], "position")
     return ranked.join(payloads, ["stream_name", "shard_id", "sequence_number"], "left").select(
         *RECORD,
         "fail_no",
@@ -376,3 +373,31 @@ def ack_latency_quantiles(status: DataFrame, accuracy: int = 10000) -> DataFrame
             F.col("_q")[2].cast("double").alias("p99"),
         )
     )
+
+
+def unresolved_age(status: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per app, stream and shard: unresolved records and how long the oldest has waited.
+
+    ``status`` must come from :func:`delivery_status` with ``timings=True``.
+    ``oldest_sequence`` is the numerically lowest unresolved record (the
+    gap that holds the checkpoint back), ``oldest_emit_at`` the earliest
+    first-emit time among unresolved records, and ``age_seconds`` the newest
+    receipt of the shard minus that time.  Shards with nothing unresolved
+    give no row.
+    """
+    open_ = status.filter(~is_resolved()).withColumn("_key", sequence_key("sequence_number"))
+    per_shard = open_.groupBy(*SHARD).agg(
+        F.count(F.lit(1)).alias("unresolved"),
+        F.min_by("sequence_number", "_key").alias("oldest_sequence"),
+        F.min("first_emit_at").alias("oldest_emit_at"),
+    )
+    newest = receipts.groupBy(*SHARD).agg(F.max("logged_at").alias("_newest"))
+    return per_shard.join(newest, SHARD, "left").select(
+        *SHARD,
+        F.col("unresolved").cast("bigint"),
+        "oldest_sequence",
+        "oldest_emit_at",
+        ((F.unix_micros("_newest") - F.unix_micros("oldest_emit_at")) / F.lit(1_000_000.0)).alias(
+            "age_seconds"
+        ),
+    )

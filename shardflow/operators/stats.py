@@ -130,3 +130,40 @@ def landing_lateness(records: DataFrame) -> DataFrame:
             (F.unix_micros("first_landed_at") - F.unix_micros("_min_after")) / F.lit(1_000_000.0)
         ).alias("lateness_seconds"),
     )
+
+
+def shard_key_skew(records: DataFrame) -> DataFrame:
+    """Per shard: its share of the stream's records and its hottest key's share.
+
+    Distinct records are counted per (shard, key) with map-side combine; the
+    hottest key of a shard is the one with most records (ties: the smaller
+    key in byte order).  ``shard_share`` is the shard's records over the
+    stream's, ``top_key_share`` the hottest key's records over the shard's.
+    """
+    recs = distinct_records(records, "partition_key")
+    per_key = recs.groupBy(*SHARD, "partition_key").agg(F.count(F.lit(1)).alias("_n"))
+    per_shard = per_key.groupBy(*SHARD).agg(
+        F.sum("_n").alias("records"),
+        F.count(F.lit(1)).alias("keys"),
+        F.max("_n").alias("top_key_records"),
+    )
+    top_key = (
+        per_key.join(per_shard.select(*SHARD, "top_key_records"), SHARD)
+        .filter(F.col("_n") == F.col("top_key_records"))
+        .groupBy(*SHARD)
+        .agg(F.min("partition_key").alias("top_key"))
+    )
+    totals = per_shard.groupBy("stream_name").agg(F.sum("records").alias("_stream_total"))
+    return (
+        per_shard.join(top_key, SHARD)
+        .join(totals, "stream_name")
+        .select(
+            *SHARD,
+            F.col("records").cast("bigint"),
+            F.col("keys").cast("bigint"),
+            (F.col("records") / F.col("_stream_total")).cast("double").alias("shard_share"),
+            "top_key",
+            F.col("top_key_records").cast("bigint"),
+            (F.col("top_key_records") / F.col("records")).cast("double").alias("top_key_share"),
+        )
+    )

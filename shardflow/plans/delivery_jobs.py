@@ -99,3 +99,9 @@ def restart_replay_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("records_after", F.lit(0)).cast("bigint").alias("records_after"),
         F.coalesce("resolved_after", F.lit(0)).cast("bigint").alias("resolved_after"),
     )
+
+
+def unresolved_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer and shard: unresolved records and how long the oldest has waited."""
+    receipts = read_table(spark, tables_dir, "delivery_receipts")
+    return dv.unresolved_age(_status(spark, tables_dir, timings=True), receipts)

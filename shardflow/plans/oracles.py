@@ -884,6 +884,47 @@ SELECT stream_name, shard_id, partition_key AS partitionKey,
 FROM rd
 """
 
+
+UNRESOLVED_AGE_SQL = f"""
+WITH {STATUS_CTE},
+emit_at AS (
+  SELECT app_name, stream_name, shard_id, sequence_number,
+         min(logged_at) FILTER (WHERE receipt_no = first_emit_no) AS first_emit_at
+  FROM trace GROUP BY 1, 2, 3, 4
+),
+open_recs AS (
+  SELECT s.*, e.first_emit_at, {_key('s.sequence_number')} AS k
+  FROM status s JOIN emit_at e USING (app_name, stream_name, shard_id, sequence_number)
+  WHERE s.status NOT IN ('acked', 'skipped')
+),
+per AS (
+  SELECT app_name, stream_name, shard_id, count(*)::BIGINT AS unresolved,
+         arg_min(sequence_number, k) AS oldest_sequence, min(first_emit_at) AS oldest_emit_at
+  FROM open_recs GROUP BY 1, 2, 3
+),
+newest AS (SELECT app_name, stream_name, shard_id, max(logged_at) AS t FROM delivery_receipts GROUP BY 1, 2, 3)
+SELECT p.*, (epoch_us(n.t) - epoch_us(p.oldest_emit_at)) / 1000000.0 AS age_seconds
+FROM per p LEFT JOIN newest n USING (app_name, stream_name, shard_id)
+"""
+
+SHARD_KEY_SKEW_SQL = """
+WITH r AS (SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key FROM shard_records),
+k AS (SELECT stream_name, shard_id, partition_key, count(*) AS n FROM r GROUP BY 1, 2, 3),
+s AS (
+  SELECT stream_name, shard_id, sum(n) AS records, count(*) AS keys, max(n) AS top_n
+  FROM k GROUP BY 1, 2
+),
+t AS (
+  SELECT k.stream_name, k.shard_id, min(k.partition_key) AS top_key
+  FROM k JOIN s USING (stream_name, shard_id) WHERE k.n = s.top_n GROUP BY 1, 2
+),
+tot AS (SELECT stream_name, sum(records) AS total FROM s GROUP BY 1)
+SELECT s.stream_name, s.shard_id, s.records::BIGINT AS records, s.keys::BIGINT AS keys,
+       (s.records / tot.total)::DOUBLE AS shard_share, t.top_key, s.top_n::BIGINT AS top_key_records,
+       (s.top_n / s.records)::DOUBLE AS top_key_share
+FROM s JOIN t USING (stream_name, shard_id) JOIN tot USING (stream_name)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "delivery_status": DELIVERY_STATUS_SQL,
     "safe_checkpoint": SAFE_CHECKPOINT_SQL,
@@ -933,4 +974,6 @@ ORACLE_SQL: dict[str, str] = {
     "land_and_validate_records": LAND_AND_VALIDATE_RECORDS_SQL,
     "scheme_envelope": SCHEME_ENVELOPE_SQL,
     "consume_from_positions": CONSUME_FROM_POSITIONS_SQL,
+    "unresolved_age": UNRESOLVED_AGE_SQL,
+    "shard_key_skew": SHARD_KEY_SKEW_SQL,
 }

@@ -178,3 +178,8 @@ def land_and_validate_records(
         sinks.write_table(rejected, f"{out_dir}/quarantine")
         landing.write_records(accepted, f"{out_dir}/records")
     return accepted
+
+
+def shard_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shard's share of its stream and the share of its hottest key."""
+    return stats.shard_key_skew(_records(spark, tables_dir))

@@ -57,6 +57,8 @@ JOBS = {
     "land_and_validate_records": record_jobs.land_and_validate_records,
     "scheme_envelope": record_jobs.scheme_envelope,
     "consume_from_positions": state_jobs.consume_from_positions,
+    "unresolved_age": delivery_jobs.unresolved_age,
+    "shard_key_skew": record_jobs.shard_key_skew,
 }
 
 
