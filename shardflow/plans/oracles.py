@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating exactly what some jobs return.
+"""Expected results of some jobs, stated as SQL (DuckDB dialect).
 
 Each constant is one query over the tables registered as views under their
 own names; tests run it on small tables and compare it with the Spark job.

@@ -273,6 +273,6 @@ def register(spark: Any) -> None:
 
     ship_package(spark)
     # The planning worker does not see files added with addPyFile, so the
-    # source travels by value rather than as a reference to this module.
+    # source travels by value rather than by the name of this module.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ShardTableSource)

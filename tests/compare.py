@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB reference SQL, ignoring row order."""
+"""Compare Spark results with expected results stated as DuckDB SQL, ignoring row order."""
 
 from __future__ import annotations
 
@@ -77,6 +77,6 @@ def assert_same(spark_df, con, sql: str) -> None:
         only_s = sorted(s_set - d_set, key=repr)[:5]
         only_d = sorted(d_set - s_set, key=repr)[:5]
         raise AssertionError(
-            f"{len(s_rows)} spark rows vs {len(d_rows)} reference rows; "
-            f"only in spark: {only_s}; only in reference: {only_d}"
+            f"{len(s_rows)} spark rows vs {len(d_rows)} expected rows; "
+            f"only in spark: {only_s}; only expected: {only_d}"
         )

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns."""
+"""Every job with expected-result SQL returns exactly what the SQL returns."""
 
 from __future__ import annotations
 
@@ -62,15 +62,15 @@ JOBS = {
 }
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_expected_sql_has_a_job():
     assert set(ORACLE_SQL) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sf001(spark, sf001, duck_sf001, name):
+def test_matches_sql_sf001(spark, sf001, duck_sf001, name):
     assert_same(JOBS[name](spark, sf001), duck_sf001, ORACLE_SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_odd_rows(spark, odd, name):
+def test_matches_sql_odd_rows(spark, odd, name):
     assert_same(JOBS[name](spark, odd), duck_connection(odd), ORACLE_SQL[name])
