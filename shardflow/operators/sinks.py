@@ -22,7 +22,12 @@ def log_lines(records: DataFrame) -> DataFrame:
     payload, or ``null`` when it is not valid.  Nothing is trimmed.
     """
     recs = distinct_records(records, "partition_key", "data")
-    line = F.concat(
+    return recs.select("stream_name", "shard_id", "sequence_number", log_line().alias("line"))
+
+
+def log_line() -> F.Column:
+    """The log line of one record row (see :func:`log_lines`)."""
+    return F.concat(
         F.lit("partitionKey="),
         F.col("partition_key"),
         F.lit(",  sequenceNumber="),
@@ -30,7 +35,6 @@ def log_lines(records: DataFrame) -> DataFrame:
         F.lit(", data="),
         F.coalesce(strict_utf8("data"), F.lit("null")),
     )
-    return recs.select("stream_name", "shard_id", "sequence_number", line.alias("line"))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -60,3 +64,39 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id")
         .parquet(path)
     )
+
+
+def write_records(df: DataFrame, path: str | None, fmt: str = "parquet", checkpoint: str | None = None):
+    """Write records as ``text`` (log lines), ``parquet`` or to the ``console``.
+
+    A batch frame is written once, replacing ``path``.  A streaming frame
+    starts a query writing each micro-batch into its own ``batch_id``
+    partition (text and parquet) with progress kept in ``checkpoint``; the
+    started query is returned.
+    """
+    if fmt not in ("text", "parquet", "console"):
+        raise ValueError(f"unknown format {fmt}")
+    if fmt == "text":
+        # a stream is written row by row; drop repeated landings upstream
+        rows = df.select(log_line().alias("line")) if df.isStreaming else log_lines(df).select("line")
+    else:
+        rows = df
+    if not df.isStreaming:
+        if fmt == "console":
+            rows.show(truncate=False)
+            return None
+        if fmt == "text":
+            write_lines(rows, path)
+        else:
+            write_table(rows, path)
+        return None
+    writer = rows.writeStream
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if fmt == "console":
+        return writer.format("console").option("truncate", "false").start()
+    if fmt == "text":
+        return writer.foreachBatch(
+            lambda b, i: b.write.mode("overwrite").text(f"{path}/batch_id={i}")
+        ).start()
+    return writer.foreachBatch(lambda b, i: write_batch(b, path, i)).start()

@@ -3,8 +3,9 @@
 from shardflow.sources.tables import (
     SCHEMAS,
     distinct_records,
+    read_shards,
     read_table,
     table_path,
 )
 
-__all__ = ["SCHEMAS", "distinct_records", "read_table", "table_path"]
+__all__ = ["SCHEMAS", "distinct_records", "read_shards", "read_table", "table_path"]

@@ -276,3 +276,26 @@ def register(spark: Any) -> None:
     # source travels by value rather than by the name of this module.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ShardTableSource)
+
+
+def read_stream(
+    spark: Any,
+    path: str,
+    offsets_path: str,
+    max_records_per_shard: int = 10000,
+    initial_position: str = "TRIM_HORIZON",
+) -> Any:
+    """Unbounded read of every shard of a landed table, one offset per shard.
+
+    ``offsets_path`` is a file next to the query's checkpoint that keeps the
+    last committed end offset across restarts.
+    """
+    register(spark)
+    return (
+        spark.readStream.format(SOURCE_NAME)
+        .option("path", path)
+        .option("max_records_per_shard", str(max_records_per_shard))
+        .option("initial_position", initial_position)
+        .option("offsets_path", offsets_path)
+        .load()
+    )

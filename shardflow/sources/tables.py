@@ -149,3 +149,20 @@ def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
     if not aggs:
         return records.select(*RECORD_ID).distinct()
     return records.groupBy(*RECORD_ID).agg(*aggs)
+
+
+def read_shards(
+    spark: SparkSession, path: str, shard_ids: list[str] | None = None, stream_name: str | None = None
+) -> DataFrame:
+    """Bounded read of all or selected shards of a record table at ``path``.
+
+    Rows are returned exactly as stored (repeated landings stay).  The
+    stream and shard filters are literal predicates, so they reach the
+    Parquet scan and prune the partitions of a table partitioned by them.
+    """
+    records = spark.read.schema(SCHEMAS["shard_records"]).parquet(path)
+    if stream_name is not None:
+        records = records.filter(F.col("stream_name") == stream_name)
+    if shard_ids is not None:
+        records = records.filter(F.col("shard_id").isin(list(shard_ids)))
+    return records

@@ -53,14 +53,8 @@ def shard_reader(
     spark: SparkSession, landed: str, work: str, cap: int, initial_position: str = "TRIM_HORIZON"
 ) -> DataFrame:
     """Stream a landed table with one offset per shard and ``cap`` records per shard per batch."""
-    shard_source.register(spark)
-    return (
-        spark.readStream.format(shard_source.SOURCE_NAME)
-        .option("path", landed)
-        .option("max_records_per_shard", str(cap))
-        .option("initial_position", initial_position)
-        .option("offsets_path", f"{work}/source_offsets.json")
-        .load()
+    return shard_source.read_stream(
+        spark, landed, f"{work}/source_offsets.json", cap, initial_position
     )
 
 

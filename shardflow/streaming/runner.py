@@ -45,3 +45,30 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_pipeline(
+    stream: DataFrame,
+    scheme,
+    sink: str,
+    checkpoint: str,
+    trigger_seconds: float | None = 60.0,
+) -> StreamingQuery:
+    """Run source, scheme and sink as a stream with periodic progress checkpoints.
+
+    ``scheme`` maps the source frame to the rows to keep (for example
+    :func:`shardflow.operators.schemes.decode_payloads`).  Each micro-batch is
+    written into its own ``batch_id`` partition of ``sink``, which a retried
+    batch replaces, and progress is committed to ``checkpoint`` every
+    trigger, so after a stop or a crash the query resumes where it
+    committed without losing or repeating rows.  Returns the started query.
+    """
+    from shardflow.operators.sinks import write_batch
+
+    rows = scheme(stream)
+    writer = rows.writeStream.foreachBatch(lambda b, i: write_batch(b, sink, i)).option(
+        "checkpointLocation", checkpoint
+    )
+    if trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start()
