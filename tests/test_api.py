@@ -69,4 +69,6 @@ def test_write_records_streams_text(spark, sf001, scratch):
     q = sinks.write_records(stream, f"{scratch}/lines", "text", checkpoint=f"{scratch}/c")
     q.processAllAvailable()
     q.stop()
-    assert spark.read.text(f"{scratch}/lines").count() == spark.read.parquet(table_path(sf001, "shard_records")).count()
+    # payload line breaks are kept, so count the lines that start a record
+    lines = spark.read.text(f"{scratch}/lines").filter(F.col("value").startswith("partitionKey="))
+    assert lines.count() == spark.read.parquet(table_path(sf001, "shard_records")).count()
