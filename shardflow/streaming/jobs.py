@@ -59,9 +59,13 @@ def shard_reader(
 
 
 def shard_stream(
-    spark: SparkSession, tables_dir: str, max_records_per_shard: int = 2000, work: str | None = None
+    spark: SparkSession, tables_dir: str, max_records_per_shard: int = 10000, work: str | None = None
 ) -> DataFrame:
-    """Every record read as a stream of capped per-shard batches, with its batch id."""
+    """Every record read as a stream of capped per-shard batches, with its batch id.
+
+    The default cap is 10,000 records per shard and batch, a common records
+    per fetch.
+    """
     work = work or work_dir(spark, "shard_stream")
     landed = land(spark, tables_dir, work)
     stream = shard_reader(spark, landed, work, max_records_per_shard)
