@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardflow.functions.text import csv_fields, strict_utf8, strip_line_end
+from shardflow.functions.text import (
+    csv_fields,
+    message_id,
+    message_id_sequence,
+    message_id_shard,
+    strict_utf8,
+    strip_line_end,
+)
 from shardflow.session import ship_package
 from shardflow.sources.tables import distinct_records
 
@@ -250,3 +257,15 @@ def payload_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     clean = recs.filter(F.col("reason").isNull()).drop("reason")
     return bad, clean
+
+
+def with_message_id(df: DataFrame) -> DataFrame:
+    """Add ``message_id`` (``shardId:sequenceNumber``) to rows with shard and sequence columns."""
+    return df.withColumn("message_id", message_id("shard_id", "sequence_number"))
+
+
+def split_message_id(df: DataFrame, column: str = "message_id") -> DataFrame:
+    """Add ``shard_id`` and ``sequence_number`` split from a message id at its last colon."""
+    return df.withColumn("shard_id", message_id_shard(column)).withColumn(
+        "sequence_number", message_id_sequence(column)
+    )

@@ -100,3 +100,33 @@ def write_records(df: DataFrame, path: str | None, fmt: str = "parquet", checkpo
             lambda b, i: b.write.mode("overwrite").text(f"{path}/batch_id={i}")
         ).start()
     return writer.foreachBatch(lambda b, i: write_batch(b, path, i)).start()
+
+
+def write_outcomes(
+    outcomes: DataFrame, ok_path: str, dead_path: str, staging_path: str, batch_id: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Write processed records to a success table and a dead-letter table.
+
+    The outcomes are written once to ``staging_path`` and both outputs are
+    filled from that copy, so the processing function is not run again for
+    the second write.  Without ``batch_id`` each output is replaced; with it
+    only that batch's partition is, so writing a batch again changes
+    neither output.  Returns the (ok, dead) rows as written.
+    """
+    if batch_id is None:
+        write_table(outcomes, staging_path)
+        saved = outcomes.sparkSession.read.parquet(staging_path)
+    else:
+        write_batch(outcomes, staging_path, batch_id)
+        saved = outcomes.sparkSession.read.parquet(staging_path).filter(
+            F.col("batch_id") == batch_id
+        ).drop("batch_id")
+    ok = saved.filter(F.col("status") == "ok")
+    dead = saved.filter(F.col("status") == "skipped")
+    if batch_id is None:
+        write_table(ok, ok_path)
+        write_table(dead, dead_path)
+    else:
+        write_batch(ok, ok_path, batch_id)
+        write_batch(dead, dead_path, batch_id)
+    return ok, dead

@@ -54,12 +54,9 @@ def dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     out = outcomes(read_table(spark, tables_dir, "shard_records"), retry.DEFAULT_LIMIT)
     if out_dir:
-        sinks.write_table(out, f"{out_dir}/outcomes")
-        out = spark.read.parquet(f"{out_dir}/outcomes")
-        ok, dead = retry.split_outcomes(out)
-        sinks.write_table(ok, f"{out_dir}/ok")
-        sinks.write_table(dead, f"{out_dir}/dead")
-    _, dead = retry.split_outcomes(out)
+        _, dead = sinks.write_outcomes(out, f"{out_dir}/ok", f"{out_dir}/dead", f"{out_dir}/outcomes")
+    else:
+        _, dead = retry.split_outcomes(out)
     return dead.select(
         "stream_name", "shard_id", "sequence_number", "partition_key", "data", "attempts", "error"
     )

@@ -209,16 +209,9 @@ def stream_retry_dead_letters(
     stream = table_stream(spark, tables_dir, "shard_records").dropDuplicates(RECORD_ID)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         recs = batch.select(*RECORD_ID, "partition_key", "data")
         out = retry.process_with_retry(recs, payload_length, T.LongType(), limit)
-        sinks.write_batch(out, f"{work}/outcomes", batch_id)
-        saved = s.read.parquet(f"{work}/outcomes").filter(F.col("batch_id") == batch_id).drop(
-            "batch_id"
-        )
-        ok, dead = retry.split_outcomes(saved)
-        sinks.write_batch(ok, f"{work}/ok", batch_id)
-        sinks.write_batch(dead, f"{work}/dead", batch_id)
+        sinks.write_outcomes(out, f"{work}/ok", f"{work}/dead", f"{work}/outcomes", batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
     cols = [*RECORD_ID, "attempts"]

@@ -72,3 +72,31 @@ def test_write_records_streams_text(spark, sf001, scratch):
     # payload line breaks are kept, so count the lines that start a record
     lines = spark.read.text(f"{scratch}/lines").filter(F.col("value").startswith("partitionKey="))
     assert lines.count() == spark.read.parquet(table_path(sf001, "shard_records")).count()
+
+
+def test_message_ids_round_trip(spark, sf001):
+    recs = read_shards(spark, table_path(sf001, "shard_records"))
+    back = schemes.split_message_id(
+        schemes.with_message_id(recs).select("stream_name", F.col("shard_id").alias("s0"),
+                                            F.col("sequence_number").alias("q0"), "message_id")
+    )
+    assert back.filter((F.col("shard_id") != F.col("s0")) | (F.col("sequence_number") != F.col("q0"))).count() == 0
+
+
+def test_write_outcomes_is_idempotent(spark, scratch):
+    rows = [("s", "shardId-0", "1", "ok", 1, None), ("s", "shardId-0", "2", "skipped", 4, "boom")]
+    outcomes = spark.createDataFrame(rows, "stream_name string, shard_id string, sequence_number string, status string, attempts int, error string")
+    for _ in range(2):
+        sinks.write_outcomes(outcomes, f"{scratch}/ok", f"{scratch}/dead", f"{scratch}/stage", batch_id=7)
+    assert spark.read.parquet(f"{scratch}/ok").count() == 1
+    assert spark.read.parquet(f"{scratch}/dead").count() == 1
+
+
+def test_generic_seek_is_the_union_of_modes(spark, sf001):
+    from shardflow.operators import positions
+    from shardflow.plans import state_jobs
+    from shardflow.sources.tables import read_table
+
+    got = positions.seek(read_table(spark, sf001, "shard_records"), read_table(spark, sf001, "seek_positions"))
+    parts = [state_jobs.seek_trim_horizon, state_jobs.seek_at_sequence, state_jobs.seek_after_sequence, state_jobs.seek_latest]
+    assert got.count() == sum(f(spark, sf001).count() for f in parts)
