@@ -87,3 +87,37 @@ def test_stream_retry_matches_batch(spark, sf001, scratch):
         *KEY, F.when(F.col("status") == "ok", "ok").otherwise("dead").alias("sink"), "attempts"
     )
     _same(out, batch)
+
+
+def test_shard_that_appears_later_is_read_from_its_first_record(spark, sf001, scratch):
+    from shardflow.operators import sinks
+    from shardflow.sources import landing, shard_source
+
+    accepted, _ = landing.validate_landings(read_table(spark, sf001, "shard_records"))
+    late = (F.col("stream_name") == "billing-audit") & (F.col("shard_id") == "shardId-000000000003")
+    landed = f"{scratch}/records"
+    landing.write_records(accepted.filter(~late), landed)
+    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
+
+    def run():
+        stream = shard_source.read_stream(spark, landed, f"{scratch}/offsets.json", 500)
+        q = stream.writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, sink, i)).option(
+            "checkpointLocation", ckpt
+        ).start()
+        q.processAllAvailable()
+        q.stop()
+
+    run()
+    before = spark.read.parquet(sink).filter(late).count()
+    (
+        accepted.filter(late)
+        .sortWithinPartitions("sequence_key")
+        .write.mode("append")
+        .partitionBy("stream_name", "shard_id")
+        .parquet(landed)
+    )
+    run()
+    out = spark.read.parquet(sink)
+    assert before == 0
+    assert out.filter(late).count() == accepted.filter(late).count()
+    assert out.count() == out.select(*KEY).distinct().count() == accepted.count()
