@@ -925,6 +925,36 @@ SELECT s.stream_name, s.shard_id, s.records::BIGINT AS records, s.keys::BIGINT A
 FROM s JOIN t USING (stream_name, shard_id) JOIN tot USING (stream_name)
 """
 
+
+HASH_RANGE_COVERAGE_SQL = f"""
+WITH {CATALOG_CTE},
+opened AS (
+  SELECT listing_id, shard_id, starting_hash_key::UHUGEINT AS lo, ending_hash_key::UHUGEINT AS hi
+  FROM catalog WHERE NOT closed
+),
+listings AS (SELECT DISTINCT listing_id FROM catalog),
+cuts AS (
+  SELECT listing_id, 0::UHUGEINT AS b FROM listings
+  UNION SELECT listing_id, lo FROM opened
+  UNION SELECT listing_id, hi + 1 FROM opened WHERE hi < '340282366920938463463374607431768211455'::UHUGEINT
+),
+segs AS (
+  SELECT listing_id, b AS lo,
+         coalesce(lead(b) OVER (PARTITION BY listing_id ORDER BY b) - 1,
+                  '340282366920938463463374607431768211455'::UHUGEINT) AS hi
+  FROM cuts
+),
+cov AS (
+  SELECT s.listing_id, s.lo, s.hi,
+         coalesce(list_sort(list(o.shard_id) FILTER (WHERE o.shard_id IS NOT NULL)), []) AS shards
+  FROM segs s LEFT JOIN opened o ON o.listing_id = s.listing_id AND o.lo <= s.lo AND o.hi >= s.hi
+  GROUP BY 1, 2, 3
+)
+SELECT listing_id, CASE WHEN len(shards) = 0 THEN 'gap' ELSE 'overlap' END AS kind,
+       lo::VARCHAR AS lo, hi::VARCHAR AS hi, shards
+FROM cov WHERE len(shards) <> 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "delivery_status": DELIVERY_STATUS_SQL,
     "safe_checkpoint": SAFE_CHECKPOINT_SQL,
@@ -976,4 +1006,5 @@ ORACLE_SQL: dict[str, str] = {
     "consume_from_positions": CONSUME_FROM_POSITIONS_SQL,
     "unresolved_age": UNRESOLVED_AGE_SQL,
     "shard_key_skew": SHARD_KEY_SKEW_SQL,
+    "hash_range_coverage": HASH_RANGE_COVERAGE_SQL,
 }
