@@ -214,17 +214,18 @@ def stream_retry_dead_letters(
         sinks.write_outcomes(out, f"{work}/ok", f"{work}/dead", f"{work}/outcomes", batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(process), f"{work}/checkpoint")
-    cols = [*RECORD_ID, "attempts"]
-
-    def read(name: str) -> DataFrame:
-        try:
-            return spark.read.parquet(f"{work}/{name}").select(*cols, F.lit(name).alias("sink"))
-        except Exception:  # a sink that never received a row has no files
-            return spark.createDataFrame([], "stream_name string, shard_id string, sequence_number string, attempts int, sink string")
-
-    return read("ok").unionByName(read("dead")).select(
-        *RECORD_ID, "sink", F.col("attempts").cast("int")
+    # Read with the declared schema: a sink that never got a row is empty.
+    schema = (
+        "stream_name string, shard_id string, sequence_number string, partition_key string, "
+        "data binary, attempts int, status string, result bigint, error string, batch_id bigint"
     )
+    sinks_read = [
+        spark.read.schema(schema).parquet(f"{work}/{name}").select(
+            *RECORD_ID, F.lit(name).alias("sink"), F.col("attempts").cast("int")
+        )
+        for name in ("ok", "dead")
+    ]
+    return sinks_read[0].unionByName(sinks_read[1])
 
 
 def track_receipts(
