@@ -73,9 +73,13 @@ def restart_replay_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The statuses feed both the checkpoints and the resolved-record join, so
     # their narrow columns are written once.
     status = checkpointed(_status(spark, tables_dir).select(*dv.RECORD, "status"))
-    ck = dv.safe_checkpoint(status, materialize=False).select(
-        "app_name", "stream_name", "shard_id", "checkpoint"
-    ).withColumn("_ck_key", sequence_key("checkpoint"))
+    # Every shard of the receipt log gets a row, also one whose receipts all
+    # belong to records that were never emitted (no checkpoint, all records after).
+    shards = read_table(spark, tables_dir, "delivery_receipts").select(*dv.SHARD).distinct()
+    ck = (
+        shards.join(dv.safe_checkpoint(status, materialize=False).select(*dv.SHARD, "checkpoint"), dv.SHARD, "left")
+        .withColumn("_ck_key", sequence_key("checkpoint"))
+    )
     records = distinct_records(read_table(spark, tables_dir, "shard_records")).withColumn(
         "_key", sequence_key("sequence_number")
     )

@@ -102,7 +102,12 @@ SELECT * FROM safe
 
 RESTART_REPLAY_ESTIMATE_SQL = f"""
 WITH {SAFE_CHECKPOINT_CTE},
-rec AS (SELECT DISTINCT stream_name, shard_id, sequence_number FROM shard_records)
+rec AS (SELECT DISTINCT stream_name, shard_id, sequence_number FROM shard_records),
+base AS (
+  SELECT d.app_name, d.stream_name, d.shard_id, s.checkpoint
+  FROM (SELECT DISTINCT app_name, stream_name, shard_id FROM delivery_receipts) d
+  LEFT JOIN safe s USING (app_name, stream_name, shard_id)
+)
 SELECT c.app_name, c.stream_name, c.shard_id, c.checkpoint,
        count(rec.sequence_number)::BIGINT AS records,
        count(rec.sequence_number) FILTER (
@@ -112,7 +117,7 @@ SELECT c.app_name, c.stream_name, c.shard_id, c.checkpoint,
          WHERE (c.checkpoint IS NULL OR {_key('rec.sequence_number')} > {_key('c.checkpoint')})
            AND st.status IN ('acked', 'skipped')
        )::BIGINT AS resolved_after
-FROM safe c
+FROM base c
 LEFT JOIN rec ON rec.stream_name = c.stream_name AND rec.shard_id = c.shard_id
 LEFT JOIN status st ON st.app_name = c.app_name AND st.stream_name = rec.stream_name
                    AND st.shard_id = rec.shard_id AND st.sequence_number = rec.sequence_number
