@@ -1,39 +1,26 @@
-"""Session helpers: put the package on the executors' Python path.
+"""Session helpers: make the package's Python code reach the executors.
 
 Operators that run Python on executors (pandas UDFs, ``mapInPandas``, the
-streaming shard source) need ``shardflow`` importable there.  On a cluster
-that is usually done with ``--py-files``; :func:`ship_package` does the
-same from inside a running session, once per SparkContext.
+streaming shard source) send functions defined in this package.  When the
+package is not installed on the executors (``pip`` or ``--py-files``),
+:func:`ship_package` has those functions serialised by value, so a task
+needs no import of ``shardflow`` and no file has to be copied.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-_SHIPPED: set[str] = set()
-
 
 def ship_package(spark: SparkSession) -> None:
-    """Zip this package on the driver and add it to every executor's path."""
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="shardflow-pkg-")
-    archive = os.path.join(folder, "shardflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
-        for dirpath, _dirs, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(dirpath, name)
-                    z.write(full, os.path.join("shardflow", os.path.relpath(full, root)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    """Serialise this package's functions by value when Spark sends them to tasks."""
+    del spark  # the registration is per process, not per session
+    for name, module in list(sys.modules.items()):
+        if name == "shardflow" or name.startswith("shardflow."):
+            cloudpickle.register_pickle_by_value(module)
 
 
 def checkpointed(df):

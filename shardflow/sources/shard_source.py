@@ -264,17 +264,14 @@ class ShardTableSource(DataSource):
 
 
 def register(spark: Any) -> None:
-    """Make the source available to ``spark.readStream.format(SOURCE_NAME)``."""
-    import sys
-
-    from pyspark import cloudpickle
+    """Make the source available to ``spark.readStream.format(SOURCE_NAME)``.
 
+    The source's planning runs in a Python process of its own; the source
+    travels there by value, like the functions sent to tasks.
+    """
     from shardflow.session import ship_package
 
     ship_package(spark)
-    # The planning worker does not see files added with addPyFile, so the
-    # source travels by value rather than by the name of this module.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ShardTableSource)
 
 
