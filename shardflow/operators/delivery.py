@@ -310,7 +310,7 @@ def retry_histogram(status: DataFrame) -> DataFrame:
     groups = status.groupBy("app_name", "stream_name", "status", "retries").agg(
         F.count(F.lit(1)).alias("records")
     )
-    totals = status.groupBy("app_name", "stream_name").agg(F.count(F.lit(1)).alias("_total"))
+    totals = groups.groupBy("app_name", "stream_name").agg(F.sum("records").alias("_total"))
     return groups.join(totals, ["app_name", "stream_name"]).select(
         "app_name",
         "stream_name",

@@ -53,7 +53,7 @@ def hot_keys(records: DataFrame, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.array_sort(F.collect_set("shard_id")).alias("shards"),
     )
-    totals = recs.groupBy("stream_name").agg(F.count(F.lit(1)).alias("_total"))
+    totals = per_key.groupBy("stream_name").agg(F.sum("records").alias("_total"))
     w = Window.partitionBy("stream_name").orderBy(F.desc("records"), "partition_key")
     top = per_key.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return top.join(totals, "stream_name").select(
