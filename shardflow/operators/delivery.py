@@ -17,10 +17,12 @@ repeated rows once):
 3. Otherwise it is ``retry_due`` when the latest of its ``fail`` and
    ``retry`` receipts is a ``fail``, else ``in_flight``.
 
-Plan shape: all per-record work happens in one shuffle by record id followed
-by one sort by ``receipt_no``; the window operators and the final aggregate
-share that partitioning, so no further exchange is planned.  Records are
-small groups, so a hot shard or key does not concentrate work in one task.
+Plan shape: exact copies are collapsed first by an aggregate with map-side
+combine; the distinct receipts then take one shuffle by record id and one
+sort by ``receipt_no``, which the window operators and the status aggregate
+share.  Records are small groups, so a hot shard or key does not
+concentrate work in one task, and a flood of copies is reduced before it
+moves.
 Per-shard results are plain aggregates with map-side combine.
 """
 
@@ -74,11 +76,13 @@ def receipt_trace(receipts: DataFrame, limits: DataFrame | int | None = None) ->
     """
     ordered = Window.partitionBy(*RECORD).orderBy("receipt_no")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One exchange by record id; the dedup aggregate, every window (all with
-    # the same ordering, so one sort) and the status aggregate reuse it.
+    # Exact copies are collapsed by an aggregate with map-side combine, so
+    # even a receipt repeated millions of times is reduced in every task
+    # before the shuffle.  The deduplicated rows then take one exchange by
+    # record id, which every window (all with the same ordering, so one
+    # sort) and the status aggregate share.
     r = (
         receipts.select(*RECORD, "kind", "receipt_no", "logged_at")
-        .repartition(*RECORD)
         .groupBy(*RECORD, "receipt_no")
         .agg(
             F.any_value("kind").alias("kind"),
