@@ -71,6 +71,9 @@ def test_stream_dedup_counts_and_latest(spark, sf001, scratch):
     recs = read_table(spark, sf001, "shard_records")
     dedup = jobs.stream_dedup_records(spark, sf001, work=f"{scratch}/d")
     assert dedup.count() == dedup.select(*KEY).distinct().count() == recs.select(*KEY).distinct().count()
+    # rows arrive in landing order, so the first delivered landing is the earliest
+    earliest = recs.groupBy(*KEY).agg(F.min("landed_at").alias("m"))
+    assert dedup.join(earliest, KEY).filter(F.col("landed_at") != F.col("m")).count() == 0
     counts = jobs.stream_shard_counts(spark, sf001, work=f"{scratch}/c")
     distinct = recs.groupBy(*KEY).agg(F.any_value("data").alias("data"))
     expected = distinct.groupBy("stream_name", "shard_id").agg(
