@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -124,3 +126,30 @@ def test_shard_that_appears_later_is_read_from_its_first_record(spark, sf001, sc
     assert before == 0
     assert out.filter(late).count() == accepted.filter(late).count()
     assert out.count() == out.select(*KEY).distinct().count() == accepted.count()
+
+
+def test_latest_reads_nothing_old_but_new_shards_whole(spark, sf001, scratch):
+    from shardflow.operators import sinks
+    from shardflow.sources import landing, shard_source
+
+    accepted, _ = landing.validate_landings(read_table(spark, sf001, "shard_records"))
+    late = (F.col("stream_name") == "billing-audit") & (F.col("shard_id") == "shardId-000000000002")
+    landed = f"{scratch}/records"
+    landing.write_records(accepted.filter(~late), landed)
+    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
+
+    def run():
+        stream = shard_source.read_stream(spark, landed, f"{scratch}/offsets.json", 1000, "LATEST")
+        q = stream.writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, sink, i)).option(
+            "checkpointLocation", ckpt
+        ).start()
+        q.processAllAvailable()
+        q.stop()
+
+    run()
+    # a LATEST start delivers nothing that was there before it
+    assert not [f for _, _, fs in os.walk(sink) for f in fs if f.endswith(".parquet")]
+    accepted.filter(late).write.mode("append").partitionBy("stream_name", "shard_id").parquet(landed)
+    run()
+    out = spark.read.parquet(sink)
+    assert out.count() == out.filter(late).count() == accepted.filter(late).count()
