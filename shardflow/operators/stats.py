@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key
+from shardflow.functions.time import utc_date, utc_hour
 from shardflow.operators.scan import before_in_order
 from shardflow.sources.tables import distinct_records
 
@@ -22,7 +23,7 @@ def hourly_volume(records: DataFrame) -> DataFrame:
     """Records, payload bytes and distinct keys per shard and UTC hour of first landing."""
     recs = distinct_records(records, "partition_key", "data", "landed_at")
     return (
-        recs.withColumn("hour", F.date_trunc("hour", "first_landed_at"))
+        recs.withColumn("hour", utc_hour("first_landed_at"))
         .groupBy(*SHARD, "hour")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -76,7 +77,7 @@ def approx_distinct_keys(records: DataFrame, lg_k: int = 14) -> DataFrame:
     beyond a few kilobytes however hot the group.
     """
     return (
-        records.groupBy(*SHARD, F.to_date("landed_at").alias("day"))
+        records.groupBy(*SHARD, utc_date("landed_at").alias("day"))
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("partition_key", lg_k)).alias("keys"))
         .select(*SHARD, "day", F.col("keys").cast("double"))
     )
