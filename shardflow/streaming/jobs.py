@@ -14,7 +14,7 @@ takes the newest row of every key (merge on read).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -262,9 +262,13 @@ def track_receipts(
 
 
 def stream_delivery_status(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Each record's delivery status maintained over the receipt stream."""
+    """Each record's delivery status maintained over the receipt stream.
+
+    Statuses are kept per record in the state store (:func:`track_statuses`),
+    so a batch costs in proportion to the records it touches.
+    """
     work = work or work_dir(spark, "stream_delivery_status")
-    track_receipts(spark, tables_dir, work)
+    track_statuses(spark, tables_dir, work)
     return latest_rows(f"{work}/status", spark, dv.RECORD)
 
 
@@ -273,3 +277,85 @@ def safe_checkpoint_stream(spark: SparkSession, tables_dir: str, work: str | Non
     work = work or work_dir(spark, "safe_checkpoint_stream")
     track_receipts(spark, tables_dir, work)
     return latest_rows(f"{work}/checkpoints", spark, dv.SHARD)
+
+
+def status_from_receipts(receipts: Column, limit: Column) -> Column:
+    """Status struct of one record from its distinct receipts (array of receipt_no, kind).
+
+    The rules of :func:`shardflow.operators.delivery.delivery_status`, as a
+    sequential fold over the receipts in ``receipt_no`` order; null when the
+    record was never emitted.
+    """
+    arr = F.array_sort(receipts)
+    emits = F.filter(arr, lambda x: x["kind"] == "emit")
+    first = F.when(F.size(emits) > 0, emits[0]["receipt_no"])
+    live = F.filter(arr, lambda x: x["receipt_no"] >= first)
+    zero = F.struct(
+        F.lit(0).alias("retries"),
+        F.lit(None).cast("bigint").alias("res_no"),
+        F.lit(None).cast("string").alias("res_kind"),
+        F.lit(None).cast("string").alias("last"),
+    )
+
+    def step(acc: Column, x: Column) -> Column:
+        open_ = acc["res_no"].isNull()
+        resolving = open_ & (
+            (x["kind"] == "ack") | ((x["kind"] == "fail") & (acc["retries"] >= limit))
+        )
+        return F.struct(
+            F.when(open_ & ~resolving & (x["kind"] == "retry"), acc["retries"] + 1)
+            .otherwise(acc["retries"])
+            .alias("retries"),
+            F.when(resolving, x["receipt_no"]).otherwise(acc["res_no"]).alias("res_no"),
+            F.when(resolving, x["kind"]).otherwise(acc["res_kind"]).alias("res_kind"),
+            F.when(x["kind"].isin("fail", "retry"), x["kind"]).otherwise(acc["last"]).alias("last"),
+        )
+
+    fold = F.aggregate(live, zero, step)
+    status = (
+        F.when(fold["res_kind"] == "ack", "acked")
+        .when(fold["res_kind"] == "fail", "skipped")
+        .when(fold["last"] == "fail", "retry_due")
+        .otherwise("in_flight")
+    )
+    return F.when(
+        first.isNotNull(),
+        F.struct(
+            status.alias("status"),
+            fold["retries"].cast("int").alias("retries"),
+            first.alias("first_emit_no"),
+            fold["res_no"].alias("resolved_no"),
+        ),
+    )
+
+
+def track_statuses(spark: SparkSession, tables_dir: str, work: str, stream: DataFrame | None = None) -> None:
+    """Keep every record's status over a receipt stream in the state store.
+
+    A streaming aggregation keeps each record's distinct receipts (numbers
+    and kinds, no payloads) in Spark's state store, keyed by record and
+    spread over its partitions; a batch touches only the records it has
+    receipts for, and a late receipt re-derives its record's status.
+    Changed statuses are appended to a change log under ``work``.
+    """
+    limits = dv.retry_limits(read_table(spark, tables_dir, "consumer_apps"))
+    receipts = stream if stream is not None else table_stream(spark, tables_dir, "delivery_receipts")
+    per_record = (
+        receipts.join(limits.select("app_name", F.col("retry_limit").alias("_limit")), "app_name", "left")
+        .groupBy(*dv.RECORD)
+        .agg(
+            F.collect_set(F.struct("receipt_no", "kind")).alias("_receipts"),
+            F.max(F.coalesce("_limit", F.lit(dv.DEFAULT_RETRY_LIMIT))).alias("_limit"),
+        )
+    )
+    statuses = (
+        per_record.select(*dv.RECORD, status_from_receipts(F.col("_receipts"), F.col("_limit")).alias("s"))
+        .filter(F.col("s").isNotNull())
+        .select(*dv.RECORD, "s.*")
+    )
+    run_to_end(
+        statuses.writeStream.outputMode("update").foreachBatch(
+            lambda b, i: sinks.write_batch(b, f"{work}/status", i)
+        ),
+        f"{work}/checkpoint",
+    )

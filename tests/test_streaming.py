@@ -153,3 +153,38 @@ def test_latest_reads_nothing_old_but_new_shards_whole(spark, sf001, scratch):
     run()
     out = spark.read.parquet(sink)
     assert out.count() == out.filter(late).count() == accepted.filter(late).count()
+
+
+def test_state_store_statuses_equal_batch_however_cut(spark, sf001, scratch):
+    parts = f"{scratch}/parts"
+    (
+        read_table(spark, sf001, "delivery_receipts")
+        .repartitionByRange(5, "logged_at")
+        .sortWithinPartitions("logged_at")
+        .write.parquet(parts)
+    )
+    stream = (
+        spark.readStream.schema(SCHEMAS["delivery_receipts"])
+        .option("maxFilesPerTrigger", 1)
+        .parquet(parts)
+    )
+    work = f"{scratch}/work"
+    jobs.track_statuses(spark, sf001, work, stream)
+    assert spark.read.parquet(f"{work}/status").select("batch_id").distinct().count() >= 2
+    _same(jobs.latest_rows(f"{work}/status", spark, dv.RECORD), delivery_jobs.delivery_status(spark, sf001))
+
+
+def test_status_fold_follows_the_rules(spark):
+    rows = [
+        ([(1, "ack"), (2, "emit")], 3, ("in_flight", 0, 2, None)),
+        ([(1, "emit"), (2, "fail"), (3, "retry"), (4, "fail")], 1, ("skipped", 1, 1, 4)),
+        ([(1, "emit"), (2, "fail")], 3, ("retry_due", 0, 1, None)),
+        ([(1, "emit"), (3, "ack"), (2, "retry"), (4, "ack")], 3, ("acked", 1, 1, 3)),
+        ([(5, "ack")], 3, None),
+    ]
+    df = spark.createDataFrame(
+        [([{"receipt_no": n, "kind": k} for n, k in r], lim) for r, lim, _ in rows],
+        "r array<struct<receipt_no:bigint,kind:string>>, lim int",
+    )
+    got = [x["s"] for x in df.select(jobs.status_from_receipts(F.col("r"), F.col("lim")).alias("s")).collect()]
+    assert [tuple(g) if g is not None else None for g in got] == [e for _, _, e in rows]
