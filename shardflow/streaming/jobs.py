@@ -228,39 +228,6 @@ def stream_retry_dead_letters(
     return sinks_read[0].unionByName(sinks_read[1])
 
 
-def track_receipts(
-    spark: SparkSession, tables_dir: str, work: str, stream: DataFrame | None = None
-) -> None:
-    """Maintain record statuses and safe checkpoints over a stream of receipts.
-
-    Per batch: the receipts are appended to a receipt log; the status of
-    every record touched by the batch is recomputed from all its logged
-    receipts and appended to a status log; the safe checkpoint of every
-    touched shard is recomputed from the newest statuses and appended to a
-    checkpoint log.  The logs hold no payloads, and the results do not
-    depend on how the receipts are cut into batches or how late they come.
-    """
-    limits = dv.retry_limits(read_table(spark, tables_dir, "consumer_apps"))
-    receipts = stream if stream is not None else table_stream(spark, tables_dir, "delivery_receipts")
-    receipt_log = f"{work}/receipts"
-    status_log = f"{work}/status"
-    checkpoint_log = f"{work}/checkpoints"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        sinks.write_batch(batch, receipt_log, batch_id)
-        logged = s.read.parquet(receipt_log).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        this = logged.sparkSession.read.parquet(receipt_log).filter(F.col("batch_id") == batch_id)
-        touched = this.select(*dv.RECORD).distinct()
-        status = dv.delivery_status(logged.join(touched, dv.RECORD, "left_semi"), limits)
-        sinks.write_batch(status, status_log, batch_id)
-        shards = this.select(*dv.SHARD).distinct()
-        current = latest_rows(status_log, s, dv.RECORD, batch_id).join(shards, dv.SHARD, "left_semi")
-        sinks.write_batch(dv.safe_checkpoint(current), checkpoint_log, batch_id)
-
-    run_to_end(receipts.writeStream.foreachBatch(update), f"{work}/checkpoint")
-
-
 def stream_delivery_status(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Each record's delivery status maintained over the receipt stream.
 
@@ -329,14 +296,14 @@ def status_from_receipts(receipts: Column, limit: Column) -> Column:
     )
 
 
-def track_statuses(spark: SparkSession, tables_dir: str, work: str, stream: DataFrame | None = None) -> None:
-    """Keep every record's status over a receipt stream in the state store.
+def status_stream(spark: SparkSession, tables_dir: str, stream: DataFrame | None = None) -> DataFrame:
+    """Record statuses over a receipt stream, kept in the state store.
 
     A streaming aggregation keeps each record's distinct receipts (numbers
     and kinds, no payloads) in Spark's state store, keyed by record and
     spread over its partitions; a batch touches only the records it has
-    receipts for, and a late receipt re-derives its record's status.
-    Changed statuses are appended to a change log under ``work``.
+    receipts for, and a late receipt re-derives its record's status.  Run
+    in update mode: each batch yields the records whose status it touched.
     """
     limits = dv.retry_limits(read_table(spark, tables_dir, "consumer_apps"))
     receipts = stream if stream is not None else table_stream(spark, tables_dir, "delivery_receipts")
@@ -348,14 +315,47 @@ def track_statuses(spark: SparkSession, tables_dir: str, work: str, stream: Data
             F.max(F.coalesce("_limit", F.lit(dv.DEFAULT_RETRY_LIMIT))).alias("_limit"),
         )
     )
-    statuses = (
+    return (
         per_record.select(*dv.RECORD, status_from_receipts(F.col("_receipts"), F.col("_limit")).alias("s"))
         .filter(F.col("s").isNotNull())
         .select(*dv.RECORD, "s.*")
     )
+
+
+def track_statuses(spark: SparkSession, tables_dir: str, work: str, stream: DataFrame | None = None) -> None:
+    """Append every batch's changed record statuses to a change log under ``work``."""
+    statuses = status_stream(spark, tables_dir, stream)
     run_to_end(
         statuses.writeStream.outputMode("update").foreachBatch(
             lambda b, i: sinks.write_batch(b, f"{work}/status", i)
         ),
         f"{work}/checkpoint",
     )
+
+
+def track_receipts(spark: SparkSession, tables_dir: str, work: str, stream: DataFrame | None = None) -> None:
+    """Maintain record statuses and each shard's safe checkpoint over a receipt stream.
+
+    Per batch: the changed statuses (from :func:`status_stream`) are
+    appended to a status log, and the safe checkpoint of every shard they
+    belong to is recomputed from the newest statuses of that shard and
+    appended to a checkpoint log.  Neither log holds payloads, and the
+    results do not depend on how the receipts are cut into batches or how
+    late they come.
+    """
+    status_log = f"{work}/status"
+    checkpoint_log = f"{work}/checkpoints"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        sinks.write_batch(batch, status_log, batch_id)
+        touched = s.read.parquet(status_log).filter(F.col("batch_id") == batch_id).select(*dv.SHARD).distinct()
+        current = latest_rows(status_log, s, dv.RECORD, batch_id).join(touched, dv.SHARD, "left_semi")
+        sinks.write_batch(dv.safe_checkpoint(current), checkpoint_log, batch_id)
+
+    run_to_end(
+        status_stream(spark, tables_dir, stream).writeStream.outputMode("update").foreachBatch(update),
+        f"{work}/checkpoint",
+    )
+
+

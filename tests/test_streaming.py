@@ -39,7 +39,7 @@ def test_receipt_stream_cut_into_batches_equals_batch(spark, sf001, scratch):
     )
     work = f"{scratch}/work"
     jobs.track_receipts(spark, sf001, work, stream)
-    batches = spark.read.parquet(f"{work}/receipts").select("batch_id").distinct().count()
+    batches = spark.read.parquet(f"{work}/status").select("batch_id").distinct().count()
     assert batches >= 4
     _same(jobs.latest_rows(f"{work}/checkpoints", spark, dv.SHARD), delivery_jobs.safe_checkpoint(spark, sf001))
     _same(jobs.latest_rows(f"{work}/status", spark, dv.RECORD), delivery_jobs.delivery_status(spark, sf001))
