@@ -22,17 +22,39 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from shardflow.llm.executors import serve_package
 from shardflow.llm.words import slices
 
 SPACE = "▁"  # the visible space of SentencePiece
-MEMO_UNITS = 800_000
+MEMO_SIZE = 150_000
 MEMO_LENGTH = 40
 MODEL = "piece_bpe_32k.model"
 
 
+class Memo(dict):
+    """A bounded memory of results that keeps what was used of late.
+
+    When it is full it starts anew; entries of the time before come back when
+    they are asked for by :meth:`recall`.
+    """
+
+    def __init__(self, size: int):
+        self.size, self.before = size, {}
+
+    def keep(self, key, value):
+        if len(self) >= self.size:
+            self.before = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+    def recall(self, key):
+        value = self.before.get(key)
+        return None if value is None else self.keep(key, value)
+
+
 class PieceCodec:
     """Encoder and decoder of one merge-type SentencePiece model with byte fallback.
 
@@ -61,9 +83,9 @@ class PieceCodec:
         alone = "".join(c for c in "\n\t\r" if c not in joined)
         cut = self.cut = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.units = re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if cut and alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+" if cut else "(?s).+")
-        self.compatible: dict[tuple[int, int], bool] = {}
-        self.memo: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}  # the same for units that start with one space, without it
+        self.compatible = Memo(2 * MEMO_SIZE)  # by left and right piece
+        self.memo = Memo(MEMO_SIZE)  # packed ids by unit
+        self.words = Memo(MEMO_SIZE)  # the same for units that start with one space, without it
 
     def merge(self, text: str) -> list[str]:
         """Merge the characters of a short text pair by pair, best piece first, as training did."""
@@ -79,14 +101,14 @@ class PieceCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _fits(self, left: int, right: int) -> bool:
+    def _fits(self, left: int, right: int, key: int) -> bool:
         """Whether the pieces stay as they are when merged anew; -1 stands for no piece, or one outside the vocabulary."""
-        pair = [self.pieces[i] for i in (left, right) if i >= 0]
-        text = "".join(pair)
-        fits = (len(pair) < 2 or text not in self.ids) and self.merge(text) == pair
-        if len(self.compatible) >= MEMO_UNITS:
-            self.compatible.clear()
-        self.compatible[left, right] = fits
+        fits = self.compatible.recall(key)
+        if fits is None:
+            pair = [self.pieces[i] for i in (left, right) if i >= 0]
+            text = "".join(pair)
+            fits = (len(pair) < 2 or text not in self.ids) and self.merge(text) == pair
+            self.compatible.keep(key, fits)
         return fits
 
     def _search(self, text: str) -> list[int]:
@@ -110,8 +132,9 @@ class PieceCodec:
                 if end < 0:
                     continue
                 if not failed[end]:
-                    fits = compatible.get((left, piece))
-                    if self._fits(left, piece) if fits is None else fits:
+                    key = left << 32 | piece
+                    fits = compatible.get(key)
+                    if self._fits(left, piece, key) if fits is None else fits:
                         path.append((at, left, piece))
                         at, left = end, piece
                         break
@@ -125,23 +148,21 @@ class PieceCodec:
 
     def _unit(self, unit: str) -> bytes:
         """Packed ids of a unit, remembered if it is short."""
-        ids = self.memo.get(unit)
+        ids = self.memo.get(unit) or self.memo.recall(unit)
         if ids is None:
             ids = array("i", self._search(unit)).tobytes()
             if len(unit) <= MEMO_LENGTH:
-                if len(self.memo) >= MEMO_UNITS:
-                    self.memo.clear()
-                self.memo[unit] = ids
+                self.memo.keep(unit, ids)
         return ids
 
     def _word(self, word: str) -> bytes:
         """Packed ids of a word after a single space, remembered if it is one short unit."""
-        units = self.units.findall(SPACE + word)
-        if len(units) > 1 or len(word) > MEMO_LENGTH:
-            return b"".join(map(self._unit, units))
-        if len(self.words) >= MEMO_UNITS:
-            self.words.clear()
-        ids = self.words[word] = array("i", self._search(units[0])).tobytes()
+        ids = self.words.get(word) or self.words.recall(word)
+        if ids is None:
+            units = self.units.findall(SPACE + word)
+            if len(units) > 1 or len(word) > MEMO_LENGTH:
+                return b"".join(map(self._unit, units))
+            ids = self.words.keep(word, array("i", self._search(units[0])).tobytes())
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -178,49 +199,55 @@ def _model(path: str | None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model_path: str | None = None, ids: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str | None = None, ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """All columns of ``docs`` with the piece ids of the whole ``text``; a null text has no ids.
 
     ``model_path`` names a SentencePiece model on the machine that plans the
     job, by default the 32,000-piece model in the folder TOKENIZER_DIR; tasks
-    get its content.  An existing column called ``ids`` is replaced.
+    get its content.  ``decoded`` names a column for the text decoded from the
+    ids in the same pass, to check the round trip.  Existing columns of those
+    names are replaced.
     """
     serve_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(_model(model_path))
-    docs = docs.drop(ids)
-    names = docs.columns
+    added = [ids] if decoded is None else [ids, decoded]
+    kept = [c for c in docs.columns if c not in added]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(model_path or MODEL, model.value)
         for part in slices(batches, "text"):
             found = [pieces.encode(t or "") for t in part.column("text").to_pylist()]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
-            yield pa.RecordBatch.from_arrays([*part.columns, lists], [*names, ids])
+            columns = [part.column(c) for c in kept] + [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))]
+            if decoded is not None:
+                columns.append(pa.array([pieces.decode(x.tolist()) for x in found], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, [*kept, *added])
 
-    return docs.mapInArrow(rows, StructType([*docs.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
+    fields = [docs.schema[c] for c in kept] + [StructField(ids, ArrayType(IntegerType()))]
+    return docs.mapInArrow(rows, StructType(fields + [StructField(c, StringType()) for c in added[1:]]))
 
 
 def decode_ids(encoded: DataFrame, model_path: str | None = None, ids: str = "ids", text: str = "text") -> DataFrame:
     """All columns of ``encoded`` with the text of its piece ids; null ids give an empty text."""
     serve_package(encoded.sparkSession)
     model = encoded.sparkSession.sparkContext.broadcast(_model(model_path))
+    kept = [c for c in encoded.columns if c != text]
 
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec(model_path or MODEL, model.value)
         for batch in batches:
-            yield pa.array([pieces.decode(x or []) for x in batch.to_pylist()], pa.string())
+            texts = pa.array([pieces.decode(x or []) for x in batch.column(ids).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), texts], [*kept, text])
 
-    return encoded.withColumn(text, F.arrow_udf(decoded, "string")(F.col(ids)))
+    return encoded.mapInArrow(rows, StructType([*(encoded.schema[c] for c in kept), StructField(text, StringType())]))
 
 
 def piece_round_trip(spark, tables_dir: str) -> DataFrame:
     """Number and digest of every document's piece ids, and digest of the text decoded from them."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    encoded = decode_ids(encode_texts(docs).drop("text"))
-    return encoded.select(
+    return encode_texts(docs, decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
