@@ -9,6 +9,7 @@ deleted wherever they occur later.
 
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardflow.llm.executors import serve_package
-from shardflow.llm.tables import written
+from shardflow.llm.tables import sieve, written
 from shardflow.llm.words import Words, as_bytes, find_words, mix, slices
 
 _SPACES = bytes(32 if b == 32 or 9 <= b <= 13 else b for b in range(256))
@@ -59,31 +60,36 @@ def winnow(hashes: np.ndarray, text: np.ndarray, window: int) -> np.ndarray:
     return np.unique(np.concatenate(chosen))
 
 
-def _lines(texts: list[bytes], run: int, window: int):
-    """Per text: line hashes, first word and first byte of its lines, and the (hash, line) of its fingerprints."""
+class Lines(NamedTuple):
+    """Lines of a list of texts, in order: hash, text index and first word; text k has those from ends[k] to ends[k + 1]."""
+
+    words: Words
+    hash: np.ndarray
+    text: np.ndarray
+    word: np.ndarray
+    ends: np.ndarray
+
+    def fingerprints(self, run: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Winnowed hashes of ``run`` lines each, the line within its text where each starts, and the ends by text."""
+        total = np.zeros(max(len(self.hash) - run + 1, 0), dtype=np.uint64)
+        for k in range(run):
+            total = mix(total + self.hash[k : k + len(total)])
+        inside = np.flatnonzero(self.text[: len(total)] == self.text[run - 1 :][: len(total)])
+        chosen = inside[winnow(total[inside], self.text[inside], window)]
+        owner = self.text[chosen]
+        return total[chosen].view(np.int64), chosen - self.ends[owner], np.searchsorted(owner, np.arange(len(self.ends)))
+
+
+def find_lines(texts: list[bytes]) -> Lines:
+    """Cut texts into lines and hash the words of each."""
     words = find_words(texts, _SPACES)
     raw = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)
     start = line_starts(words, raw)
-    owner = words.text[start]
     place = np.arange(len(words.hash)) - np.repeat(start, np.diff(np.append(start, len(words.hash))))
     mixed = mix(words.hash + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    hashes = mix(np.add.reduceat(mixed, start)) if len(start) else np.empty(0, dtype=np.uint64)
-    total = np.zeros(max(len(hashes) - run + 1, 0), dtype=np.uint64)
-    for k in range(run):
-        total = mix(total + hashes[k : k + len(total)])
-    inside = np.flatnonzero(owner[: len(total)] == owner[run - 1 :]) if len(total) else np.empty(0, dtype=np.int64)
-    chosen = inside[winnow(total[inside], owner[inside], window)]
-    edges = np.searchsorted(owner, np.arange(len(texts) + 1))
-    return (
-        hashes.view(np.int64),
-        words.first[owner],
-        start,
-        words.start[start] - words.offset[owner],
-        edges,
-        total[chosen].view(np.int64) if len(chosen) else np.empty(0, dtype=np.int64),
-        chosen - edges[owner[chosen]],
-        np.searchsorted(owner[chosen], np.arange(len(texts) + 1)),
-    )
+    hashes = mix(np.add.reduceat(mixed, start)) if len(start) else mixed
+    owner = words.text[start]
+    return Lines(words, hashes, owner, start, np.searchsorted(owner, np.arange(len(texts) + 1)))
 
 
 def extend(later: list[int], earlier: list[int], matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -104,115 +110,121 @@ def extend(later: list[int], earlier: list[int], matches: list[tuple[int, int]])
     return out
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 36, run: int = 4, window: int = 5) -> DataFrame:
-    """Repeated passages by document: ``(key, cuts, sources)``.
+def repeated_passages(docs: DataFrame, run: int = 4, window: int = 6) -> DataFrame:
+    """Line ranges that repeat earlier text: ``(doc_id, text_hash, cuts)``, one row per document that has some.
 
-    ``key`` is the document's id and text hash, ``cuts`` its byte ranges that
-    repeat earlier text, and ``sources`` the ids of the documents that hold it.
-    Earlier is a lower ``doc_id``, or a lower position in the same document.  A
-    passage counts from ``min_words`` words of whole lines on.  Its surroundings may
-    hide a line of a few words at either end, so this finds passages of over 50
-    words.  Documents with a null id or without words take no part.
+    Each cut holds its first line, the line after its last, and ``source``, the
+    id of the document with the earlier text.  Earlier is a lower ``doc_id``, or
+    a lower position in the same document.  Every repeated passage of at least
+    ``run + window - 1`` whole lines is found.  Documents with a null id or
+    without words take no part.
     """
     serve_package(docs.sparkSession)
-    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
-        F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text")).alias("key"), "text"
-    )
+    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+    def lists(values: np.ndarray, ends: np.ndarray, kind: type) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.astype(kind)))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            hashes, base, start, at, edges, prints, line, chosen = _lines(as_bytes(part.column("text")), run, window)
-            lists = lambda values, ends, kind: pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.astype(kind)))
+            lines = find_lines(as_bytes(part.column("text")))
+            prints, line, ends = lines.fingerprints(run, window)
             yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("key"),
-                    lists(hashes, edges, np.int64),
-                    lists(start - base, edges, np.int32),
-                    lists(at, edges, np.int32),
-                    lists(prints, chosen, np.int64),
-                    lists(line, chosen, np.int32),
-                ],
-                ["key", "lines", "word", "byte", "prints", "line"],
+                [part.column("doc_id"), lists(prints, ends, np.int64), lists(line, ends, np.int32)], ["doc_id", "prints", "lines"]
             )
 
-    id_type = "struct<doc_id:long,text:long>"
-    lines = written(
-        texts.mapInArrow(cut, f"key {id_type}, lines array<long>, word array<int>, byte array<int>, prints array<long>, line array<int>")
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            lines = find_lines(as_bytes(part.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("text_hash"), lists(lines.hash.view(np.int64), lines.ends, np.int64)], ["doc_id", "text_hash", "lines"]
+            )
+
+    prints = (
+        written(texts.mapInArrow(fingerprints, "doc_id long, prints array<long>, lines array<int>"))
+        .select("doc_id", F.explode(F.arrays_zip("prints", "lines")).alias("x"))
+        .select(F.col("x.prints").alias("print"), "doc_id", F.col("x.lines").alias("line"))
     )
-    prints = lines.select("key", F.explode(F.arrays_zip("prints", "line")).alias("x")).select(
-        F.col("x.prints").alias("print"), F.struct("key", "x.line").alias("at")
+    first = prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    matches = written(
+        prints.join(first.select("print", F.col("first.doc_id").alias("source"), F.col("first.line").alias("from")), "print")
+        .where("doc_id > source or line > from")
+        .groupBy("doc_id", "source")
+        .agg(F.collect_set(F.struct("line", "from")).alias("matches"))
     )
-    first = prints.groupBy("print").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    matches = (
-        prints.join(first, "print")
-        .where("at > first")
-        .groupBy(F.col("at.key").alias("key"), F.col("first.key").alias("source"))
-        .agg(F.collect_set(F.struct(F.col("at.line").alias("p"), F.col("first.line").alias("q"))).alias("matches"))
+    involved = sieve(matches.select("doc_id").union(matches.select("source")))
+    lines = written(
+        texts.where(involved(F.col("doc_id")))
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        .mapInArrow(hashed, "doc_id long, text_hash long, lines array<long>")
     )
-    sources = lines.select(F.col("key").alias("source"), F.col("lines").alias("earlier"))
-    pairs = matches.join(sources, "source").join(lines.select("key", "lines", "word", "byte"), "key")
+    pairs = matches.join(lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("earlier")), "source").join(lines, "doc_id")
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32()), ("source", pa.int64())]))
         for batch in batches:
             cuts = []
-            for later, earlier, word, byte, found in zip(
-                *(batch.column(c).to_pylist() for c in ("lines", "earlier", "word", "byte", "matches")), strict=True
-            ):
-                spans = extend(later, earlier, [(m["p"], m["q"]) for m in found])
-                word.append(word[-1] + 1)
-                cuts.append([{"from": byte[a], "to": byte[b] if b < len(byte) else -1} for a, b in spans if word[b] - word[a] >= min_words])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("source"), pa.array(cuts, pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())])))],
-                ["key", "source", "cuts"],
-            )
+            for later, earlier, found, source in zip(*(batch.column(c).to_pylist() for c in ("lines", "earlier", "matches", "source")), strict=True):
+                spans = extend(later, earlier, [(m["line"], m["from"]) for m in found])
+                cuts.append([{"from": a, "to": b, "source": source} for a, b in spans])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(cuts, cut)], ["doc_id", "text_hash", "cuts"])
 
-    found = pairs.select("key", "source", "matches", "lines", "earlier", "word", "byte").mapInArrow(
-        grow, f"key {id_type}, source {id_type}, cuts array<struct<from:int,to:int>>"
+    found = pairs.select("doc_id", "text_hash", "source", "matches", "lines", "earlier").mapInArrow(
+        grow, "doc_id long, text_hash long, cuts array<struct<from:int,to:int,source:long>>"
     )
-    return (
-        found.where(F.size("cuts") > 0)
-        .groupBy("key")
-        .agg(F.array_distinct(F.flatten(F.collect_list("cuts"))).alias("cuts"), F.array_sort(F.collect_set("source.doc_id")).alias("sources"))
-    )
-
-
-def without(text: bytes, cuts: list[tuple[int, int]]) -> bytes:
-    """``text`` without the byte ranges; an end of -1 is the end of the text."""
-    kept, at = [], 0
-    for start, end in sorted((a, len(text) if b < 0 else b) for a, b in cuts):
-        if start > at:
-            kept.append(text[at:start])
-        at = max(at, end)
-    return b"".join([*kept, text[at:]])
+    return found.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("cuts"))).alias("cuts"))
+
+
+def without(texts: list[bytes], cuts: list[list[tuple[int, int, int]]], min_words: int) -> list[tuple[bytes, set[int]]]:
+    """Each text without the line ranges that have at least ``min_words`` words, and the sources of these."""
+    lines, out = find_lines(texts), []
+    for k, (text, ranges) in enumerate(zip(texts, cuts, strict=True)):
+        base, last = lines.ends[k], lines.ends[k + 1]
+        kept, at, sources = [], 0, set()
+        for a, b, source in sorted(ranges):
+            stop_word = lines.word[base + b] if base + b < last else lines.words.first[k + 1]
+            if stop_word - lines.word[base + a] < min_words:
+                continue
+            sources.add(source)
+            start, end = (lines.words.start[lines.word[base + x]] - lines.words.offset[k] if base + x < last else len(text) for x in (a, b))
+            if start > at:
+                kept.append(text[at:start])
+            at = max(at, end)
+        out.append((b"".join([*kept, text[at:]]), sources))
+    return out
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 36) -> DataFrame:
     """All rows and columns of ``docs`` with repeated passages cut from ``text``.
 
-    ``removed_bytes`` tells how much went (0: the text is as it was) and
-    ``repeats_of`` lists the documents that keep the passages.  See
-    :func:`repeated_passages` for what repeats.  Every passage stays once, in
-    the document with the lowest id.  A copied document is left empty.
+    A passage counts from ``min_words`` words of whole lines on.  Its
+    surroundings may hide a line of a few words at either end, so the default
+    finds passages of over 50 words.  ``removed_bytes`` tells how much went (0:
+    the text is as it was) and ``repeats_of`` lists the documents that had the
+    passages before.  Every passage stays once, in the document with the lowest
+    id.  A copied document is left empty.  See :func:`repeated_passages`.
     """
     docs = docs.drop("removed_bytes", "repeats_of")
-    names = docs.columns
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text"))
-    joined = docs.select(F.struct("*").alias("row"), "text", key.alias("key")).join(repeated_passages(docs, min_words), "key", "left")
-
-    @F.arrow_udf("string")
-    def clean(text: pa.Array, cuts: pa.Array) -> pa.Array:
-        out = [
-            t if not c else without(t.encode(), [(x["from"], x["to"]) for x in c]).decode()
-            for t, c in zip(text.to_pylist(), cuts.to_pylist(), strict=True)
-        ]
-        return pa.array(out, pa.string())
-
-    cleaned = joined.withColumn("clean", F.when(F.col("cuts").isNull(), F.col("text")).otherwise(clean("text", "cuts")))
-    return cleaned.select(
-        *[F.col("clean").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names],
-        F.coalesce(F.octet_length("text") - F.octet_length("clean"), F.lit(0)).alias("removed_bytes"),
-        F.coalesce("sources", F.array().cast("array<long>")).alias("repeats_of"),
-    )
+    cuts = written(repeated_passages(docs))
+    some = sieve(cuts.select("doc_id"))
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    marked = docs.select(F.struct("*").alias("row"), some(known).alias("some"))
+
+    @F.arrow_udf("struct<text:string,sources:array<long>>")
+    def clean(text: pa.Array, ranges: pa.Array) -> pa.Array:
+        found = without(as_bytes(text), [[(x["from"], x["to"], x["source"]) for x in c or []] for c in ranges.to_pylist()], min_words)
+        texts = pa.array([t for t, _ in found], pa.binary()).cast(pa.string())
+        return pa.StructArray.from_arrays([texts, pa.array([sorted(s) for _, s in found], pa.list_(pa.int64()))], ["text", "sources"])
+
+    ids = {"doc_id": F.col("row.doc_id").cast("long"), "text_hash": F.xxhash64("row.text")}
+    joined = marked.where("some").withColumns(ids).join(cuts, ["doc_id", "text_hash"], "left")
+    cut = joined.where("cuts is not null").withColumn("clean", clean("row.text", "cuts"))
+    same = joined.where("cuts is null").select("row").union(marked.where("not some").select("row"))
+    return cut.select(
+        *[F.col("clean.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns],
+        (F.octet_length("row.text") - F.octet_length("clean.text")).alias("removed_bytes"),
+        F.col("clean.sources").alias("repeats_of"),
+    ).union(same.select("row.*", F.lit(0), F.array().cast("array<long>")))
 
 
 def deduplicated_passages(spark, tables_dir: str) -> DataFrame:
