@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardflow.llm.executors import serve_package
-from shardflow.llm.tables import components, written
+from shardflow.llm.tables import components, sieve, written
 from shardflow.llm.words import as_bytes, find_words, mix, shingle_hashes, slices
 
 SHINGLE = 5
@@ -120,7 +120,10 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 found = similarities(as_bytes(part.column("text_a")), as_bytes(part.column("text_b")))
                 yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(found)], ["a", "b", "similarity"])
 
-    joined = pairs.distinct().join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    pairs = written(pairs.distinct())
+    needed = sieve(pairs.select("a").union(pairs.select("b")))
+    texts = texts.where(needed(F.col("id")))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
     return written(joined.mapInArrow(rows, "a long, b long, similarity double"))
 
 
