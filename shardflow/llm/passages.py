@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardflow.llm.executors import serve_package
-from shardflow.llm.tables import sieve, written
+from shardflow.llm.tables import few_ids, having, written
 from shardflow.llm.words import Words, as_bytes, find_words, mix, slices
 
 _SPACES = bytes(32 if b == 32 or 9 <= b <= 13 else b for b in range(256))
@@ -92,22 +92,22 @@ def find_lines(texts: list[bytes]) -> Lines:
     return Lines(words, hashes, owner, start, np.searchsorted(owner, np.arange(len(texts) + 1)))
 
 
-def extend(later: list[int], earlier: list[int], matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def extend(later: np.ndarray, earlier: np.ndarray, matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Line ranges of ``later`` that equal lines of ``earlier``, grown both ways from each match."""
-    out, reached = [], {}
+    out, reached = set(), {}
     for p, q in sorted(matches):
         if reached.get(p - q, -1) > p:
             continue
-        a, b = p, q
-        while a and b and later[a - 1] == earlier[b - 1]:
-            a, b = a - 1, b - 1
-        c, d = p, q
-        while c < len(later) and d < len(earlier) and later[c] == earlier[d]:
-            c, d = c + 1, d + 1
-        reached[p - q] = c
-        if c > a:
-            out.append((a, c))
-    return out
+        back, ahead = min(p, q), min(len(later) - p, len(earlier) - q)
+        same = later[p - back : p + ahead] == earlier[q - back : q + ahead]
+        if same[back]:
+            breaks = np.flatnonzero(~same)
+            at = np.searchsorted(breaks, back)
+            first = breaks[at - 1] + 1 if at else 0
+            stop = breaks[at] if at < len(breaks) else len(same)
+            reached[p - q] = p - back + int(stop)
+            out.add((p - back + int(first), p - back + int(stop)))
+    return sorted(out)
 
 
 def repeated_passages(docs: DataFrame, run: int = 4, window: int = 6) -> DataFrame:
@@ -152,9 +152,8 @@ def repeated_passages(docs: DataFrame, run: int = 4, window: int = 6) -> DataFra
         .groupBy("doc_id", "source")
         .agg(F.collect_set(F.struct("line", "from")).alias("matches"))
     )
-    involved = sieve(matches.select("doc_id").union(matches.select("source")))
     lines = written(
-        texts.where(involved(F.col("doc_id")))
+        having(texts, "doc_id", matches.select("doc_id").union(matches.select("source")))
         .select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .mapInArrow(hashed, "doc_id long, text_hash long, lines array<long>")
     )
@@ -164,9 +163,11 @@ def repeated_passages(docs: DataFrame, run: int = 4, window: int = 6) -> DataFra
         cut = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32()), ("source", pa.int64())]))
         for batch in batches:
             cuts = []
-            for later, earlier, found, source in zip(*(batch.column(c).to_pylist() for c in ("lines", "earlier", "matches", "source")), strict=True):
-                spans = extend(later, earlier, [(m["line"], m["from"]) for m in found])
-                cuts.append([{"from": a, "to": b, "source": source} for a, b in spans])
+            columns = [batch.column(c) for c in ("lines", "earlier", "matches", "source")]
+            for later, earlier, found, source in zip(*columns, strict=True):
+                later, earlier = (x.values.to_numpy() for x in (later, earlier))
+                spans = extend(later, earlier, [(m["line"], m["from"]) for m in found.as_py()])
+                cuts.append([{"from": a, "to": b, "source": source.as_py()} for a, b in spans])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(cuts, cut)], ["doc_id", "text_hash", "cuts"])
 
     found = pairs.select("doc_id", "text_hash", "source", "matches", "lines", "earlier").mapInArrow(
@@ -206,9 +207,12 @@ def remove_repeats(docs: DataFrame, min_words: int = 36) -> DataFrame:
     """
     docs = docs.drop("removed_bytes", "repeats_of")
     cuts = written(repeated_passages(docs))
-    some = sieve(cuts.select("doc_id"))
-    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    marked = docs.select(F.struct("*").alias("row"), some(known).alias("some"))
+    few = few_ids(cuts.select("doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+    if few is None:
+        marked = rows.withColumn("some", F.lit(True))
+    else:
+        marked = rows.join(few.withColumn("some", F.lit(True)), "doc_id", "left").withColumn("some", F.coalesce("some", F.lit(False)))
 
     @F.arrow_udf("struct<text:string,sources:array<long>>")
     def clean(text: pa.Array, ranges: pa.Array) -> pa.Array:
@@ -216,8 +220,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 36) -> DataFrame:
         texts = pa.array([t for t, _ in found], pa.binary()).cast(pa.string())
         return pa.StructArray.from_arrays([texts, pa.array([sorted(s) for _, s in found], pa.list_(pa.int64()))], ["text", "sources"])
 
-    ids = {"doc_id": F.col("row.doc_id").cast("long"), "text_hash": F.xxhash64("row.text")}
-    joined = marked.where("some").withColumns(ids).join(cuts, ["doc_id", "text_hash"], "left")
+    joined = marked.where("some").withColumn("text_hash", F.xxhash64("row.text")).join(cuts, ["doc_id", "text_hash"], "left")
     cut = joined.where("cuts is not null").withColumn("clean", clean("row.text", "cuts"))
     same = joined.where("cuts is null").select("row").union(marked.where("not some").select("row"))
     return cut.select(

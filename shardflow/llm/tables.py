@@ -1,11 +1,8 @@
 """Intermediate tables that survive the loss of executors, and connected components."""
 
 import tempfile
-from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,27 +20,16 @@ def written(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def sieve(ids: DataFrame, bits: int = 1 << 26) -> Callable[[Column], Column]:
-    """A test that every id in the first column of ``ids`` passes, and few others.
+def few_ids(ids: DataFrame, most: int = 1_000_000) -> DataFrame | None:
+    """The distinct ids, marked for broadcast, if there are at most ``most`` (some 20 MB); else None."""
+    ids = written(ids.distinct())
+    return F.broadcast(ids) if ids.limit(most + 1).count() <= most else None
 
-    It spares rows without a partner the way through a join.  It is a Bloom
-    filter with one hash and a fixed size (8 MB by default), whatever the number
-    of ids; with more ids than bits it lets most rows pass, which costs time only.
-    """
-    place = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(bits))
-    spot = place(ids[ids.columns[0]])
-    words = ids.select((spot / 64).cast("int").alias("word"), (spot % 64).cast("int").alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-    table = np.zeros(bits // 64, dtype=np.int64)
-    table[found["word"].to_numpy()] = found["bits"].to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(table.view(np.uint8))
-
-    @F.arrow_udf("boolean")
-    def passes(at: pa.Array) -> pa.Array:
-        at = at.to_numpy(zero_copy_only=False)
-        return pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
 
-    return lambda c: passes(place(c))
+def having(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among ``ids``, where that spares them a later shuffle; all rows if the ids are many."""
+    found = few_ids(ids.toDF(column))
+    return rows if found is None else rows.join(found, column, "left_semi")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SPACE = 32
 
 #: Byte table: A-Z to lower case; digits, letters and all non-ASCII bytes stay, the rest separates words.
@@ -87,7 +87,7 @@ def find_words(texts: list[bytes], table: bytes | None = LETTERS) -> Words:
     inside = codes != SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     start, end = edges[::2], edges[1::2]
-    size = 1 << max(20, (len(data) - 1).bit_length())
+    size = 1 << max(19, (len(data) - 1).bit_length())
     powers, inverse = _powers(size)
     total = np.cumsum(codes * powers[: len(data)], dtype=np.uint64)
     hashes = mix((total[end - 1] - total[start - 1]) * inverse[start])
