@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardflow.llm.executors import serve_package
-from shardflow.llm.tables import components, sieve, written
+from shardflow.llm.tables import components, having, written
 from shardflow.llm.words import as_bytes, find_words, mix, shingle_hashes, slices
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
 #: Buckets of up to this many different texts are compared pair by pair.
 SMALL_BUCKET = 16
-#: Rounds in which larger buckets are compared with one of their texts before what is left is compared pair by pair.
-HUB_ROUNDS = 4
+#: Texts of a larger bucket with which all its others are compared.
+HUBS = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -121,8 +121,7 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(found)], ["a", "b", "similarity"])
 
     pairs = written(pairs.distinct())
-    needed = sieve(pairs.select("a").union(pairs.select("b")))
-    texts = texts.where(needed(F.col("id")))
+    texts = having(texts, "id", pairs.select("a").union(pairs.select("b")))
     joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
     return written(joined.mapInArrow(rows, "a long, b long, similarity double"))
 
@@ -144,9 +143,10 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Copies of the same words are joined to one text first.  Small buckets are
     compared pair by pair.  In a large one every text is compared with the text
-    that shares most buckets with others; a text goes on to the next round
-    only if it may still be near another that isn't linked, which the triangle
-    inequality of the Jaccard distance tells.
+    that shares most buckets with others, as an original does with its copies,
+    and with two more that differ from bucket to bucket.  Similar texts share
+    about six of the 16 buckets, so a large group is linked through many texts
+    while the work stays in proportion to its size.
     """
     serve_package(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), "text")
@@ -167,20 +167,13 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = written(members.join(shared, "band"))
     checked = [_compare(_within(members.where(F.col("n") <= SMALL_BUCKET)), texts)]
-    known = members.groupBy("id").agg(F.sum("n").alias("known"))
-    rest = written(members.where(F.col("n") > SMALL_BUCKET).drop("n").join(known, "id"))
-    for _ in range(HUB_ROUNDS):
-        if rest.isEmpty():
-            break
-        hubs = rest.groupBy("band").agg(F.max(F.struct("known", "id")).getField("id").alias("hub"))
-        spokes = rest.join(hubs, "band").where("id != hub")
-        found = _compare(spokes.select(F.col("id").alias("a"), F.col("hub").alias("b")), texts)
-        checked.append(found)
-        judged = spokes.join(found.select(F.col("a").alias("id"), F.col("b").alias("hub"), "similarity"), ["id", "hub"])
-        apart = judged.where(F.col("similarity") < threshold).groupBy("band").agg(F.max("similarity").alias("nearest"))
-        rest = written(judged.join(apart, "band").where(F.col("similarity") <= F.col("nearest") + (1 - threshold)).select("id", "band", "known"))
-    if not rest.isEmpty():
-        checked.append(_compare(_within(rest), texts))
+    large = members.where(F.col("n") > SMALL_BUCKET)
+    known = large.groupBy("id").agg(F.sum("n").alias("known"))
+    large = written(large.select("band", "id").join(known, "id"))
+    rank = [F.col("known"), *(F.xxhash64("id", "band", F.lit(k)) for k in range(1, HUBS))]
+    hubs = large.groupBy("band").agg(F.array_distinct(F.array(*(F.max(F.struct(r.alias("rank"), "id")).getField("id") for r in rank))).alias("hubs"))
+    spokes = large.join(hubs, "band").select("id", F.explode("hubs").alias("hub")).where("id != hub")
+    checked.append(_compare(spokes.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")), texts))
     links = checked[0]
     for found in checked[1:]:
         links = links.union(found)
