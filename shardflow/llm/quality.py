@@ -140,13 +140,18 @@ def fit_positive_unlabelled(
     return QualityModel(mean, scale, weights[0], weights[1], 1.0, 0.0)
 
 
+def fit_logistic(inputs: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression with a slight penalty on their size."""
+    weights = [np.zeros(inputs.shape[1])]
+    _adam(weights, lambda w: [inputs.T @ (1 / (1 + np.exp(-np.clip(inputs @ w[0], -30, 30))) - label) / len(label) + 1e-4 * w[0]], 1500, 0.05)
+    return weights[0]
+
+
 def calibrated(model: QualityModel, features: np.ndarray, label: np.ndarray) -> QualityModel:
     """The model with a logistic calibration of its output fitted to labelled rows."""
     raw = model.raw(features)
-    x = np.column_stack([raw, np.ones(len(raw))])
-    weights = [np.array([1.0, 0.0])]
-    _adam(weights, lambda w: [x.T @ (1 / (1 + np.exp(-np.clip(x @ w[0], -30, 30))) - label) / len(x) + 1e-4 * w[0]], 1500, 0.05)
-    return model._replace(slope=max(float(weights[0][0]), 1e-3), offset=float(weights[0][1]))
+    slope, offset = fit_logistic(np.column_stack([raw, np.ones(len(raw))]), label)
+    return model._replace(slope=max(float(slope), 1e-3), offset=float(offset))
 
 
 def _feature_rows(texts: DataFrame, columns: list[str]) -> tuple[np.ndarray, pd.DataFrame]:
