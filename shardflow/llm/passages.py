@@ -110,7 +110,7 @@ def extend(later: np.ndarray, earlier: np.ndarray, matches: list[tuple[int, int]
     return sorted(out)
 
 
-def repeated_passages(docs: DataFrame, run: int = 4, window: int = 6) -> DataFrame:
+def repeated_passages(docs: DataFrame, run: int = 4, window: int = 7) -> DataFrame:
     """Line ranges that repeat earlier text: ``(doc_id, text_hash, cuts)``, one row per document that has some.
 
     Each cut holds its first line, the line after its last, and ``source``, the
@@ -137,7 +137,7 @@ def repeated_passages(docs: DataFrame, run: int = 4, window: int = 6) -> DataFra
         for part in slices(batches, "text"):
             lines = find_lines(as_bytes(part.column("text")))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("text_hash"), lists(lines.hash.view(np.int64), lines.ends, np.int64)], ["doc_id", "text_hash", "lines"]
+                [part.column("doc_id"), part.column("text_hash"), lists(lines.hash.view(np.int64) >> 32, lines.ends, np.int32)], ["doc_id", "text_hash", "lines"]
             )
 
     prints = (
@@ -155,7 +155,7 @@ def repeated_passages(docs: DataFrame, run: int = 4, window: int = 6) -> DataFra
     lines = written(
         having(texts, "doc_id", matches.select("doc_id").union(matches.select("source")))
         .select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .mapInArrow(hashed, "doc_id long, text_hash long, lines array<long>")
+        .mapInArrow(hashed, "doc_id long, text_hash long, lines array<int>")
     )
     pairs = matches.join(lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("earlier")), "source").join(lines, "doc_id")
 
@@ -216,7 +216,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 36) -> DataFrame:
 
     @F.arrow_udf("struct<text:string,sources:array<long>>")
     def clean(text: pa.Array, ranges: pa.Array) -> pa.Array:
-        found = without(as_bytes(text), [[(x["from"], x["to"], x["source"]) for x in c or []] for c in ranges.to_pylist()], min_words)
+        found = []
+        for part in slices([pa.RecordBatch.from_arrays([text, ranges], ["text", "ranges"])], "text"):
+            listed = [[(x["from"], x["to"], x["source"]) for x in c or []] for c in part.column("ranges").to_pylist()]
+            found += without(as_bytes(part.column("text")), listed, min_words)
         texts = pa.array([t for t, _ in found], pa.binary()).cast(pa.string())
         return pa.StructArray.from_arrays([texts, pa.array([sorted(s) for _, s in found], pa.list_(pa.int64()))], ["text", "sources"])
 
