@@ -194,7 +194,7 @@ def codec(name: str, model: bytes) -> PieceCodec:
     return _codecs[name]
 
 
-def _model(path: str | None) -> bytes:
+def piece_model(path: str | None) -> bytes:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
         return file.read()
 
@@ -209,7 +209,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, ids: str = "ids
     names are replaced.
     """
     serve_package(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(_model(model_path))
+    model = docs.sparkSession.sparkContext.broadcast(piece_model(model_path))
     added = [ids] if decoded is None else [ids, decoded]
     kept = [c for c in docs.columns if c not in added]
 
@@ -230,7 +230,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, ids: str = "ids
 def decode_ids(encoded: DataFrame, model_path: str | None = None, ids: str = "ids", text: str = "text") -> DataFrame:
     """All columns of ``encoded`` with the text of its piece ids; null ids give an empty text."""
     serve_package(encoded.sparkSession)
-    model = encoded.sparkSession.sparkContext.broadcast(_model(model_path))
+    model = encoded.sparkSession.sparkContext.broadcast(piece_model(model_path))
     kept = [c for c in encoded.columns if c != text]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
