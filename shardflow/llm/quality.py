@@ -167,7 +167,7 @@ def _feature_rows(texts: DataFrame, columns: list[str]) -> tuple[np.ndarray, pd.
     kinds = {f.name: f.dataType.simpleString() for f in texts.schema}
     found = texts.select(*columns, "text").mapInArrow(rows, ", ".join([*(f"{c} {kinds[c]}" for c in columns), "features array<double>"])).toPandas()
     found = found.sort_values(columns, kind="stable")
-    return np.array(found["features"].tolist(), dtype=np.float64).reshape(len(found), -1), found
+    return np.array(found["features"].tolist(), dtype=np.float64), found
 
 
 def train_quality(
