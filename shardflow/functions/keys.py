@@ -22,7 +22,7 @@ def _col(c: Column | str) -> Column:
 
 def is_digits(c: Column | str) -> Column:
     """True when the string is non-empty and all ASCII digits."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def sequence_key(c: Column | str) -> Column:

@@ -21,17 +21,19 @@ def strict_utf8(c: Column | str) -> Column:
 
 def strip_line_end(c: Column | str) -> Column:
     """Remove one trailing CR LF or LF."""
-    return F.regexp_replace(_col(c), "\r?\n$", "")
+    return F.regexp_replace(_col(c), r"\r?\n\z", "")
 
 
 def csv_fields(c: Column | str) -> Column:
     """Split a CSV line on commas outside double quotes; quotes are removed.
 
-    Returns an array of field strings.  A comma counts as a separator when
-    an even number of quotes follows it on the line.
+    Returns an array of field strings.  A quote that is never closed holds the
+    rest of the line.  The work is linear in the length of the line.
     """
-    parts = F.split(_col(c), ',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
-    return F.transform(parts, lambda p: F.regexp_replace(p, '"', ""))
+    parts = F.split(_col(c), '"', -1)  # every second part stands inside quotes
+    mark = "\uffff"  # a code point that no text may hold as a character
+    marked = F.transform(parts, lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", mark)).otherwise(p))
+    return F.split(F.array_join(marked, ""), mark, -1)
 
 
 def message_id(shard: Column | str, sequence: Column | str) -> Column:
