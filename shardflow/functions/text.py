@@ -24,6 +24,18 @@ def strip_line_end(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"\r?\n\z", "")
 
 
+def json_document(c: Column | str) -> Column:
+    """The one JSON value that a text holds, as a VARIANT; null when anything else stands in it.
+
+    The parser stops after the first value, so the text is wrapped and the
+    closing mark must be reached.  An object that repeats a key is no valid value.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), _col(c), F.lit(',"end of text":1}')))
+    return F.when(
+        F.try_variant_get(wrapped, "$['end of text']", "int") == 1, F.try_variant_get(wrapped, "$.value", "variant")
+    )
+
+
 def csv_fields(c: Column | str) -> Column:
     """Split a CSV line on commas outside double quotes; quotes are removed.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardflow.functions.keys import is_digits, sequence_key, shard_index
+from shardflow.functions.text import json_document
 from shardflow.operators.scan import before_in_order
 from shardflow.sources.tables import distinct_records
 
@@ -37,7 +38,7 @@ def import_checkpoints(nodes: DataFrame) -> DataFrame:
     not matter.  An empty checkpoint becomes null.
     """
     state = nodes.filter(F.col("path").rlike(_STATE_PATH))
-    v = F.try_parse_json("json")
+    v = json_document("json")
     valid = F.coalesce(
         F.schema_of_variant(v).startswith("OBJECT") & (_json_kind(v, "$.checkpoint") == "STRING"),
         F.lit(False),
@@ -56,7 +57,7 @@ def import_checkpoints(nodes: DataFrame) -> DataFrame:
 def import_shard_lists(nodes: DataFrame) -> DataFrame:
     """One row per element of every readable ``/.../shardList`` node."""
     lists = nodes.filter(F.col("path").rlike(_LIST_PATH))
-    v = F.try_parse_json("json")
+    v = json_document("json")
     ids = F.when(
         F.schema_of_variant(v).startswith("OBJECT")
         & _json_kind(v, "$.shardList").startswith("ARRAY"),
@@ -112,9 +113,27 @@ def export_state(commits: DataFrame) -> DataFrame:
     return state.unionByName(shard_lists)
 
 
+def position_nodes(positions: DataFrame) -> DataFrame:
+    """State nodes (path, json) of checkpoint rows; no position is written as empty text."""
+    return positions.select(
+        F.concat_ws("/", F.lit(""), *KEY, F.lit("state")).alias("path"),
+        F.to_json(F.struct(F.coalesce("sequence_number", F.lit("")).alias("checkpoint"))).alias("json"),
+    )
+
+
 def changed_nodes(export: DataFrame, stored_nodes: DataFrame) -> DataFrame:
-    """Exported nodes whose value differs from the stored one (or that are new)."""
-    return export.join(stored_nodes.select("path", "json"), ["path", "json"], "left_anti")
+    """Exported nodes whose value differs from the stored one (or that are new).
+
+    Values are compared, not texts: white space and further fields of a stored
+    node are no change.
+    """
+    v = json_document("json")
+    value = F.when(F.col("path").endswith("/state"), F.array(F.try_variant_get(v, "$.checkpoint", "string"))).otherwise(
+        F.try_variant_get(v, "$.shardList", "array<string>")
+    )
+    return export.withColumn("_value", value).join(
+        stored_nodes.select("path", value.alias("_value")), ["path", "_value"], "left_anti"
+    ).drop("_value")
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:

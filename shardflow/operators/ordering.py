@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key, shard_index
 from shardflow.operators.scan import rank_in_order
-from shardflow.sources.tables import distinct_records
+from shardflow.sources.tables import RECORD_ID, distinct_records
 
 SHARD = ["stream_name", "shard_id"]
 
@@ -40,18 +40,6 @@ def rank_within(
     return rank_in_order(df, group, order, name, ids=ids)
 
 
-def top_within(df: DataFrame, group: list[str], n: int, key: str = "_key") -> DataFrame:
-    """The first ``n`` rows of each group in ``key`` order, with their ``rank``.
-
-    ``row_number() <= n`` is planned as a window group limit: every task
-    keeps at most ``n`` rows per group before the shuffle, so even a hot
-    group sends a bounded number of rows to its reducer.
-    """
-    order = [key] + (["sequence_number"] if "sequence_number" in df.columns else [])
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(F.col("rank") <= n)
-
-
 def with_log_order(records: DataFrame) -> DataFrame:
     """Distinct records with ``shard_index`` and ``rank`` within their shard."""
     recs = with_sequence_key(distinct_records(records))
@@ -64,15 +52,14 @@ def with_log_order(records: DataFrame) -> DataFrame:
 def take_per_shard(records: DataFrame, n: int = 10000) -> DataFrame:
     """The first ``n`` records of each shard in sequence order: one fetch page.
 
-    ``row_number() <= n`` is planned as a window group limit, so each task
-    keeps at most ``n`` rows per shard before the shuffle; a hot shard sends
-    ``n`` rows per task, not all its rows.
+    Only ids are ranked, by a scan that cuts a hot shard into slices; payloads
+    are joined to the ids of the page and stay spread over many tasks.
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    recs = with_sequence_key(distinct_records(records, "partition_key", "data"))
-    ranked = top_within(recs, SHARD, n)
-    return ranked.select(
+    page = rank_within(with_sequence_key(distinct_records(records)), SHARD).filter(F.col("rank") <= n)
+    found = records.join(page.select(*RECORD_ID, "rank"), RECORD_ID)
+    return distinct_records(found, "partition_key", "data", "rank").select(
         "stream_name", "shard_id", "sequence_number", "partition_key", "data", "rank"
     )
 

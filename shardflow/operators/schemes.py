@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from shardflow.functions.text import (
     csv_fields,
+    json_document,
     message_id,
     message_id_sequence,
     message_id_shard,
@@ -139,7 +140,7 @@ def with_decoded_json(records: DataFrame) -> DataFrame:
     """
     return (
         records.withColumn("_text", strict_utf8("data"))
-        .withColumn("_json", F.try_parse_json("_text"))
+        .withColumn("_json", json_document("_text"))
         .withColumn(
             "_json_object",
             F.coalesce(

@@ -1,8 +1,8 @@
 """Sinks: record log lines and idempotent table writes.
 
-Writes are idempotent so that a retried task, a retried micro-batch or a
-rerun job leaves the same files: a batch job overwrites its target, and a
-streaming batch overwrites only its own ``batch_id`` partition.
+A batch job writes to a folder that must not exist yet, so it never replaces
+anything; a rerun goes to a new folder.  A streaming batch that is retried
+overwrites only its own ``batch_id`` partition.
 """
 
 from __future__ import annotations
@@ -38,18 +38,24 @@ def log_line() -> F.Column:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``line`` column to a text folder, replacing what was there."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write the ``line`` column to a new text folder."""
+    lines.select("line").write.text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, replacing it (a rerun gives the same files)."""
-    w = df.write.mode("overwrite")
+    """Write a new Parquet table."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
+def saved(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return the written rows."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch into its own ``batch_id`` partition, replacing it.
 
@@ -69,7 +75,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def write_records(df: DataFrame, path: str | None, fmt: str = "parquet", checkpoint: str | None = None):
     """Write records as ``text`` (log lines), ``parquet`` or to the ``console``.
 
-    A batch frame is written once, replacing ``path``.  A streaming frame
+    A batch frame is written once, to a new folder.  A streaming frame
     starts a query writing each micro-batch into its own ``batch_id``
     partition (text and parquet) with progress kept in ``checkpoint``; the
     started query is returned.
@@ -109,7 +115,7 @@ def write_outcomes(
 
     The outcomes are written once to ``staging_path`` and both outputs are
     filled from that copy, so the processing function is not run again for
-    the second write.  Without ``batch_id`` each output is replaced; with it
+    the second write.  Without ``batch_id`` each output is a new table; with it
     only that batch's partition is, so writing a batch again changes
     neither output.  Returns the (ok, dead) rows as written.
     """

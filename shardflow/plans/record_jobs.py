@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardflow.functions.text import message_id, message_id_sequence, message_id_shard
-from shardflow.operators import ordering, schemes, sinks, stats
+from shardflow.functions.time import utc_date
+from shardflow.operators import ordering, pulls, schemes, sinks, stats
 from shardflow.sources import landing
 from shardflow.sources.tables import distinct_records, read_table
+from shardflow.streaming.runner import work_dir
 
 DEFAULT_STREAM = "telemetry-ingest"
 
@@ -66,14 +68,13 @@ def payload_quarantine(
 ) -> DataFrame:
     """Records whose payload fails its stream's format, with the reason.
 
-    With ``out_dir`` the failing records are written to ``quarantine`` and
-    the passing ones to ``clean`` below it.
+    The failing records are written to ``quarantine`` and the passing ones to
+    ``clean``, below ``out_dir`` or a new work folder.
     """
+    out_dir = out_dir or work_dir(spark, "payload_quarantine")
     bad, clean = schemes.payload_quarantine(_records(spark, tables_dir))
-    if out_dir:
-        sinks.write_table(bad, f"{out_dir}/quarantine")
-        sinks.write_table(clean, f"{out_dir}/clean", ["stream_name"])
-    return bad
+    sinks.write_table(clean, f"{out_dir}/clean", ["stream_name"])
+    return sinks.saved(bad, f"{out_dir}/quarantine")
 
 
 def message_id_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,10 +133,13 @@ def fair_take(
 
 
 def record_log_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One log line per record; with ``out_dir`` also written as a text folder."""
-    lines = sinks.log_lines(_records(spark, tables_dir))
-    if out_dir:
-        sinks.write_lines(lines, out_dir)
+    """One log line per record, written to the text folder ``lines`` below ``out_dir`` or a new work folder.
+
+    The lines are built once, into the table ``records`` beside it, which is returned.
+    """
+    out_dir = out_dir or work_dir(spark, "record_log_sink")
+    lines = sinks.saved(sinks.log_lines(_records(spark, tables_dir)), f"{out_dir}/records")
+    sinks.write_lines(lines, f"{out_dir}/lines")
     return lines
 
 
@@ -167,17 +171,52 @@ def landing_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_and_validate_records(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Validated, deduplicated records; with ``out_dir`` written with their quarantine.
+    """Validated, deduplicated records, written below ``out_dir`` or a new work folder.
 
     The record table goes to ``records`` (partitioned by stream and shard,
     with ``sequence_key`` stored for range pruning) and rejected rows with
     their reason to ``quarantine``.
     """
+    out_dir = out_dir or work_dir(spark, "land_and_validate_records")
     accepted, rejected = landing.validate_landings(_records(spark, tables_dir))
-    if out_dir:
-        sinks.write_table(rejected, f"{out_dir}/quarantine")
-        landing.write_records(accepted, f"{out_dir}/records")
-    return accepted
+    sinks.write_table(rejected, f"{out_dir}/quarantine")
+    landing.write_records(accepted, f"{out_dir}/records")
+    return spark.read.schema(accepted.schema).parquet(f"{out_dir}/records").select(*accepted.columns)
+
+
+def append_landings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The growing record table after landing the arrivals of every UTC day, in order.
+
+    Each record is there once, with the day it first arrived and its number among
+    the arrivals of its shard.  The table is kept below ``out_dir`` or a new work folder.
+    """
+    table = f"{out_dir or work_dir(spark, 'append_landings')}/records"
+    raw = _records(spark, tables_dir)
+    days = raw.select(utc_date("landed_at").alias("day")).distinct().orderBy("day").collect()
+    for (day,) in days:
+        landing.append_landing(raw.filter(utc_date("landed_at").eqNullSafe(F.lit(day))), table, str(day))
+    return landing.landed_records(spark, table).select(
+        "stream_name",
+        "shard_id",
+        "sequence_number",
+        "partition_key",
+        "data",
+        F.col("first_landed_at").alias("landed_at"),
+        utc_date("first_landed_at").alias("landing_date"),
+        "arrival_no",
+    )
+
+
+def shard_pull(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the records that the remote service returned; where each request reads on.
+
+    The records go to a growing table below ``out_dir`` or a new work folder.
+    """
+    requests = read_table(spark, tables_dir, "pull_requests")
+    pages = read_table(spark, tables_dir, "pull_pages")
+    table = f"{out_dir or work_dir(spark, 'shard_pull')}/records"
+    landing.append_landing(pulls.pulled_records(requests, pages), table, "pulled")
+    return pulls.next_positions(requests, pages)
 
 
 def shard_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:

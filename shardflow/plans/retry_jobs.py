@@ -12,6 +12,7 @@ from shardflow.functions.keys import sequence_key
 from shardflow.operators import checkpoints as ck
 from shardflow.operators import retry, schemes, sinks
 from shardflow.sources.tables import distinct_records, read_table
+from shardflow.streaming.runner import work_dir
 
 DEFAULT_PREFIX = "stream_consumer_state"
 DEFAULT_APP = "alerts-router"
@@ -46,17 +47,15 @@ def process_with_retry(spark: SparkSession, tables_dir: str, limit: int = 3) ->
 
 
 def dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Records that used up their retries; with ``out_dir`` both outputs are written.
+    """Records that used up their retries, set aside from those that succeeded.
 
-    The outcomes are written once to ``outcomes`` and both sinks read that
-    table, so the sample function runs once per record and a rerun replaces
-    the same files.
+    The outcomes are written once to ``outcomes`` (below ``out_dir`` or a new
+    work folder), so the sample function runs once per record; ``ok`` and
+    ``dead`` are filled from that table.
     """
+    out_dir = out_dir or work_dir(spark, "dead_letters")
     out = outcomes(read_table(spark, tables_dir, "shard_records"), retry.DEFAULT_LIMIT)
-    if out_dir:
-        _, dead = sinks.write_outcomes(out, f"{out_dir}/ok", f"{out_dir}/dead", f"{out_dir}/outcomes")
-    else:
-        _, dead = retry.split_outcomes(out)
+    _, dead = sinks.write_outcomes(out, f"{out_dir}/ok", f"{out_dir}/dead", f"{out_dir}/outcomes")
     return dead.select(
         "stream_name", "shard_id", "sequence_number", "partition_key", "data", "attempts", "error"
     )
@@ -86,15 +85,16 @@ def process_and_commit(
 ) -> DataFrame:
     """Process one consumer's stream with retries and commit its checkpoints.
 
-    The settings row is validated first (a negative retry limit is
-    rejected before any work).  The parse check fails the same way on every
+    The settings row is validated first: any problem is rejected before any
+    work.  The parse check fails the same way on every
     attempt, so it runs as column expressions: successes take one attempt,
     failures ``L + 1``.  Every record ends resolved, so each shard's new
     checkpoint is its highest sequence number, merged so that it never moves
-    below the stored one.  With ``out_dir``: ``ok``, ``dead``,
-    ``checkpoints`` (merged) and ``changed_nodes`` are written there, each
-    replaced on rerun.
+    below the stored one.  ``outcomes``, ``ok``, ``dead``, ``checkpoints``
+    (merged) and ``changed_nodes`` are written below ``out_dir`` or a new work
+    folder.
     """
+    out_dir = out_dir or work_dir(spark, "process_and_commit")
     apps = read_table(spark, tables_dir, "consumer_apps").filter(
         (F.col("prefix") == prefix) & (F.col("app_name") == app_name)
     )
@@ -102,8 +102,9 @@ def process_and_commit(
     if len(settings) != 1:
         raise ValueError(f"expected one settings row for {prefix}/{app_name}, got {len(settings)}")
     stream, limit = settings[0]["stream_name"], settings[0]["retry_limit"]
-    if limit is None or limit < 0:
-        raise ValueError(f"retry limit of {prefix}/{app_name} must not be negative: {limit}")
+    problems = ck.validate_settings(apps).first()["problems"]
+    if problems:
+        raise ValueError(f"invalid settings of {prefix}/{app_name}: {', '.join(problems)}")
     recs = distinct_records(
         read_table(spark, tables_dir, "shard_records").filter(F.col("stream_name") == stream),
         "partition_key",
@@ -112,25 +113,17 @@ def process_and_commit(
     out = retry.process_deterministic(schemes.with_decoded_json(recs), parse_error(), limit).drop(
         "_text", "_json", "_json_object"
     )
-    result = out.select("stream_name", "shard_id", "sequence_number", "status", "attempts", "error")
-    if out_dir:
-        ok, dead = retry.split_outcomes(out)
-        sinks.write_table(ok.drop("error"), f"{out_dir}/ok")
-        sinks.write_table(dead, f"{out_dir}/dead")
-        new = (
-            recs.withColumn("_key", sequence_key("sequence_number"))
-            .groupBy("stream_name", "shard_id")
-            .agg(F.max_by("sequence_number", "_key").alias("sequence_number"))
-            .select(F.lit(prefix).alias("prefix"), F.lit(app_name).alias("app_name"), "*")
-        )
-        stored = ck.import_checkpoints(read_table(spark, tables_dir, "state_nodes")).filter(
-            (F.col("prefix") == prefix) & (F.col("app_name") == app_name) & F.col("valid")
-        )
-        merged = ck.merge_checkpoints(stored, new)
-        sinks.write_table(merged, f"{out_dir}/checkpoints")
-        nodes = merged.filter("changed").select(
-            F.concat_ws("/", F.lit(""), *ck.KEY, F.lit("state")).alias("path"),
-            F.to_json(F.struct(F.col("sequence_number").alias("checkpoint"))).alias("json"),
-        )
-        sinks.write_table(nodes, f"{out_dir}/changed_nodes")
-    return result
+    sinks.write_outcomes(out, f"{out_dir}/ok", f"{out_dir}/dead", f"{out_dir}/outcomes")
+    done = spark.read.schema(out.schema).parquet(f"{out_dir}/outcomes")
+    new = (
+        done.withColumn("_key", sequence_key("sequence_number"))
+        .groupBy("stream_name", "shard_id")
+        .agg(F.max_by("sequence_number", "_key").alias("sequence_number"))
+        .select(F.lit(prefix).alias("prefix"), F.lit(app_name).alias("app_name"), "*")
+    )
+    stored = ck.import_checkpoints(read_table(spark, tables_dir, "state_nodes")).filter(
+        (F.col("prefix") == prefix) & (F.col("app_name") == app_name) & F.col("valid")
+    )
+    merged = sinks.saved(ck.merge_checkpoints(stored, new), f"{out_dir}/checkpoints")
+    sinks.write_table(ck.position_nodes(merged.filter("changed")), f"{out_dir}/changed_nodes")
+    return done.select("stream_name", "shard_id", "sequence_number", "status", "attempts", "error")

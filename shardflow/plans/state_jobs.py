@@ -12,6 +12,7 @@ from shardflow.operators import positions as pos
 from shardflow.operators import shards as sh
 from shardflow.operators import sinks
 from shardflow.sources.tables import read_table
+from shardflow.streaming.runner import work_dir
 
 DEFAULT_PREFIX = "stream_consumer_state"
 DEFAULT_APP = "usage-rollup"
@@ -38,32 +39,28 @@ def state_import_shard_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Highest committed positions as state nodes; with ``out_dir`` writes the changed ones."""
-    export = ck.export_state(_t(spark, tables_dir, "checkpoint_commits"))
-    if out_dir:
-        changed = ck.changed_nodes(export, _t(spark, tables_dir, "state_nodes"))
-        sinks.write_table(changed, out_dir)
+    """Highest committed positions as state nodes.
+
+    All are written to ``export``, and those whose value differs from the stored
+    one to ``changed_nodes``, below ``out_dir`` or a new work folder.
+    """
+    out_dir = out_dir or work_dir(spark, "state_export")
+    export = sinks.saved(ck.export_state(_t(spark, tables_dir, "checkpoint_commits")), f"{out_dir}/export")
+    sinks.write_table(ck.changed_nodes(export, _t(spark, tables_dir, "state_nodes")), f"{out_dir}/changed_nodes")
     return export
 
 
 def checkpoint_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest commits merged into stored checkpoints, never moving backwards.
 
-    With ``out_dir`` the merged table goes to ``merged`` and the changed
-    rows, as state nodes, to ``changed_nodes``.
+    The merged table goes to ``merged`` and the changed rows, as state nodes, to
+    ``changed_nodes``, below ``out_dir`` or a new work folder.
     """
+    out_dir = out_dir or work_dir(spark, "checkpoint_upsert")
     stored = ck.import_checkpoints(_t(spark, tables_dir, "state_nodes")).filter("valid")
     new = ck.latest_commits(_t(spark, tables_dir, "checkpoint_commits"))
-    merged = ck.merge_checkpoints(stored, new)
-    if out_dir:
-        sinks.write_table(merged, f"{out_dir}/merged")
-        nodes = merged.filter("changed").select(
-            F.concat_ws("/", F.lit(""), *ck.KEY, F.lit("state")).alias("path"),
-            F.to_json(F.struct(F.coalesce("sequence_number", F.lit("")).alias("checkpoint"))).alias(
-                "json"
-            ),
-        )
-        sinks.write_table(nodes, f"{out_dir}/changed_nodes")
+    merged = sinks.saved(ck.merge_checkpoints(stored, new), f"{out_dir}/merged")
+    sinks.write_table(ck.position_nodes(merged.filter("changed")), f"{out_dir}/changed_nodes")
     return merged
 
 
@@ -104,37 +101,38 @@ def resume_gap_after_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reshard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shards kept, added or removed against each stored shard list, with start positions.
 
-    With ``out_dir`` the refreshed shard lists are written as state nodes to
-    ``shard_lists`` and the removed shards to ``removed``.
+    The refreshed shard lists are written as state nodes to ``shard_lists`` and
+    the removed shards to ``removed``, below ``out_dir`` or a new work folder.
     """
+    out_dir = out_dir or work_dir(spark, "reshard_refresh")
     nodes = _t(spark, tables_dir, "state_nodes")
     current = sh.newest_listing(sh.catalog(_t(spark, tables_dir, "shard_listing"))).select(
         "stream_name", "shard_id"
     )
-    out = ck.refresh_shards(
+    refreshed = ck.refresh_shards(
         _t(spark, tables_dir, "consumer_apps"),
         ck.import_shard_lists(nodes),
         current,
         ck.import_checkpoints(nodes),
     )
-    if out_dir:
-        live = out.filter(F.col("status") != "removed")
-        ordered = F.array_sort(
-            F.collect_list(F.struct(F.col("shard_id").alias("id")))
-        )
-        lists = live.groupBy("prefix", "app_name", "stream_name").agg(
-            F.transform(ordered, lambda e: e["id"]).alias("shardList")
-        )
-        sinks.write_table(
-            lists.select(
-                F.concat_ws("/", F.lit(""), "prefix", "app_name", "stream_name", F.lit("shardList")).alias(
-                    "path"
-                ),
-                F.to_json(F.struct("shardList")).alias("json"),
+    out = sinks.saved(refreshed, f"{out_dir}/refreshed")
+    live = out.filter(F.col("status") != "removed")
+    ordered = F.array_sort(
+        F.collect_list(F.struct(F.col("shard_id").alias("id")))
+    )
+    lists = live.groupBy("prefix", "app_name", "stream_name").agg(
+        F.transform(ordered, lambda e: e["id"]).alias("shardList")
+    )
+    sinks.write_table(
+        lists.select(
+            F.concat_ws("/", F.lit(""), "prefix", "app_name", "stream_name", F.lit("shardList")).alias(
+                "path"
             ),
-            f"{out_dir}/shard_lists",
-        )
-        sinks.write_table(out.filter(F.col("status") == "removed"), f"{out_dir}/removed")
+            F.to_json(F.struct("shardList")).alias("json"),
+        ),
+        f"{out_dir}/shard_lists",
+    )
+    sinks.write_table(out.filter(F.col("status") == "removed"), f"{out_dir}/removed")
     return out
 
 
@@ -169,8 +167,9 @@ def consume_from_positions(
 ) -> DataFrame:
     """One consumer's whole batch read from its stored positions.
 
-    With ``out_dir`` the emitted rows are written there.
+    The emitted rows are written to ``emitted``, below ``out_dir`` or a new work folder.
     """
+    out_dir = out_dir or work_dir(spark, "consume_from_positions")
     app = _t(spark, tables_dir, "consumer_apps").filter(
         (F.col("prefix") == prefix) & (F.col("app_name") == app_name)
     )
@@ -181,9 +180,7 @@ def consume_from_positions(
         _t(spark, tables_dir, "shard_records"),
         moment,
     )
-    if out_dir:
-        sinks.write_table(out, out_dir, ["stream_name", "shard_id"])
-    return out
+    return sinks.saved(out, f"{out_dir}/emitted", ["stream_name", "shard_id"])
 
 
 def seek_trim_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,28 +1,27 @@
-"""Streaming source over a landed record table: one offset per shard, capped batches.
+"""Streaming source over a growing record table: one offset per shard, capped batches.
 
-The landed table (see :mod:`shardflow.sources.landing`) is partitioned by
-``stream_name`` and ``shard_id`` and sorted by ``sequence_key`` within each
-file.  The offset of a stream is, per shard, the ``sequence_key`` of the
-last record delivered.  Each micro-batch takes at most
-``max_records_per_shard`` records of every shard, so a hot shard cannot
-starve the others and a task reads a bounded slice of one shard.
+The table is landed with :func:`shardflow.sources.landing.append_landing`, which
+numbers the records of every shard in order of arrival.  The offset of a stream
+is, per shard, the number of the last record delivered, so a record that lands
+late, with a lower sequence number, still comes after it.  Each micro-batch
+takes at most ``max_records_per_shard`` records of every shard, so a hot shard
+cannot starve the others and a task reads a bounded slice of one shard.
 
-Planning a batch reads Parquet footers (row-group row counts and key
-statistics) and, per shard, only the key column of the row groups that hold
-the batch's end; record columns are read by the executors, one partition
-per shard and batch, with the key range pushed into the Parquet reader.
+Planning a batch reads the table's file list, one row per shard and file;
+records are read by the executors, with the range pushed into the Parquet reader.
 
 Python stream readers are not told where a restarted query stands, so the
 end offset of every committed batch is also kept in ``offsets_path``; the
 next batch is planned from it.  Shards that appear later start at their
 first record.  ``initial_position`` LATEST fixes every shard's tip once, at
-the first planning, and reads only records above it.
+the first planning, and reads only records that arrive after it.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import Any
 from urllib.parse import unquote
@@ -36,9 +35,6 @@ SCHEMA = (
     "data binary, first_landed_at timestamp"
 )
 
-_COLUMNS = ["sequence_number", "partition_key", "data", "first_landed_at", "sequence_key"]
-
-
 def _filesystem(path: str) -> tuple[Any, str]:
     from pyarrow import fs
 
@@ -49,34 +45,11 @@ def _filesystem(path: str) -> tuple[Any, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _list_shards(path: str) -> dict[str, list[str]]:
-    """Files of the landed table grouped by ``stream/shard``."""
-    from pyarrow import fs as pafs
-
-    filesystem, base = _filesystem(path)
-    out: dict[str, list[str]] = {}
-    try:
-        infos = filesystem.get_file_info(pafs.FileSelector(base, recursive=True))
-    except FileNotFoundError:
-        return out
-    for info in infos:
-        if info.type != pafs.FileType.File or not info.path.endswith(".parquet"):
-            continue
-        parts = info.path[len(base) :].strip("/").split("/")
-        values = dict(p.split("=", 1) for p in parts[:-1] if "=" in p)
-        if "stream_name" in values and "shard_id" in values:
-            key = f"{unquote(values['stream_name'])}/{unquote(values['shard_id'])}"
-            out.setdefault(key, []).append(info.path)
-    for files in out.values():
-        files.sort()
-    return out
-
-
 class _ShardSlice(InputPartition):
-    """Records of one shard with ``start < sequence_key <= end``."""
+    """Records of one shard with ``start < arrival_no <= end``."""
 
-    def __init__(self, path: str, shard: str, files: list[str], start: str, end: str):
-        self.path = path
+    def __init__(self, stream: str, shard: str, files: list[str], start: int, end: int):
+        self.stream = stream
         self.shard = shard
         self.files = files
         self.start = start
@@ -93,13 +66,12 @@ class ShardStreamReader(DataSourceStreamReader):
         if self.initial not in ("TRIM_HORIZON", "LATEST"):
             raise ValueError(f"unknown initial position {self.initial}")
         self.offsets_path = options.get("offsets_path")
-        self._last_end: dict[str, str] | None = None
+        self._last_end: dict[str, int] | None = None
         self._initial: dict | None = None
-        self._footers: dict[str, list[tuple[int, int, str, str]]] = {}
 
     # -- durable end offset -------------------------------------------------
 
-    def _load_committed(self) -> dict[str, str] | None:
+    def _load_committed(self) -> dict[str, int] | None:
         if not self.offsets_path:
             return None
         filesystem, p = _filesystem(self.offsets_path)
@@ -109,7 +81,7 @@ class ShardStreamReader(DataSourceStreamReader):
         except (FileNotFoundError, OSError):
             return None
 
-    def _store_committed(self, shards: dict[str, str]) -> None:
+    def _store_committed(self, shards: dict[str, int]) -> None:
         if not self.offsets_path:
             return
         filesystem, p = _filesystem(self.offsets_path)
@@ -120,63 +92,27 @@ class ShardStreamReader(DataSourceStreamReader):
             f.write(json.dumps({"shards": shards}, sort_keys=True).encode("utf-8"))
         filesystem.move(tmp, p)
 
-    # -- footers and keys ---------------------------------------------------
-
-    def _row_groups(self, path: str) -> list[tuple[int, int, str, str]]:
-        """(index, rows, min key, max key) of every row group of a file, cached."""
-        if path not in self._footers:
-            import pyarrow.parquet as pq
-
-            filesystem, _ = _filesystem(self.path)
-            with filesystem.open_input_file(path) as f:
-                meta = pq.ParquetFile(f).metadata
-            col = meta.schema.names.index("sequence_key")
-            groups = []
-            for i in range(meta.num_row_groups):
-                rg = meta.row_group(i)
-                st = rg.column(col).statistics
-                lo = st.min if st is not None and st.has_min_max else ""
-                hi = st.max if st is not None and st.has_min_max else "\uffff"
-                lo = lo.decode() if isinstance(lo, bytes) else lo
-                hi = hi.decode() if isinstance(hi, bytes) else hi
-                groups.append((i, rg.num_rows, lo, hi))
-            self._footers[path] = groups
-        return self._footers[path]
-
-    def _keys(self, path: str, group: int) -> list[str]:
-        import pyarrow.parquet as pq
-
-        filesystem, _ = _filesystem(self.path)
-        with filesystem.open_input_file(path) as f:
-            table = pq.ParquetFile(f).read_row_group(group, columns=["sequence_key"])
-        return table.column("sequence_key").to_pylist()
-
-    def _tip(self, files: list[str]) -> str:
-        return max((hi for p in files for _, _, _, hi in self._row_groups(p)), default="")
-
-    def _end_key(self, files: list[str], start: str) -> str:
-        """The key of the ``cap``-th record after ``start`` (or the last one)."""
-        groups = sorted(
-            ((lo, hi, p, i) for p in files for i, _, lo, hi in self._row_groups(p) if hi > start),
-            key=lambda g: g[0],
-        )
-        keys: list[str] = []
-        for lo, _hi, path, i in groups:
-            if len(keys) >= self.cap and lo > keys[self.cap - 1]:
-                break
-            keys.extend(k for k in self._keys(path, i) if k > start)
-            keys.sort()
-        if not keys:
-            return start
-        return keys[min(self.cap, len(keys)) - 1]
+    def _files(self) -> dict[str, list[tuple[int, int, str]]]:
+        """First and last arrival number and address of every landed file, by ``stream/shard``."""
+        import pyarrow.dataset as ds
+
+        filesystem, base = _filesystem(self.path)
+        out = defaultdict(list)
+        try:
+            rows = ds.dataset(f"{base}/files", format="parquet", filesystem=filesystem).to_table()
+        except FileNotFoundError:
+            return out
+        for row in rows.to_pylist():
+            out[f"{row['stream_name']}/{row['shard_id']}"].append((row["first_no"], row["last_no"], row["file"]))
+        return out
 
     # -- stream reader API --------------------------------------------------
 
     def initialOffset(self) -> dict:
         if self._initial is None:
-            tips: dict[str, str] = {}
+            tips: dict[str, int] = {}
             if self.initial == "LATEST":
-                tips = {s: self._tip(f) for s, f in _list_shards(self.path).items()}
+                tips = {s: max(last for _, last, _ in f) for s, f in self._files().items()}
             self._initial = {"shards": tips}
         return self._initial
 
@@ -190,18 +126,19 @@ class ShardStreamReader(DataSourceStreamReader):
         if base is None:
             base = self.initialOffset()["shards"]
         end = dict(base)
-        for shard, files in _list_shards(self.path).items():
-            end[shard] = self._end_key(files, base.get(shard, ""))
+        for shard, files in self._files().items():
+            end[shard] = min(base.get(shard, 0) + self.cap, max(last for _, last, _ in files))
         return {"shards": end}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         self._last_end = dict(end["shards"])
-        files = _list_shards(self.path)
+        landed = self._files()
         parts: list[InputPartition] = []
         for shard, stop in sorted(end["shards"].items()):
-            begin = start.get("shards", {}).get(shard, "")
-            if stop > begin and shard in files:
-                parts.append(_ShardSlice(self.path, shard, files[shard], begin, stop))
+            begin = start.get("shards", {}).get(shard, 0)
+            files = [f for first, last, f in landed[shard] if first <= stop and last > begin]
+            if stop > begin and files:
+                parts.append(_ShardSlice(*shard.split("/", 1), files, begin, stop))
         return parts
 
     def read(self, partition: _ShardSlice) -> Iterator[Any]:
@@ -209,14 +146,17 @@ class ShardStreamReader(DataSourceStreamReader):
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
-        filesystem, _ = _filesystem(partition.path)
-        data = ds.dataset(partition.files, format="parquet", filesystem=filesystem)
-        key = ds.field("sequence_key")
+        places = [_filesystem(unquote(f)) for f in partition.files]
+        data = ds.dataset([p for _, p in places], format="parquet", filesystem=places[0][0])
+        stream, shard = partition.stream, partition.shard
+        number = ds.field("arrival_no")
         table = data.to_table(
-            columns=_COLUMNS, filter=(key > partition.start) & (key <= partition.end)
-        )
-        table = table.sort_by("sequence_key")
-        stream, shard = partition.shard.split("/", 1)
+            columns=["sequence_number", "partition_key", "data", "first_landed_at", "arrival_no"],
+            filter=(ds.field("stream_name") == stream)
+            & (ds.field("shard_id") == shard)
+            & (number > partition.start)
+            & (number <= partition.end),
+        ).sort_by("arrival_no")
         n = table.num_rows
         landed = table.column("first_landed_at")
         landed = pc.cast(landed, pa.timestamp("us", tz="UTC"))
@@ -245,9 +185,9 @@ class ShardStreamReader(DataSourceStreamReader):
 
 
 class ShardTableSource(DataSource):
-    """``spark.readStream.format("shardflow_shards")`` over a landed record table.
+    """``spark.readStream.format("shardflow_shards")`` over a growing record table.
 
-    Options: ``path`` (landed table), ``max_records_per_shard`` (default
+    Options: ``path`` (the table), ``max_records_per_shard`` (default
     10000), ``initial_position`` (TRIM_HORIZON or LATEST) and
     ``offsets_path`` (a file next to the query's checkpoint).
     """
@@ -282,7 +222,7 @@ def read_stream(
     max_records_per_shard: int = 10000,
     initial_position: str = "TRIM_HORIZON",
 ) -> Any:
-    """Unbounded read of every shard of a landed table, one offset per shard.
+    """Unbounded read of every shard of a growing table, one offset per shard.
 
     ``offsets_path`` is a file next to the query's checkpoint that keeps the
     last committed end offset across restarts.

@@ -13,6 +13,8 @@ shard_listing       captured pages of shard listings
 state_nodes         dump of a stored consumer state tree (path, json)
 consumer_apps       consumer settings, one row per prefix and app
 seek_positions      requested start positions for replays
+pull_requests       requests to fetch a shard from the remote service
+pull_pages          the service's recorded answers, one row per call
 """
 
 from __future__ import annotations
@@ -112,6 +114,37 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("requested_at", T.TimestampType()),
         ]
     ),
+    "pull_requests": T.StructType(
+        [
+            T.StructField("request_id", T.LongType()),
+            T.StructField("stream_name", _S),
+            T.StructField("shard_id", _S),
+            T.StructField("mode", _S),
+            T.StructField("sequence_number", _S),
+            T.StructField("requested_at", T.TimestampType()),
+        ]
+    ),
+    "pull_pages": T.StructType(
+        [
+            T.StructField("request_id", T.LongType()),
+            T.StructField("call_no", T.IntegerType()),
+            T.StructField("called_at", T.TimestampType()),
+            T.StructField("outcome", _S),
+            T.StructField(
+                "records",
+                T.ArrayType(
+                    T.StructType(
+                        [
+                            T.StructField("sequence_number", _S),
+                            T.StructField("partition_key", _S),
+                            T.StructField("data", T.BinaryType()),
+                        ]
+                    )
+                ),
+            ),
+            T.StructField("next_cursor", _S),
+        ]
+    ),
 }
 
 RECORD_ID = ["stream_name", "shard_id", "sequence_number"]

@@ -14,6 +14,8 @@ takes the newest row of every key (merge on read).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,10 +44,9 @@ def latest_rows(path: str, spark: SparkSession, keys: list[str], upto: int | Non
 
 
 def land(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """Land the record table under ``work`` for the shard source; returns its path."""
-    accepted, _ = landing.validate_landings(read_table(spark, tables_dir, "shard_records"))
-    path = f"{work}/records"
-    landing.write_records(accepted, path)
+    """Land the record table under ``work``, with arrival numbers, for the shard source; returns its path."""
+    path = f"{work}/landed"
+    landing.append_landing(read_table(spark, tables_dir, "shard_records"), path, "all")
     return path
 
 
@@ -90,24 +91,27 @@ def _decoded(stream: DataFrame) -> DataFrame:
 
 
 def stream_consume_restart(
-    spark: SparkSession, tables_dir: str, max_records_per_shard: int = 2000, work: str | None = None
+    spark: SparkSession, tables_dir: str, files_per_batch: int = 1, work: str | None = None
 ) -> DataFrame:
     """Decode the record stream into a sink, stopping once and resuming from progress.
 
-    The first run processes one batch and stops; the second resumes from the
-    saved offsets and processes the rest.  The sink holds every record once.
+    The landed table itself is the stream; ids seen before are kept in state.
+    The first run is stopped after its first batch, maybe in the midst of the
+    next; the second resumes from the saved progress and reads the rest.  The
+    sink holds every record once.
     """
     work = work or work_dir(spark, "stream_consume_restart")
-    landed = land(spark, tables_dir, work)
     sink = f"{work}/sink"
     checkpoint = f"{work}/checkpoint"
 
     def writer():
-        stream = _decoded(shard_reader(spark, landed, work, max_records_per_shard))
-        return stream.writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, sink, i))
+        stream = table_stream(spark, tables_dir, "shard_records", files_per_batch).dropDuplicates(RECORD_ID)
+        return _decoded(stream).writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, sink, i))
 
-    first = writer().trigger(once=True)
-    run_to_end(first, checkpoint)
+    first = writer().option("checkpointLocation", checkpoint).start()
+    while first.isActive and not first.recentProgress:
+        time.sleep(0.1)
+    first.stop()
     run_to_end(writer(), checkpoint)
     return spark.read.parquet(sink).drop("batch_id")
 

@@ -25,15 +25,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/shardflow/{name}-{uuid.uuid4().hex}"
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table of a folder of Parquet tables read as a file stream, schema declared."""
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+def table_stream(
+    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None, bytes_per_batch: int = 64 << 30
+) -> DataFrame:
+    """A table of a folder of Parquet tables read as a file stream, schema declared.
+
+    The table may be one file or a folder of part files.  A batch takes at most
+    ``files_per_batch`` files if given, else about ``bytes_per_batch`` bytes.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(tables_dir)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    # A pattern, because a plain stream path must be a folder.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.[p]arquet")
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:

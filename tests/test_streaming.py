@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from shardflow.functions.keys import sequence_key
 from shardflow.functions.text import strict_utf8
 from shardflow.operators import delivery as dv
+from shardflow.operators import sinks
 from shardflow.plans import delivery_jobs, retry_jobs
+from shardflow.sources import landing, shard_source
 from shardflow.sources.tables import SCHEMAS, read_table
 from shardflow.streaming import jobs
+from shardflow.streaming.runner import run_to_end
 from tests.compare import rows_of_spark
 
 KEY = ["stream_name", "shard_id", "sequence_number"]
@@ -59,7 +62,9 @@ def test_shard_stream_caps_and_orders_batches(spark, sf001, scratch):
 
 
 def test_restart_loses_and_repeats_nothing(spark, sf001, scratch):
-    out = jobs.stream_consume_restart(spark, sf001, max_records_per_shard=400, work=scratch)
+    read_table(spark, sf001, "shard_records").repartition(5).write.parquet(f"{scratch}/in/shard_records.parquet")
+    out = jobs.stream_consume_restart(spark, f"{scratch}/in", work=scratch)
+    assert spark.read.parquet(f"{scratch}/sink").select("batch_id").distinct().count() == 5
     expected = (
         read_table(spark, sf001, "shard_records")
         .groupBy(*KEY)
@@ -94,65 +99,63 @@ def test_stream_retry_matches_batch(spark, sf001, scratch):
     _same(out, batch)
 
 
-def test_shard_that_appears_later_is_read_from_its_first_record(spark, sf001, scratch):
-    from shardflow.operators import sinks
-    from shardflow.sources import landing, shard_source
+def _follow(spark, scratch, cap, initial="TRIM_HORIZON"):
+    stream = shard_source.read_stream(spark, f"{scratch}/records", f"{scratch}/offsets.json", cap, initial)
+    run_to_end(
+        stream.writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, f"{scratch}/sink", i)), f"{scratch}/ckpt"
+    )
+
 
-    accepted, _ = landing.validate_landings(read_table(spark, sf001, "shard_records"))
+def test_shard_that_appears_later_is_read_from_its_first_record(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "shard_records")
     late = (F.col("stream_name") == "billing-audit") & (F.col("shard_id") == "shardId-000000000003")
-    landed = f"{scratch}/records"
-    landing.write_records(accepted.filter(~late), landed)
-    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
-
-    def run():
-        stream = shard_source.read_stream(spark, landed, f"{scratch}/offsets.json", 500)
-        q = stream.writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, sink, i)).option(
-            "checkpointLocation", ckpt
-        ).start()
-        q.processAllAvailable()
-        q.stop()
-
-    run()
-    before = spark.read.parquet(sink).filter(late).count()
-    (
-        accepted.filter(late)
-        .sortWithinPartitions("sequence_key")
-        .write.mode("append")
-        .partitionBy("stream_name", "shard_id")
-        .parquet(landed)
-    )
-    run()
-    out = spark.read.parquet(sink)
+    landing.append_landing(raw.filter(~late), f"{scratch}/records", "1")
+    _follow(spark, scratch, 500)
+    before = spark.read.parquet(f"{scratch}/sink").filter(late).count()
+    landing.append_landing(raw.filter(late), f"{scratch}/records", "2")
+    _follow(spark, scratch, 500)
+    out = spark.read.parquet(f"{scratch}/sink")
     assert before == 0
-    assert out.filter(late).count() == accepted.filter(late).count()
-    assert out.count() == out.select(*KEY).distinct().count() == accepted.count()
+    assert out.filter(late).count() == raw.filter(late).select(*KEY).distinct().count() > 0
+    assert out.count() == out.select(*KEY).distinct().count() == raw.select(*KEY).distinct().count()
 
 
 def test_latest_reads_nothing_old_but_new_shards_whole(spark, sf001, scratch):
-    from shardflow.operators import sinks
-    from shardflow.sources import landing, shard_source
-
-    accepted, _ = landing.validate_landings(read_table(spark, sf001, "shard_records"))
+    raw = read_table(spark, sf001, "shard_records")
     late = (F.col("stream_name") == "billing-audit") & (F.col("shard_id") == "shardId-000000000002")
-    landed = f"{scratch}/records"
-    landing.write_records(accepted.filter(~late), landed)
-    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
-
-    def run():
-        stream = shard_source.read_stream(spark, landed, f"{scratch}/offsets.json", 1000, "LATEST")
-        q = stream.writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, sink, i)).option(
-            "checkpointLocation", ckpt
-        ).start()
-        q.processAllAvailable()
-        q.stop()
-
-    run()
+    landing.append_landing(raw.filter(~late), f"{scratch}/records", "1")
+    _follow(spark, scratch, 1000, "LATEST")
     # a LATEST start delivers nothing that was there before it
-    assert not [f for _, _, fs in os.walk(sink) for f in fs if f.endswith(".parquet")]
-    accepted.filter(late).write.mode("append").partitionBy("stream_name", "shard_id").parquet(landed)
-    run()
-    out = spark.read.parquet(sink)
-    assert out.count() == out.filter(late).count() == accepted.filter(late).count()
+    assert not [f for _, _, fs in os.walk(f"{scratch}/sink") for f in fs if f.endswith(".parquet")]
+    landing.append_landing(raw.filter(late), f"{scratch}/records", "2")
+    _follow(spark, scratch, 1000, "LATEST")
+    out = spark.read.parquet(f"{scratch}/sink")
+    assert out.count() == out.filter(late).count() == raw.filter(late).select(*KEY).distinct().count()
+
+
+def test_records_that_land_late_with_lower_numbers_are_delivered_once(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "shard_records")
+    late = F.pmod(F.xxhash64("sequence_number"), F.lit(10)) == 0
+    table = f"{scratch}/records"
+    landing.append_landing(raw.filter(~late), table, "1")
+    _follow(spark, scratch, 400)
+    landing.append_landing(raw, table, "2")  # holds the first landing's records again
+    landing.append_landing(raw, table, "2")
+    _follow(spark, scratch, 400)
+    out = spark.read.parquet(f"{scratch}/sink")
+    assert out.count() == out.select(*KEY).distinct().count() == raw.select(*KEY).distinct().count()
+    assert out.groupBy("batch_id", "stream_name", "shard_id").count().filter("count > 400").count() == 0
+    held = landing.landed_records(spark, table).groupBy("stream_name", "shard_id").agg(
+        F.count("*").alias("n"), F.countDistinct("arrival_no").alias("d"), F.max("arrival_no").alias("top")
+    )
+    assert held.filter("n != d or n != top").count() == 0
+
+
+def test_streams_read_tables_of_several_files(spark, sf0001, scratch):
+    for name in ("shard_records", "delivery_receipts", "consumer_apps"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.stream_shard_counts, jobs.stream_latest_reading, jobs.stream_delivery_status, jobs.safe_checkpoint_stream):
+        _same(job(spark, scratch), job(spark, sf0001))
 
 
 def test_state_store_statuses_equal_batch_however_cut(spark, sf001, scratch):
