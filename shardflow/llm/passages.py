@@ -173,7 +173,7 @@ def repeated_passages(docs: DataFrame, run: int = 4, window: int = 7) -> DataFra
     found = pairs.select("doc_id", "text_hash", "source", "matches", "lines", "earlier").mapInArrow(
         grow, "doc_id long, text_hash long, cuts array<struct<from:int,to:int,source:long>>"
     )
-    return found.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("cuts"))).alias("cuts"))
+    return found.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
 
 
 def without(texts: list[bytes], cuts: list[list[tuple[int, int, int]]], min_words: int) -> list[tuple[bytes, set[int]]]:
