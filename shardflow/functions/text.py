@@ -27,13 +27,13 @@ def strip_line_end(c: Column | str) -> Column:
 def json_document(c: Column | str) -> Column:
     """The one JSON value that a text holds, as a VARIANT; null when anything else stands in it.
 
-    The parser stops after the first value, so the text is wrapped and the
-    closing mark must be reached.  An object that repeats a key is no valid value.
+    The parser stops after the first value, so the text is put into a list
+    before a closing mark, which must come second and last.  An object that
+    repeats a key is no valid value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), _col(c), F.lit(',"end of text":1}')))
-    return F.when(
-        F.try_variant_get(wrapped, "$['end of text']", "int") == 1, F.try_variant_get(wrapped, "$.value", "variant")
-    )
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit(',"end of text"]')))
+    alone = (F.try_variant_get(listed, "$[1]", "string") == "end of text") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def csv_fields(c: Column | str) -> Column:

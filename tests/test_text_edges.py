@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shardflow.functions.keys import is_digits
-from shardflow.functions.text import csv_fields, strip_line_end
+from shardflow.functions.text import csv_fields, json_document, strip_line_end
 
 
 def test_text_edges(spark):
@@ -13,3 +15,9 @@ def test_text_edges(spark):
     assert found[0][0] is False and found[1][1] == "a\n"
     assert found[2][2] == ["a", "b", "c,d"] and found[3][2] == ["x", "1,200.50", "y"]
     assert found[4][2] == ["a,b"] * 8000
+
+
+def test_json_document_must_be_the_whole_text(spark):
+    texts = [' {"a":"x"} ', '{"a":"x"} {"y":1}', '{"a":"x"}}rest', '{"a":"x"},"b":1', '{"a":1,"a":2}', "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.to_json(json_document("t")).alias("v"))
+    assert [r["v"] for r in rows.collect()] == ['{"a":"x"}', *[None] * 6]
