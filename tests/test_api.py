@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardflow.operators import schemes, sinks
-from shardflow.sources import read_shards, shard_source
+from shardflow.sources import landing, read_shards, shard_source
 from shardflow.sources.tables import table_path
 from shardflow.streaming import jobs, runner
 
@@ -61,7 +61,7 @@ def test_run_pipeline_resumes_after_stop(spark, sf001, scratch):
     q.stop()
     out = spark.read.parquet(sink)
     keys = ["stream_name", "shard_id", "sequence_number"]
-    assert out.count() == out.select(*keys).distinct().count() == spark.read.parquet(landed).count()
+    assert out.count() == out.select(*keys).distinct().count() == landing.landed_records(spark, landed).count()
 
 
 def test_write_records_streams_text(spark, sf001, scratch):

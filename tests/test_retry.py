@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,8 +42,6 @@ def test_limit_zero_gives_one_attempt(spark):
 
 
 def test_negative_limit_is_rejected(spark):
-    import pytest
-
     with pytest.raises(ValueError):
         retry.process_with_retry(_records(spark), retry_jobs.payload_length, T.LongType(), -1)
 
@@ -56,11 +56,13 @@ def test_every_record_in_exactly_one_output(spark, sf001, scratch):
     assert ok.count() + dead_written.count() == total
     assert dead.count() == dead_written.count()
     assert dead.filter(F.col("attempts") != 4).count() == 0
-    before = (ok.count(), dead_written.count())
-    # writing the same batch again changes neither output
-    retry_jobs.dead_letters(spark, sf001, out_dir=scratch)
-    after = (spark.read.parquet(f"{scratch}/ok").count(), spark.read.parquet(f"{scratch}/dead").count())
-    assert after == before
+    # a rerun gives the same outputs, and never replaces those of another run
+    retry_jobs.dead_letters(spark, sf001, out_dir=f"{scratch}/again")
+    for name, first in (("ok", ok), ("dead", dead_written)):
+        again = spark.read.parquet(f"{scratch}/again/{name}")
+        assert again.count() == first.count() and again.exceptAll(first).count() == 0
+    with pytest.raises(AnalysisException):
+        retry_jobs.dead_letters(spark, sf001, out_dir=scratch)
 
 
 def test_process_and_commit_never_moves_back(spark, sf001, scratch):
@@ -78,7 +80,5 @@ def test_process_and_commit_never_moves_back(spark, sf001, scratch):
 
 
 def test_process_and_commit_rejects_negative_limit(spark, sf001):
-    import pytest
-
     with pytest.raises(ValueError):
         retry_jobs.process_and_commit(spark, sf001, prefix="stream_consumer_state", app_name="replay-audit")
