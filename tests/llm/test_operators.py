@@ -6,6 +6,7 @@ All texts, credentials and labels here are made up for the tests.
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -137,3 +138,10 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_copies.with_classes(none).count() == passages.remove_repeats(none).count() == 0
     assert pieces.encode_texts(none).count() == secrets.scan_secrets(none).count() == language_model.score_texts(none).count() == 0
+
+
+def test_language_model_prefers_what_it_learnt(spark):
+    strange = next(i for i in range(100, 200) if zlib.crc32(str(i).encode()) % 5 == 1)  # held out, so its words stay unknown
+    table = spark.createDataFrame([(i, prose(i, 80)) for i in range(60)] + [(strange, "zq xv " * 40)], "doc_id long, text string")
+    rows = {r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(table).collect()}
+    assert rows.pop(strange) < min(rows.values())
