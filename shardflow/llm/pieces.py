@@ -28,7 +28,7 @@ from shardflow.llm.executors import serve_package
 from shardflow.llm.words import slices
 
 SPACE = "▁"  # the visible space of SentencePiece
-MEMO_SIZE = 100_000
+MEMO_SIZE = 150_000
 MEMO_LENGTH = 40
 MODEL = "piece_bpe_32k.model"
 
@@ -178,12 +178,6 @@ class PieceCodec:
             found = map(self._unit, self.units.findall(SPACE + text.replace(" ", SPACE)))
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
-    def release(self) -> None:
-        """Give back the older half of what is remembered, as Spark may keep more idle workers than it has tasks."""
-        for memo in (self.compatible, self.memo, self.words):
-            memo.before = {}
-        pa.default_memory_pool().release_unused()
-
     def decode(self, ids: list[int]) -> str:
         """Text of a sequence of ids, without the space put before it; bytes that aren't UTF-8 become U+FFFD each."""
         text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
@@ -228,7 +222,6 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, ids: str = "ids
             if decoded is not None:
                 columns.append(pa.array([pieces.decode(x.tolist()) for x in found], pa.string()))
             yield pa.RecordBatch.from_arrays(columns, [*kept, *added])
-        pieces.release()
 
     fields = [docs.schema[c] for c in kept] + [StructField(ids, ArrayType(IntegerType()))]
     return docs.mapInArrow(rows, StructType(fields + [StructField(c, StringType()) for c in added[1:]]))
