@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,10 @@ SHINGLE = 5
 BANDS, ROWS = 16, 4
 #: Buckets of up to this many different texts are compared pair by pair.
 SMALL_BUCKET = 16
-#: Texts of a larger bucket with which all its others are compared.
+#: Texts of a larger bucket with which all its others are compared first.
 HUBS = 3
+#: Texts and bytes, about, of the blocks in which what these leave apart is compared.
+BLOCK, BLOCK_BYTES = 256, 1 << 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,6 +113,50 @@ def similarities(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return shared / np.maximum(total - shared, 1)
 
 
+def overlaps(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Weighted Jaccard similarity of every bag on the left with every one on the right.
+
+    Each side holds text index, shingle hash and count, and the number of texts.
+    The first, second and further occurrences of a shingle count as different
+    members, which turns bags into sets and shared members into a product.
+    """
+    sides = []
+    for owner, hashes, weight, texts in (left, right):
+        nth = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+        sides.append((np.repeat(owner, weight), mix(np.repeat(hashes, weight) + nth.astype(np.uint64) * _STEP), texts))
+    common = np.intersect1d(sides[0][1], sides[1][1])
+    placed, total = [], []
+    for owner, member, texts in sides:
+        total.append(np.bincount(owner, minlength=texts))
+        column = np.searchsorted(common, member)
+        known = np.flatnonzero(np.append(common, 0)[column] == member) if len(common) else column[:0]
+        known = known[np.argsort(column[known], kind="stable")]
+        placed.append((owner[known], column[known], texts))
+    shared, wide = np.zeros((left[3], right[3])), 4096
+    for at in range(0, len(common), wide):
+        dense = []
+        for owner, column, texts in placed:
+            a, b = np.searchsorted(column, (at, at + wide))
+            dense.append(np.zeros((texts, min(wide, len(common) - at)), dtype=np.float32))
+            dense[-1][owner[a:b], column[a:b] - at] = 1
+        shared += dense[0] @ dense[1].T
+    return shared / np.maximum(total[0][:, None] + total[1] - shared, 1)
+
+
+def spanning_links(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few pairs of ids as connect what the matrix ``near`` connects."""
+    none = len(left)
+    low = np.arange(none)
+    while True:
+        across = np.where(near, low[:, None], none).min(0, initial=none)
+        lower = np.minimum(low, np.where(near, across, none).min(1, initial=none))
+        if (lower == low).all():
+            break
+        low = lower
+    linked = across < none
+    return np.concatenate([left[low], left[across[linked]]]), np.concatenate([left, right[linked]])
+
+
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``(a, b, similarity)`` of each pair of ids, written once."""
     side = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
@@ -132,6 +179,48 @@ def _within(buckets: DataFrame) -> DataFrame:
     return buckets.select("band", F.col("id").alias("a")).join(other, "band").where("a < b").select("a", "b")
 
 
+def _between_classes(large: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` between texts that share a bucket but no class yet.
+
+    In each bucket, all texts outside its largest class are compared with all
+    texts.  Both sides are dealt out in blocks, and each pair of blocks is a
+    group of its own, so no task holds a whole bucket.
+    """
+    members = written(large.join(classes, "id", "left").select("band", "id", "size", F.coalesce("class", "id").alias("class")))
+    tally = members.groupBy("band", "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    tally = tally.groupBy("band").agg(F.max(F.struct("n", "class", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    blocks = lambda n, size: F.greatest(F.ceil(n / BLOCK), F.ceil(size / BLOCK_BYTES), F.lit(1)).cast("int")
+    main = F.col("main")
+    open_ = tally.where(F.col("n") > main["n"]).select(
+        "band", main["class"].alias("main"), blocks(F.col("n") - main["n"], F.col("size") - main["size"]).alias("rows"), blocks(F.col("n"), F.col("size")).alias("columns")
+    )
+    members = members.join(open_, "band")
+    row, column = F.pmod(F.xxhash64("id"), "rows").cast("int"), F.pmod(F.xxhash64("id", F.lit(1)), "columns").cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left = members.where("class != main").select("id", "band", row.alias("row"), every("columns").alias("column"), F.lit(True).alias("left"))
+    right = members.select("id", "band", every("rows").alias("row"), column.alias("column"), F.lit(False).alias("left"))
+    cells = written(left.union(right))
+
+    def link(cell: pa.Table) -> pa.Table:
+        sides, ids = [], []
+        for side in (True, False):
+            rows = cell.filter(pc.equal(cell["left"], side)).combine_chunks()
+            found, texts = [], 0
+            for part in slices(rows.to_batches(), "text"):
+                owner, hashes, weight, _ = bags(as_bytes(part.column("text")))
+                found.append((owner + texts, hashes, weight))
+                texts += part.num_rows
+            if not found:
+                return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+            sides.append((*(np.concatenate(x) for x in zip(*found, strict=True)), texts))
+            ids.append(rows["id"].to_numpy())
+        a, b = spanning_links(overlaps(*sides) >= threshold, *ids)
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    joined = cells.join(having(texts, "id", cells.select("id")), "id")
+    return written(joined.groupBy("band", "row", "column").applyInArrow(link, "a long, b long"))
+
+
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, class_id)`` of every document that has a copy or near copy.
 
@@ -142,11 +231,12 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Null ids and texts without words have no class.
 
     Copies of the same words are joined to one text first.  Small buckets are
-    compared pair by pair.  In a large one every text is compared with the text
-    that shares most buckets with others, as an original does with its copies,
-    and with two more that differ from bucket to bucket.  Similar texts share
-    about six of the 16 buckets, so a large group is linked through many texts
-    while the work stays in proportion to its size.
+    compared pair by pair.  In a large one every text is first compared with the
+    text that shares most buckets with others, as an original does with its
+    copies, and with two more that differ from bucket to bucket.  This joins
+    most of a large group at a cost in proportion to its size.  Texts of a
+    bucket that are still in different classes are then all compared, so each
+    pair that shares a bucket is either compared or linked through others.
     """
     serve_package(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("id"), "text")
@@ -158,26 +248,30 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             keys = band_keys(signatures(owner, hashes, weight, part.num_rows))
             listed = pa.FixedSizeListArray.from_arrays(pa.array(keys[some].ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))
             low, high = (pa.array(d[some].view(np.int64)) for d in digest)
-            yield pa.RecordBatch.from_arrays([part.column("id").filter(pa.array(some)), low, high, listed], ["id", "low", "high", "bands"])
+            size = pc.binary_length(part.column("text")).cast(pa.int64())
+            columns = [*(c.filter(pa.array(some)) for c in (part.column("id"), size)), low, high, listed]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "low", "high", "bands"])
 
-    signed = written(texts.mapInArrow(sign, "id long, low long, high long, bands array<long>"))
-    same = signed.groupBy("low", "high").agg(F.min("id").alias("first"), F.first("bands").alias("bands"), F.count("*").alias("n"))
+    signed = written(texts.mapInArrow(sign, "id long, size long, low long, high long, bands array<long>"))
+    same = signed.groupBy("low", "high").agg(F.min("id").alias("first"), F.first("bands").alias("bands"), F.max("size").alias("size"), F.count("*").alias("n"))
     same = written(same)
-    members = same.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
+    members = same.select(F.col("first").alias("id"), "size", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = written(members.join(shared, "band"))
-    checked = [_compare(_within(members.where(F.col("n") <= SMALL_BUCKET)), texts)]
+    small = _compare(_within(members.where(F.col("n") <= SMALL_BUCKET)), texts)
     large = members.where(F.col("n") > SMALL_BUCKET)
     known = large.groupBy("id").agg(F.sum("n").alias("known"))
-    large = written(large.select("band", "id").join(known, "id"))
+    large = written(large.select("band", "id", "size").join(known, "id"))
     rank = [F.col("known"), *(F.xxhash64("id", "band", F.lit(k)) for k in range(1, HUBS))]
     hubs = large.groupBy("band").agg(F.array_distinct(F.array(*(F.max(F.struct(r.alias("rank"), "id")).getField("id") for r in rank))).alias("hubs"))
     spokes = large.join(hubs, "band").select("id", F.explode("hubs").alias("hub")).where("id != hub")
-    checked.append(_compare(spokes.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")), texts))
-    links = checked[0]
-    for found in checked[1:]:
-        links = links.union(found)
-    classes = components(links.where(F.col("similarity") >= threshold).select("a", "b"))
+    around = _compare(spokes.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")), texts)
+    links = small.union(around).where(F.col("similarity") >= threshold).select("a", "b")
+    classes = components(links)
+    if not large.isEmpty():
+        further = _between_classes(large, classes, texts, threshold)
+        if not further.isEmpty():
+            classes = components(classes.select(F.col("id").alias("a"), F.col("class").alias("b")).union(further))
     grouped = same.join(classes.withColumnRenamed("id", "first"), "first", "left").where("n > 1 or class is not null")
     return signed.join(grouped.select("low", "high", F.coalesce("class", "first").alias("class_id")), ["low", "high"]).select(
         F.col("id").alias("doc_id"), "class_id"

@@ -58,6 +58,24 @@ def test_near_copies(docs):
     assert near_copies.drop_near_copies(docs).columns == docs.columns
 
 
+def test_large_groups_equal_brute_force(spark):
+    """Variants of one text that are each near to only a few of the others."""
+    rng, base = random.Random(3), [f"w{i}" for i in range(200)]
+    texts = []
+    for k in range(300):
+        texts.append(base[:])
+        for place in rng.sample(range(200), 3):
+            texts[k][place] = f"x{k}y{place}"
+    bags = [{tuple(t[i : i + 5]) for i in range(196)} for t in texts]
+    near = [(i, j) for j in range(300) for i in range(j) if len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j])]
+    lowest = list(range(300))
+    while any(lowest[i] != lowest[j] for i, j in near):
+        for i, j in near:
+            lowest[i] = lowest[j] = min(lowest[i], lowest[j])
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copies.with_classes(table).collect()} == dict(enumerate(lowest))
+
+
 def test_signatures_estimate_similarity():
     texts = [b"a b c d e " * k + " ".join(f"w{i}" for i in range(n)).encode() for k, n in ((1, 100), (9, 100), (5, 90))]
     owner, hashes, weight, _ = near_copies.bags(texts)
