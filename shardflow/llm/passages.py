@@ -2,9 +2,10 @@
 
 Texts are cut into short lines, and every line is hashed.  Winnowing selects
 some of the line runs as fingerprints, so that any longer repeated passage
-shares at least one.  Each fingerprint is joined to its first occurrence, the
-match is extended line by line in both directions, and runs of enough words are
-deleted wherever they occur later.
+shares at least one.  Around fingerprints that occur more than once, every run of
+lines that is just long enough to count is hashed and joined to its first
+occurrence, and all later ones are deleted.  So it doesn't matter where parts of
+a passage were seen before.
 """
 
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shardflow.llm.executors import serve_package
 from shardflow.llm.tables import few_ids, having, written
-from shardflow.llm.words import Words, as_bytes, find_words, mix, slices
+from shardflow.llm.words import Words, as_bytes, find_words, mix, range_hashes, slices
 
 _SPACES = bytes(32 if b == 32 or 9 <= b <= 13 else b for b in range(256))
 _CLOSING = np.zeros(256, dtype=bool)
@@ -69,16 +70,57 @@ class Lines(NamedTuple):
     word: np.ndarray
     ends: np.ndarray
 
-    def fingerprints(self, run: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Winnowed hashes of ``run`` lines each, the line within its text where each starts, and the ends by text."""
+    def prints(self, run: int) -> np.ndarray:
+        """Hash of the ``run`` lines from each line on."""
         total = np.zeros(max(len(self.hash) - run + 1, 0), dtype=np.uint64)
         for k in range(run):
             total = mix(total + self.hash[k : k + len(total)])
+        return total
+
+    def fingerprints(self, run: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Winnowed hashes of ``run`` lines each, the line within its text where each starts, and the ends by text."""
+        total = self.prints(run)
         inside = np.flatnonzero(self.text[: len(total)] == self.text[run - 1 :][: len(total)])
         chosen = inside[winnow(total[inside], self.text[inside], window)]
         owner = self.text[chosen]
         return total[chosen].view(np.int64), chosen - self.ends[owner], np.searchsorted(owner, np.arange(len(self.ends)))
 
+    def runs(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """First line and the line after the last of the shortest runs of ``min_words`` words from each line on and up to each line.
+
+        Together they cover each line of any longer run.
+        """
+        edge = np.append(self.word, len(self.words.hash))
+        line = np.arange(len(self.hash))
+        stop = np.searchsorted(edge, edge[:-1] + min_words)
+        ahead = stop <= self.ends[self.text + 1]
+        start = np.searchsorted(edge, edge[1:] - min_words, "right") - 1
+        back = start >= self.ends[self.text]
+        both = np.concatenate([line[ahead] << 32 | stop[ahead], start[back] << 32 | line[back] + 1])
+        both = np.unique(both)
+        return both >> 32, both & 0xFFFFFFFF
+
+    def may_repeat(self, start: np.ndarray, stop: np.ndarray, marks: np.ndarray, run: int, window: int) -> np.ndarray:
+        """Whether each range can be part of a repeated passage, given the lines where repeated fingerprints start.
+
+        Every window within a repeated passage selects a repeated fingerprint.
+        A range shorter than a window needs one around it, and in a text shorter
+        than that any fingerprint will do.
+        """
+        count, span = len(self.hash), run + window - 1
+        marked = np.zeros(count, dtype=bool)
+        marked[marks[marks < count]] = True
+        good = np.zeros(count, dtype=bool)
+        if count >= span:
+            best = np.lib.stride_tricks.sliding_window_view(self.prints(run), window).argmin(1) + np.arange(count - span + 1)
+            good[: len(best)] = marked[best] & (self.text[: len(best)] == self.text[span - 1 :])
+        upto, seen = (np.append(0, np.cumsum(x)) for x in (good, marked))
+        first, last = self.ends[self.text[start]], self.ends[self.text[start] + 1]
+        after = np.maximum(stop - span + 1, first)
+        within = upto[np.maximum(after, start)] - upto[start] == after - start
+        around = upto[start + 1] > upto[np.maximum(stop - span, first)]
+        return np.where(last - first < span, seen[last] > seen[first], np.where(stop - start >= span, within, around))
+
 
 def find_lines(texts: list[bytes]) -> Lines:
     """Cut texts into lines and hash the words of each."""
@@ -92,32 +134,15 @@ def find_lines(texts: list[bytes]) -> Lines:
     return Lines(words, hashes, owner, start, np.searchsorted(owner, np.arange(len(texts) + 1)))
 
 
-def extend(later: np.ndarray, earlier: np.ndarray, matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Line ranges of ``later`` that equal lines of ``earlier``, grown both ways from each match."""
-    out, reached = set(), {}
-    for p, q in sorted(matches):
-        if reached.get(p - q, -1) > p:
-            continue
-        back, ahead = min(p, q), min(len(later) - p, len(earlier) - q)
-        same = later[p - back : p + ahead] == earlier[q - back : q + ahead]
-        if same[back]:
-            breaks = np.flatnonzero(~same)
-            at = np.searchsorted(breaks, back)
-            first = breaks[at - 1] + 1 if at else 0
-            stop = breaks[at] if at < len(breaks) else len(same)
-            reached[p - q] = p - back + int(stop)
-            out.add((p - back + int(first), p - back + int(stop)))
-    return sorted(out)
-
-
-def repeated_passages(docs: DataFrame, run: int = 4, window: int = 7) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 36, run: int = 4, window: int = 7) -> DataFrame:
     """Line ranges that repeat earlier text: ``(doc_id, text_hash, cuts)``, one row per document that has some.
 
     Each cut holds its first line, the line after its last, and ``source``, the
-    id of the document with the earlier text.  Earlier is a lower ``doc_id``, or
-    a lower position in the same document.  Every repeated passage of at least
-    ``run + window - 1`` whole lines is found.  Documents with a null id or
-    without words take no part.
+    id of the first document with that text.  Earlier is a lower ``doc_id``, or
+    a lower position in the same document.  Cuts have ``min_words`` words or
+    little more and overlap; together they cover every repeated passage of at
+    least ``min_words`` words and ``run + window - 1`` whole lines.  Documents
+    with a null id or without words take no part.
     """
     serve_package(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -136,62 +161,57 @@ def repeated_passages(docs: DataFrame, run: int = 4, window: int = 7) -> DataFra
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             lines = find_lines(as_bytes(part.column("text")))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("text_hash"), lists(lines.hash.view(np.int64) >> 32, lines.ends, np.int32)], ["doc_id", "text_hash", "lines"]
-            )
+            start, stop = lines.runs(min_words)
+            places = part.column("places")
+            marks = np.unique(places.flatten().to_numpy() + np.repeat(lines.ends[:-1], places.value_lengths().to_numpy()))
+            near = lines.may_repeat(start, stop, marks, run, window)
+            start, stop = start[near], stop[near]
+            owner = lines.text[start]
+            ends, base = np.searchsorted(owner, np.arange(part.num_rows + 1)), lines.ends[owner]
+            columns = [lists(range_hashes(lines.hash, start, stop).view(np.int64), ends, np.int64), *(lists(x - base, ends, np.int32) for x in (start, stop))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), *columns], ["doc_id", "text_hash", "run", "from", "to"])
 
     prints = (
         written(texts.mapInArrow(fingerprints, "doc_id long, prints array<long>, lines array<int>"))
         .select("doc_id", F.explode(F.arrays_zip("prints", "lines")).alias("x"))
         .select(F.col("x.prints").alias("print"), "doc_id", F.col("x.lines").alias("line"))
     )
-    first = prints.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matches = written(
-        prints.join(first.select("print", F.col("first.doc_id").alias("source"), F.col("first.line").alias("from")), "print")
-        .where("doc_id > source or line > from")
-        .groupBy("doc_id", "source")
-        .agg(F.collect_set(F.struct("line", "from")).alias("matches"))
-    )
-    lines = written(
-        having(texts, "doc_id", matches.select("doc_id").union(matches.select("source")))
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .mapInArrow(hashed, "doc_id long, text_hash long, lines array<int>")
-    )
-    pairs = matches.join(lines.select(F.col("doc_id").alias("source"), F.col("lines").alias("earlier")), "source").join(lines, "doc_id")
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32()), ("source", pa.int64())]))
-        for batch in batches:
-            cuts = []
-            columns = [batch.column(c) for c in ("lines", "earlier", "matches", "source")]
-            for later, earlier, found, source in zip(*columns, strict=True):
-                later, earlier = (x.values.to_numpy() for x in (later, earlier))
-                spans = extend(later, earlier, [(m["line"], m["from"]) for m in found.as_py()])
-                cuts.append([{"from": a, "to": b, "source": source.as_py()} for a, b in spans])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(cuts, cut)], ["doc_id", "text_hash", "cuts"])
-
-    found = pairs.select("doc_id", "text_hash", "source", "matches", "lines", "earlier").mapInArrow(
-        grow, "doc_id long, text_hash long, cuts array<struct<from:int,to:int,source:long>>"
+    repeated = prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1")
+    few = few_ids(repeated.select("print"))
+    places = written(prints.join(repeated if few is None else few, "print").groupBy("doc_id").agg(F.collect_set("line").alias("places")))
+    runs = (
+        written(
+            having(texts, "doc_id", places.select("doc_id"))
+            .join(places, "doc_id")
+            .select("doc_id", F.xxhash64("text").alias("text_hash"), "text", "places")
+            .mapInArrow(hashed, "doc_id long, text_hash long, run array<long>, from array<int>, to array<int>")
+        )
+        .select("doc_id", "text_hash", F.explode(F.arrays_zip("run", "from", "to")).alias("x"))
+        .select("doc_id", "text_hash", "x.*")
     )
-    return found.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "from")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = written(first.select("run", "first"))
+    later = having(runs, "run", first.select("run")).join(first, "run").where("doc_id > first.doc_id or from > first.from")
+    return later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("from", "to", F.col("first.doc_id").alias("source"))).alias("cuts"))
 
 
-def without(texts: list[bytes], cuts: list[list[tuple[int, int, int]]], min_words: int) -> list[tuple[bytes, set[int]]]:
-    """Each text without the line ranges that have at least ``min_words`` words, and the sources of these."""
+def without(texts: list[bytes], cuts: list[list[tuple[int, int, int]]]) -> list[tuple[bytes, set[int]]]:
+    """Each text without the line ranges, and the sources of these."""
     lines, out = find_lines(texts), []
     for k, (text, ranges) in enumerate(zip(texts, cuts, strict=True)):
         base, last = lines.ends[k], lines.ends[k + 1]
-        kept, at, sources = [], 0, set()
-        for a, b, source in sorted(ranges):
-            stop_word = lines.word[base + b] if base + b < last else lines.words.first[k + 1]
-            if stop_word - lines.word[base + a] < min_words:
-                continue
-            sources.add(source)
-            start, end = (lines.words.start[lines.word[base + x]] - lines.words.offset[k] if base + x < last else len(text) for x in (a, b))
-            if start > at:
-                kept.append(text[at:start])
-            at = max(at, end)
-        out.append((b"".join([*kept, text[at:]]), sources))
+        joined: list[list[int]] = []
+        for a, b, _ in sorted(ranges):
+            if joined and a <= joined[-1][1]:
+                joined[-1][1] = max(b, joined[-1][1])
+            else:
+                joined.append([a, b])
+        kept, at = [], 0
+        for ends in joined:
+            start, end = (lines.words.start[lines.word[base + x]] - lines.words.offset[k] if base + x < last else len(text) for x in ends)
+            kept.append(text[at:start])
+            at = end
+        out.append((b"".join([*kept, text[at:]]), {source for _, _, source in ranges}))
     return out
 
 
@@ -206,7 +226,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 36) -> DataFrame:
     id.  A copied document is left empty.  See :func:`repeated_passages`.
     """
     docs = docs.drop("removed_bytes", "repeats_of")
-    cuts = written(repeated_passages(docs))
+    cuts = written(repeated_passages(docs, min_words))
     few = few_ids(cuts.select("doc_id"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     if few is None:
@@ -219,7 +239,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 36) -> DataFrame:
         found = []
         for part in slices([pa.RecordBatch.from_arrays([text, ranges], ["text", "ranges"])], "text"):
             listed = [[(x["from"], x["to"], x["source"]) for x in c or []] for c in part.column("ranges").to_pylist()]
-            found += without(as_bytes(part.column("text")), listed, min_words)
+            found += without(as_bytes(part.column("text")), listed)
         texts = pa.array([t for t, _ in found], pa.binary()).cast(pa.string())
         return pa.StructArray.from_arrays([texts, pa.array([sorted(s) for _, s in found], pa.list_(pa.int64()))], ["text", "sources"])
 

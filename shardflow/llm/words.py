@@ -108,3 +108,10 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         total = total * np.uint64(_BASE) + words.hash[k : k + count]
     at = np.flatnonzero(words.text[:count] == words.text[size - 1 :])
     return at, mix(total[at])
+
+
+def range_hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hash of each range of 64-bit ``values``; equal values in the same order have the same hash anywhere."""
+    powers, inverse = _powers(1 << max(19, len(values).bit_length()))
+    total = np.append(np.uint64(0), np.cumsum(values * powers[: len(values)], dtype=np.uint64))
+    return mix((total[stop] - total[start]) * inverse[start])

@@ -92,6 +92,19 @@ def test_repeated_passages_are_cut_once(docs):
     assert rows[4].text == before[4] and rows[8].text is None and rows[9].text == before[9] and rows[10].score == "kept"
 
 
+def test_passages_whose_parts_were_seen_apart(spark):
+    """Both halves of a passage stand in earlier documents, each too short to count there."""
+    rows, whole = [], {}
+    for k in range(40):
+        one, two = prose(1000 + k, 30), prose(2000 + k, 30)
+        for i, middle in enumerate((one, two, one + " " + two, one + " " + two)):
+            rows.append((4 * k + i, f"{prose(3000 + 4 * k + i, 40)}\n{middle}\n{prose(5000 + 4 * k + i, 40)}"))
+        whole[4 * k + 3] = 4 * k + 2
+    found = {r.doc_id: r for r in passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r.repeats_of for i, r in found.items() if r.removed_bytes} == {i: [source] for i, source in whole.items()}
+    assert all(len(found[i].text.split()) == 80 for i in whole)
+
+
 def test_contamination(spark, docs):
     items = spark.createDataFrame([(7, " ".join(prose(3, 300).upper().split()[20:60])), (8, "short"), (9, None), (None, "!?")], "item_id long, text string")
     rows = {r.doc_id: r for r in decontamination.contamination_report(docs, items).collect()}
