@@ -7,7 +7,7 @@ vectors, and each task's nearest are merged per query.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -50,6 +50,14 @@ def usable(ids: pa.Array, vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.n
     return out
 
 
+def closest(pairs: Iterable[tuple[float, int]], count: int) -> list[tuple[float, int]]:
+    """The ``count`` lowest pairs of distance and id; of a repeated id the nearest counts."""
+    best: dict[int, float] = {}
+    for distance, near in pairs:
+        best[near] = min(distance, best.get(near, distance))
+    return heapq.nsmallest(count, ((d, i) for i, d in best.items()))
+
+
 def nearest_in_tile(queries: Quantised, tile: Quantised, count: int, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Query index, ids and distances of the tile's vectors that may be among the ``count`` nearest.
 
@@ -60,6 +68,10 @@ def nearest_in_tile(queries: Quantised, tile: Quantised, count: int, reach: np.n
     slack = (queries.error[:, None] + tile.error) * (1 + 1e-9) + 1e-6 * (about + np.sqrt(queries.square)[:, None])
     own = queries.ids[:, None] == tile.ids
     upper = np.where(own, np.inf, about + slack)
+    order = np.argsort(tile.ids, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(tile.ids[order]) != 0))
+    if len(first) < len(order):  # repeated rows are one neighbour
+        upper = np.minimum.reduceat(upper[:, order], first, axis=1)
     if upper.shape[1] > count:
         reach = np.minimum(reach, np.partition(upper, count - 1, axis=1)[:, count - 1])
     near = (about - slack <= reach[:, None]) & ~own
@@ -72,8 +84,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = 10, block: int
     """``(query_id, rank, vec_id, score)``: the ``count`` nearest vectors of each query by Euclidean distance.
 
     Both tables have ``vec_id`` and ``embedding``.  Equal distances go to the
-    smaller id; a query isn't its own neighbour, and of repeated rows one
-    counts.  Vectors that are null, zero or hold null or non-finite components
+    smaller id; a query isn't its own neighbour, and of rows with the
+    same id the nearest counts.  Vectors that are null, zero or hold null or non-finite components
     take no part, and only vectors of the same dimension are compared.
 
     Queries go to the tasks in blocks of about ``block`` rows, each against all
@@ -104,8 +116,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = 10, block: int
                             some = Quantised(wanted.ids[part : part + TILE], wanted.vectors[part : part + TILE])
                             for q, near, distance in nearest_in_tile(some, tile, count, reach[size][part : part + TILE]):
                                 query = int(some.ids[q])
-                                pairs = set(best.get(query, [])) | set(zip(distance.tolist(), near.tolist(), strict=True))
-                                best[query] = heapq.nsmallest(count, pairs)
+                                best[query] = closest([*best.get(query, []), *zip(distance.tolist(), near.tolist(), strict=True)], count)
                                 if len(best[query]) == count:
                                     reach[size][part + q] = best[query][-1][0]
             flat = [(q, i, d) for q, pairs in best.items() for d, i in pairs]
@@ -116,7 +127,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = 10, block: int
         found = part if found is None else found.union(part)
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        pairs = heapq.nsmallest(count, set(zip(rows["score"], rows["vec_id"], strict=True)))
+        pairs = closest(zip(rows["score"], rows["vec_id"], strict=True), count)
         return pd.DataFrame(
             {"query_id": rows["query_id"].iloc[0], "rank": range(1, len(pairs) + 1), "vec_id": [i for _, i in pairs], "score": [d for d, _ in pairs]}
         )

@@ -134,6 +134,13 @@ def test_neighbours_equal_brute_force(spark):
         assert rows.sort_values("rank")["vec_id"].tolist() == [i for _, i in want]
 
 
+def test_repeated_vectors_are_one_neighbour(spark):
+    rows = [(0, [1.0, 0.0])] + [(i, [1.0, i / 10]) for i in range(1, 30) for _ in range(12)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = neighbours.nearest(table.where("vec_id = 0"), table).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 11))
+
+
 def test_classifiers_on_made_up_labels(spark):
     rows = [(i, prose(i, 60) if i % 3 else "### ".join(prose(i, 60).split())) for i in range(300)]
     rows = [(i, t + (" vile rotten vile" if i % 5 == 0 else "")) for i, t in rows]
