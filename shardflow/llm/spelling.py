@@ -1,14 +1,13 @@
 """Groups of spelling variants: words one insertion, deletion or replacement apart.
 
 A word is seen as the set of its letters, each with the number of its occurrence
-(``banana`` is a1 a2 a3 b1 n1 n2).  One edit changes at most two members of this set.  The possible
-members are dealt to six parts, so two near words agree in at least four of them.
-Every choice of four parts gives a signature; near words share one with
-certainty, so an equi-join on signatures finds all of them, and an exact comparison removes
-the rest.
-
-Two near words also agree in their first or in their second half.  Signatures that many
-words share are joined on a half as well, so no group of words is compared pair by pair.
+(``banana`` is a1 a2 a3 b1 n1 n2).  A replacement changes two members of this set, an insertion
+or deletion one.  The possible members are dealt to a few parts, two more than can
+differ, and every choice of two parts gives a signature.  So near words share one with
+certainty: an equi-join on signatures finds them all, and an exact comparison removes the rest.
+
+Words of equal length that are one replacement apart also agree in their first or second
+half, which goes into their signatures.  That keeps the groups small in which words are compared.
 """
 
 from __future__ import annotations
@@ -23,10 +22,7 @@ from pyspark.sql import functions as F
 
 from shardflow.llm.executors import serve_package
 from shardflow.llm.tables import written
-from shardflow.llm.words import mix
-
-PARTS = 6
-LARGE_GROUP = 20
+from shardflow.llm.words import mix, range_hashes
 
 #: Runs of Latin letters; only A-Z are lower-cased.
 RUNS = "([a-zÀ-ÿ]+)"
@@ -43,27 +39,34 @@ def word_counts(words: DataFrame, least: int = 3, shortest: int = 5) -> DataFram
     return long.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
 
 
+def part_signatures(members: np.ndarray, word: np.ndarray, words: int, distance: int) -> np.ndarray:
+    """For each word, hashes of every choice of two among ``distance + 2`` parts of its members."""
+    parts = np.zeros((words, distance + 2), dtype=np.uint64)  # the sum of a part's members stands for them
+    np.add.at(parts, (word, (members % np.uint64(distance + 2)).astype(np.int64)), mix(members))
+    choices = np.array(list(combinations(range(distance + 2), 2)))
+    return mix(parts[:, choices].sum(axis=2, dtype=np.uint64) + np.arange(len(choices), dtype=np.uint64))
+
+
 def signatures(words: list[str]) -> np.ndarray:
-    """For each word, hashes of every choice of all but two of the parts that its numbered letters are dealt to."""
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
-    word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+    """For each word, hashes of which near words share at least one."""
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    end = np.cumsum(sizes)
+    middle = end - sizes + sizes // 2
+    halves = np.stack([range_hashes(letters + 1, end - sizes, middle), ~range_hashes(letters + 1, middle, end)], axis=1)
+    word = np.repeat(np.arange(len(words)), sizes)
     order = np.lexsort((letters, word))
     letters, word = letters[order], word[order]
     first = np.append(True, (np.diff(letters) != 0) | (np.diff(word) != 0))[: len(letters)]
     place = np.arange(len(letters))
     number = place - np.maximum.accumulate(np.where(first, place, 0))
-    member = mix(letters.astype(np.uint64) << np.uint64(32) | number.astype(np.uint64))
-    parts = np.zeros((len(words), PARTS), dtype=np.uint64)  # the sum of a part's members stands for them
-    np.add.at(parts, (word, (member % np.uint64(PARTS)).astype(np.int64)), mix(member))
-    choices = np.array(list(combinations(range(PARTS), PARTS - 2)))
-    return mix(parts[:, choices].sum(axis=2, dtype=np.uint64) + np.arange(len(choices), dtype=np.uint64))
-
-
-def _halves(word: Column, size: Column) -> Column:
-    """Both ends of a word, cut as if it had ``size`` characters; it may have one more."""
-    cut = F.floor(size / 2).cast("int")
-    first = F.concat(F.lit("<"), F.substring(word, F.lit(1), cut))
-    return F.array(first, F.concat(F.lit(">"), F.substring(word, F.length(word) - size + cut + 1, size)))
+    members = mix(letters << np.uint64(32) | number.astype(np.uint64))
+    size = mix(sizes.astype(np.uint64))[:, None]
+    replaced = part_signatures(members, word, len(words), 2) + size
+    inserted = part_signatures(members, word, len(words), 1)
+    replaced = (replaced[:, :, None] ^ halves[:, None, :]).reshape(len(words), -1)
+    # Of two words of different lengths, both have a signature with the length of the shorter one.
+    return mix(np.concatenate([replaced, inserted ^ size, inserted ^ mix(sizes.astype(np.uint64) - np.uint64(1))[:, None]], axis=1))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -77,19 +80,12 @@ def near_words(words: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(found.ravel()))], ["word", "n", "signatures"])
 
     signed = words.select("word", "n").mapInArrow(sign, "word string, n long, signatures array<long>")
-    signed = written(signed.select("word", "n", F.length("word").alias("size"), F.explode("signatures").alias("signature")))
-    # The longer word of a pair, or either if they are equally long, looks for words of its own length and one less.
-    groups = signed.groupBy("signature", "size").agg(F.count(F.lit(1)).alias("words"))
-    ends = F.when(F.col("words") > LARGE_GROUP, _halves(F.col("word"), F.col("size"))).otherwise(F.array(F.lit("")))
-
-    def keyed(rows: DataFrame) -> DataFrame:
-        return rows.join(groups, ["signature", "size"]).select("signature", "size", F.explode(ends).alias("end"), "word", "n")
-
-    asking = keyed(signed.select("signature", "word", "n", F.explode(F.array("size", F.col("size") - 1)).alias("size")))
-    held = keyed(signed).withColumnsRenamed({"word": "near", "n": "near_n"})
-    found = asking.join(held, ["signature", "size", "end"]).where(F.levenshtein("word", "near", 1) == 1)
-    pairs = found.select("word", "n", "near", "near_n")
-    return pairs.union(pairs.select("near", "near_n", "word", "n")).distinct()
+    signed = signed.select("word", "n", F.explode("signatures").alias("signature"))
+    others = signed.withColumnsRenamed({"word": "near", "n": "near_n"})
+    found = signed.join(others.hint("merge"), "signature").where((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    pairs = found.select("word", "n", "near", "near_n").distinct()
+    back = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.select(F.inline(F.array(F.struct(*pairs.columns), back)))
 
 
 def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:

@@ -118,9 +118,7 @@ def near(a: str, b: str) -> bool:
     return len(a) == len(b) + 1 and any(a[:i] + a[i + 1 :] == b for i in range(len(a)))
 
 
-@pytest.mark.parametrize("large", [0, 20])
-def test_spelling_variants_equal_comparing_everything(spark, large, monkeypatch):
-    monkeypatch.setattr(spelling, "LARGE_GROUP", large)
+def test_spelling_variants_equal_comparing_everything(spark):
     rng = random.Random(7)
     # made-up words with few letters, so that many are near or anagrams of each other
     counts = {"".join(rng.choices("abé", k=rng.randint(1, 7))): rng.randint(1, 40) for _ in range(400)}
