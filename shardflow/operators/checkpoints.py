@@ -87,6 +87,18 @@ def highest_commits(commits: DataFrame) -> DataFrame:
     return c.groupBy(*KEY).agg(F.max_by("sequence_number", "_order").alias("checkpoint"))
 
 
+def passed_by_all(commits: DataFrame) -> DataFrame:
+    """Per stream and shard, the ``limit_key`` up to which every consumer of the stream has read.
+
+    The consumers of a stream are those with any commit for it.  A shard in which one of
+    them has no position gives no row.
+    """
+    positions = highest_commits(commits)
+    consumers = positions.select("prefix", "app_name", "stream_name").distinct().groupBy("stream_name").agg(F.count(F.lit(1)).alias("_all"))
+    shards = positions.groupBy(*SHARD).agg(F.count("checkpoint").alias("_have"), F.min(sequence_key("checkpoint")).alias("limit_key"))
+    return shards.join(consumers, "stream_name").filter("_have = _all").select(*SHARD, "limit_key")
+
+
 def export_state(commits: DataFrame) -> DataFrame:
     """State nodes (path, json) holding the highest committed position of every shard.
 

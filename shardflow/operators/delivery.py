@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from shardflow.functions.keys import sequence_key
 from shardflow.operators.scan import before_in_order, rank_in_order
 from shardflow.session import checkpointed
+from shardflow.sources.tables import distinct_records
 
 DEFAULT_RETRY_LIMIT = 3
 
@@ -256,6 +257,26 @@ def retry_backlog(status: DataFrame, receipts: DataFrame, records: DataFrame) ->
     )
 
 
+def lost_records(positions: DataFrame, status: DataFrame, records: DataFrame) -> DataFrame:
+    """Landed records that a consumer's checkpoint has passed although they were never acked or skipped.
+
+    ``positions`` has ``checkpoint`` per prefix, app, stream and shard.  Each consumer is held to the records from its
+    first one with a status on.  ``status`` is the record's, or ``never_emitted``.  Ids
+    are compared first, so only the lost records' payloads move.
+    """
+    first = status.groupBy(*SHARD).agg(F.min(sequence_key("sequence_number")).alias("_first"))
+    spans = positions.filter(F.col("checkpoint").isNotNull()).join(first, SHARD).select("prefix", *SHARD, "_first", sequence_key("checkpoint").alias("_last"))
+    landed = records.select("stream_name", "shard_id", "sequence_number").distinct()
+    passed = landed.join(spans, ["stream_name", "shard_id"]).filter(sequence_key("sequence_number").between(F.col("_first"), F.col("_last")))
+    lost = (
+        passed.join(status.select(*RECORD, "status"), RECORD, "left")
+        .filter(F.col("status").isNull() | ~is_resolved())
+        .select("prefix", *RECORD, F.coalesce("status", F.lit("never_emitted")).alias("status"))
+    )
+    payloads = distinct_records(records, "partition_key", "data")
+    return lost.join(payloads, ["stream_name", "shard_id", "sequence_number"]).select("prefix", *RECORD, "status", "partition_key", "data")
+
+
 def duplicate_deliveries(receipts: DataFrame, status: DataFrame) -> DataFrame:
     """Records emitted more than once (distinct emit receipts), with their status."""
     emits = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key, shard_index
-from shardflow.operators.scan import rank_in_order
+from shardflow.operators.scan import rank_in_many_groups, rank_in_order
 from shardflow.sources.tables import RECORD_ID, distinct_records
 
 SHARD = ["stream_name", "shard_id"]
@@ -98,3 +98,22 @@ def route_by_key(records: DataFrame, n: int) -> DataFrame:
         .sortWithinPartitions("stream_name", "shard_id", "_key")
         .select("stream_name", "shard_id", "sequence_number", "partition_key", "task")
     )
+
+
+def key_order(records: DataFrame, generations: DataFrame) -> DataFrame:
+    """The place of every distinct record among all records of its partition key, across shards.
+
+    A key moves to other shards when its shard is split or merged.  Records of shards of an
+    earlier generation (stream_name, shard_id, generation) come first, so a parent's before its
+    children's; then shard index and sequence number decide.  A shard of no known generation counts as
+    the first.  Narrow rows are ranked in slices, so a hot key does not end up in one task.
+    """
+    ids = with_sequence_key(distinct_records(records, "partition_key"))
+    known = generations.select(*SHARD, F.col("generation").alias("_generation"))
+    ids = ids.join(known, SHARD, "left").withColumns(
+        {"_generation": F.coalesce("_generation", F.lit(0)), "_index": shard_index("shard_id")}
+    )
+    order = ["_generation", "_index", "_key", "shard_id", "sequence_number"]
+    return rank_in_many_groups(ids, ["stream_name", "partition_key"], order, "key_order").select(
+        *RECORD_ID, "partition_key", "key_order"
+    )

@@ -6,7 +6,7 @@ is ``skipped`` and set aside as a dead letter so that the rest continue.
 Two forms:
 
 * a Python function ``fn(record: dict, attempt: int)`` that returns a value
-  or raises, run over Arrow batches with ``mapInPandas``; each record is
+  or raises, run over Arrow batches with ``mapInArrow``; each record is
   retried inside its batch, so one failing record never fails or repeats
   the task;
 * a deterministic check given as column expressions (an error message
@@ -24,10 +24,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shardflow.session import ship_package
 
@@ -69,10 +70,12 @@ def process_with_retry(
         + [T.StructField("result", result_type), OUTCOME_FIELDS[2]]
     )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    result_arrow = to_arrow_type(result_type)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             attempts, status, result, error = [], [], [], []
-            for rec in pdf.to_dict("records"):
+            for rec in batch.to_pylist():
                 last_error = None
                 for attempt in range(1, limit + 2):
                     try:
@@ -90,14 +93,32 @@ def process_with_retry(
                     status.append("skipped")
                     result.append(None)
                     error.append(last_error)
-            out = pdf.copy()
-            out["attempts"] = attempts
-            out["status"] = status
-            out["result"] = pd.Series(result, dtype=object)
-            out["error"] = error
-            yield out
-
-    return records.select(*cols).mapInPandas(run, out_schema)
+            added = [pa.array(attempts, pa.int32()), pa.array(status, pa.string()), pa.array(result, result_arrow), pa.array(error, pa.string())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], out_schema.names)
+
+    return records.select(*cols).mapInArrow(run, out_schema)
+
+
+def call_once(records: DataFrame, fn: Callable[[dict[str, Any], int], Any]) -> DataFrame:
+    """Call ``fn`` once on each record, with its ``attempt`` number; adds ``failed``.
+
+    Rows keep their partitions and their order, and are called in it.
+    """
+    ship_package(records.sparkSession)
+
+    def failed(row: dict[str, Any]) -> bool:
+        try:
+            fn(row, row["attempt"])
+        except Exception:  # the user's function may raise anything
+            return True
+        return False
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outcome = pa.array([failed(row) for row in batch.to_pylist()], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*batch.columns, outcome], [*batch.schema.names, "failed"])
+
+    return records.mapInArrow(run, T.StructType([*records.schema.fields, T.StructField("failed", T.BooleanType())]))
 
 
 def process_deterministic(

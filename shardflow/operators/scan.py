@@ -88,6 +88,27 @@ def rank_in_order(
     return df.join(ranked.select(*group, *ids, name), [*group, *ids])
 
 
+def rank_in_many_groups(
+    df: DataFrame, group: list[str], order: list[str | Column], name: str = "rank", partitions: int | None = None
+) -> DataFrame:
+    """As :func:`rank_in_order`, where groups may be as many as rows, such as partition keys.
+
+    Rows are numbered within their slice and group.  Only a group that a slice border cuts needs more, so
+    the summary that is broadcast has at most one row per slice.
+    """
+    sliced = _sliced(df, group, order, partitions)
+    runs = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    cut = runs.withColumn("_before", F.sum("_n").over(earlier)).filter(F.col("_before") > 0).drop("_n")
+    local = F.row_number().over(Window.partitionBy("_slice", *group).orderBy("_pos"))
+    return (
+        sliced.withColumn("_local", local)
+        .join(F.broadcast(cut), ["_slice", *group], "left")
+        .withColumn(name, (F.col("_local") + F.coalesce("_before", F.lit(0))).cast("bigint"))
+        .drop("_mid", "_slice", "_pos", "_local", "_before")
+    )
+
+
 def before_in_order(
     df: DataFrame,
     group: list[str],

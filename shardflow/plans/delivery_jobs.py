@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key
 from shardflow.operators import delivery as dv
+from shardflow.operators import sinks
+from shardflow.operators.checkpoints import highest_commits
 from shardflow.session import checkpointed
 from shardflow.sources.tables import distinct_records, read_table
+from shardflow.streaming.runner import work_dir
 
 
 def _status(spark: SparkSession, tables_dir: str, *, timings: bool = False) -> DataFrame:
@@ -34,6 +37,18 @@ def retry_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.retry_backlog(_status(spark, tables_dir), receipts, records)
 
 
+def redeliver_lost_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records that a consumer's checkpoint passed although they were never acked or skipped.
+
+    They are written with their payloads to ``redeliver``, below ``out_dir`` or a new work folder.
+    """
+    out_dir = out_dir or work_dir(spark, "redeliver_lost_records")
+    positions = highest_commits(read_table(spark, tables_dir, "checkpoint_commits"))
+    status = checkpointed(_status(spark, tables_dir).select(*dv.RECORD, "status"))
+    lost = dv.lost_records(positions, status, read_table(spark, tables_dir, "shard_records"))
+    return sinks.saved(lost, f"{out_dir}/redeliver", ["stream_name"])
+
+
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records emitted more than once, as after a crash and restart."""
     receipts = read_table(spark, tables_dir, "delivery_receipts")

@@ -960,6 +960,81 @@ SELECT listing_id, CASE WHEN len(shards) = 0 THEN 'gap' ELSE 'overlap' END AS ki
 FROM cov WHERE len(shards) <> 1
 """
 
+REPLAY_IN_KEY_ORDER_SQL = f"""
+WITH generation AS ({SHARD_GENERATION_SQL}),
+recs AS (
+  SELECT stream_name, shard_id, sequence_number, any_value(partition_key) AS partition_key, any_value(data) AS data
+  FROM shard_records GROUP BY 1, 2, 3
+)
+SELECT r.stream_name, r.partition_key,
+       row_number() OVER (PARTITION BY r.stream_name, r.partition_key
+                          ORDER BY coalesce(g.generation, 0), {_shard_index('r.shard_id')}, {_key('r.sequence_number')}) AS key_order,
+       r.shard_id, r.sequence_number, r.data
+FROM recs r LEFT JOIN generation g ON g.stream_name = r.stream_name AND g.shard_id = r.shard_id
+"""
+
+_POSITIONS_CTE = f"""
+positions AS (
+  SELECT prefix, app_name, stream_name, shard_id, max({_key('sequence_number')}) AS k
+  FROM checkpoint_commits WHERE sequence_number <> '' GROUP BY ALL
+)"""
+
+TRIM_LANDED_RECORDS_SQL = f"""
+WITH {_POSITIONS_CTE},
+consumers AS (SELECT DISTINCT prefix, app_name, stream_name FROM checkpoint_commits)
+SELECT r.* FROM shard_records r
+WHERE NOT EXISTS (SELECT 1 FROM consumers c WHERE c.stream_name = r.stream_name)
+   OR EXISTS (
+     SELECT 1 FROM consumers c LEFT JOIN positions p
+       ON p.prefix = c.prefix AND p.app_name = c.app_name AND p.stream_name = c.stream_name AND p.shard_id = r.shard_id
+     WHERE c.stream_name = r.stream_name AND (p.k IS NULL OR p.k < {_key('r.sequence_number')})
+   )
+"""
+
+APPEND_LANDINGS_SQL = f"""
+WITH recs AS (
+  SELECT stream_name, shard_id, sequence_number, any_value(partition_key) AS partition_key, any_value(data) AS data,
+         min(landed_at) AS landed_at
+  FROM shard_records GROUP BY 1, 2, 3
+)
+SELECT *, CAST(landed_at AS DATE) AS landing_date,
+       row_number() OVER (PARTITION BY stream_name, shard_id
+                          ORDER BY CAST(landed_at AS DATE), {_key('sequence_number')}, sequence_number) AS arrival_no
+FROM recs
+"""
+
+LAND_PULL_ROUNDS_SQL = """
+WITH found AS (
+  SELECT q.stream_name, q.shard_id, p.request_id, p.call_no, p.called_at, unnest(p.records) AS r
+  FROM pull_pages p JOIN pull_requests q USING (request_id) WHERE p.outcome = 'page'
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stream_name, shard_id, r.sequence_number
+                               ORDER BY called_at, request_id, call_no) AS n
+  FROM found WHERE r.sequence_number IS NOT NULL
+)
+SELECT stream_name, shard_id, r.sequence_number AS sequence_number, r.partition_key AS partition_key, r.data AS data,
+       request_id, call_no, CAST(called_at AS DATE) AS landing_date
+FROM ranked WHERE n = 1
+"""
+
+REDELIVER_LOST_RECORDS_SQL = f"""
+WITH {STATUS_CTE}, {_POSITIONS_CTE},
+first_seen AS (SELECT app_name, stream_name, shard_id, min({_key('sequence_number')}) AS f FROM status GROUP BY ALL),
+recs AS (
+  SELECT stream_name, shard_id, sequence_number, any_value(partition_key) AS partition_key, any_value(data) AS data
+  FROM shard_records GROUP BY 1, 2, 3
+)
+SELECT p.prefix, p.app_name, r.stream_name, r.shard_id, r.sequence_number, coalesce(s.status, 'never_emitted') AS status,
+       r.partition_key, r.data
+FROM positions p
+JOIN first_seen USING (app_name, stream_name, shard_id)
+JOIN recs r ON r.stream_name = p.stream_name AND r.shard_id = p.shard_id AND {_key('r.sequence_number')} BETWEEN f AND k
+LEFT JOIN status s ON s.app_name = p.app_name AND s.stream_name = r.stream_name AND s.shard_id = r.shard_id
+                  AND s.sequence_number = r.sequence_number
+WHERE s.status IS NULL OR s.status NOT IN ('acked', 'skipped')
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "delivery_status": DELIVERY_STATUS_SQL,
     "safe_checkpoint": SAFE_CHECKPOINT_SQL,
@@ -1012,4 +1087,9 @@ ORACLE_SQL: dict[str, str] = {
     "unresolved_age": UNRESOLVED_AGE_SQL,
     "shard_key_skew": SHARD_KEY_SKEW_SQL,
     "hash_range_coverage": HASH_RANGE_COVERAGE_SQL,
+    "replay_in_key_order": REPLAY_IN_KEY_ORDER_SQL,
+    "trim_landed_records": TRIM_LANDED_RECORDS_SQL,
+    "append_landings": APPEND_LANDINGS_SQL,
+    "land_pull_rounds": LAND_PULL_ROUNDS_SQL,
+    "redeliver_lost_records": REDELIVER_LOST_RECORDS_SQL,
 }

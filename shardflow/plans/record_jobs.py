@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardflow.functions.keys import sequence_key
 from shardflow.functions.text import message_id, message_id_sequence, message_id_shard
-from shardflow.functions.time import utc_date
-from shardflow.operators import ordering, pulls, schemes, sinks, stats
+from shardflow.functions.time import on_utc_day, utc_date
+from shardflow.operators import checkpoints, ordering, pulls, schemes, shards, sinks, stats
 from shardflow.sources import landing
-from shardflow.sources.tables import distinct_records, read_table
+from shardflow.sources.tables import RECORD_ID, distinct_records, read_or_empty, read_table
 from shardflow.streaming.runner import work_dir
 
 DEFAULT_STREAM = "telemetry-ingest"
@@ -190,11 +193,13 @@ def append_landings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Each record is there once, with the day it first arrived and its number among
     the arrivals of its shard.  The table is kept below ``out_dir`` or a new work folder.
     """
-    table = f"{out_dir or work_dir(spark, 'append_landings')}/records"
-    raw = _records(spark, tables_dir)
-    days = raw.select(utc_date("landed_at").alias("day")).distinct().orderBy("day").collect()
-    for (day,) in days:
-        landing.append_landing(raw.filter(utc_date("landed_at").eqNullSafe(F.lit(day))), table, str(day))
+    out_dir = out_dir or work_dir(spark, "append_landings")
+    table, arrivals = f"{out_dir}/records", f"{out_dir}/arrivals-{uuid.uuid4().hex}"
+    raw = _records(spark, tables_dir).withColumn("day", utc_date("landed_at").cast("string"))
+    raw.write.partitionBy("day").parquet(arrivals)  # once, so that each landing reads its day alone
+    by_day = spark.read.schema(raw.schema).parquet(arrivals)
+    for (day,) in by_day.select("day").distinct().orderBy("day").collect():
+        landing.append_landing(by_day.filter(F.col("day").eqNullSafe(F.lit(day))).drop("day"), table, day)
     return landing.landed_records(spark, table).select(
         "stream_name",
         "shard_id",
@@ -215,10 +220,71 @@ def shard_pull(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     requests = read_table(spark, tables_dir, "pull_requests")
     pages = read_table(spark, tables_dir, "pull_pages")
     table = f"{out_dir or work_dir(spark, 'shard_pull')}/records"
-    landing.append_landing(pulls.pulled_records(requests, pages), table, "pulled")
+    landing.append_landing(pulls.pulled_records(requests, pages), table)
     return pulls.next_positions(requests, pages)
 
 
+def land_pull_rounds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every record that pulls fetched, landed round by round, with the call that brought it first.
+
+    A round is a UTC day of calls.  It lands its new records in ``records`` and then stores each
+    request's progress and next position in ``ledger``, below ``out_dir`` or a new work folder.  A run
+    goes on from the last round in the ledger, which may have gained calls since; after a
+    crash within a round, that round is landed again and adds only what is missing.
+    """
+    out_dir = out_dir or work_dir(spark, "land_pull_rounds")
+    table, ledger = f"{out_dir}/records", f"{out_dir}/ledger"
+    requests, pages = read_table(spark, tables_dir, "pull_requests"), read_table(spark, tables_dir, "pull_pages")
+
+    def stored() -> DataFrame:
+        return read_or_empty(spark, ledger, f"{pulls.POSITIONS}, batch_id bigint")
+
+    rounds = [r["batch_id"] for r in stored().select("batch_id").distinct().orderBy("batch_id").collect()]
+    before = rounds[-2] if len(rounds) > 1 else -1  # the last one is landed again
+    for (day,) in pages.select(utc_date("called_at").alias("day")).distinct().orderBy("day").collect():
+        number = int(f"{day:%Y%m%d}")
+        if number <= before:
+            continue
+        calls = pages.filter(on_utc_day("called_at", day))
+        landing.append_records(pulls.first_fetches(requests, calls), table)
+        progress = pulls.joined_progress(stored().filter(F.col("batch_id") == before), pulls.call_progress(calls))
+        sinks.write_batch(pulls.positions_after(requests, progress), ledger, number)
+        before = number
+    found = landing.landed_records(spark, table, "request_id bigint, call_no int")
+    return found.select(*RECORD_ID, "partition_key", "data", "request_id", "call_no", utc_date("first_landed_at").alias("landing_date"))
+
+
+def replay_in_key_order(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All records, each partition key's in order across the splits and merges of its shards.
+
+    The replay is written to ``replay`` below ``out_dir`` or a new work folder: read file by file,
+    it gives the records of every key in this order.
+    """
+    out_dir = out_dir or work_dir(spark, "replay_in_key_order")
+    records = _records(spark, tables_dir)
+    order = ordering.key_order(records, shards.generations(read_table(spark, tables_dir, "shard_listing")))
+    columns = ["stream_name", "partition_key", "key_order", "shard_id", "sequence_number", "data"]
+    place = columns[:3]
+    replay = order.join(distinct_records(records, "data"), RECORD_ID).select(*columns)
+    return sinks.saved(replay.repartitionByRange(*place).sortWithinPartitions(*place), f"{out_dir}/replay")
+
+
+def trim_landed_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The landed rows that some consumer still needs, exactly as stored.
+
+    They are written to ``records``, and the number of rows deleted per shard to ``deleted``, below ``out_dir``
+    or a new work folder.  To trim a growing table in place use :func:`shardflow.sources.landing.trim_landed`.
+    """
+    out_dir = out_dir or work_dir(spark, "trim_landed_records")
+    records = _records(spark, tables_dir)
+    limits = checkpoints.passed_by_all(read_table(spark, tables_dir, "checkpoint_commits"))
+    marked = records.join(limits, ["stream_name", "shard_id"], "left")
+    passed = F.coalesce(sequence_key("sequence_number") <= F.col("limit_key"), F.lit(False))
+    deleted = marked.filter(passed).groupBy("stream_name", "shard_id").agg(F.count(F.lit(1)).alias("deleted"))
+    sinks.write_table(deleted, f"{out_dir}/deleted")
+    return sinks.saved(marked.filter(~passed).select(*records.columns), f"{out_dir}/records")
+
+
 def shard_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shard's share of its stream and the share of its hottest key."""
     return stats.shard_key_skew(_records(spark, tables_dir))

@@ -7,8 +7,10 @@ late, with a lower sequence number, still comes after it.  Each micro-batch
 takes at most ``max_records_per_shard`` records of every shard, so a hot shard
 cannot starve the others and a task reads a bounded slice of one shard.
 
-Planning a batch reads the table's file list, one row per shard and file;
+Planning a batch reads what the table's log has gained since the last one;
 records are read by the executors, with the range pushed into the Parquet reader.
+A shard may also start after a sequence number (``start_after``): records up to it
+are left out wherever they arrive, and files that hold no others are not opened.
 
 Python stream readers are not told where a restarted query stands, so the
 end offset of every committed batch is also kept in ``offsets_path``; the
@@ -23,7 +25,7 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -46,14 +48,22 @@ def _filesystem(path: str) -> tuple[Any, str]:
 
 
 class _ShardSlice(InputPartition):
-    """Records of one shard with ``start < arrival_no <= end``."""
+    """Records of one shard with ``start < arrival_no <= end`` and a sequence key above ``after``."""
 
-    def __init__(self, stream: str, shard: str, files: list[str], start: int, end: int):
+    def __init__(self, stream: str, shard: str, files: list[str], start: int, end: int, after: str):
         self.stream = stream
         self.shard = shard
         self.files = files
         self.start = start
         self.end = end
+        self.after = after
+
+
+class _LandedFile(NamedTuple):
+    first_no: int
+    last_no: int
+    high_key: str
+    file: str
 
 
 class ShardStreamReader(DataSourceStreamReader):
@@ -66,6 +76,9 @@ class ShardStreamReader(DataSourceStreamReader):
         if self.initial not in ("TRIM_HORIZON", "LATEST"):
             raise ValueError(f"unknown initial position {self.initial}")
         self.offsets_path = options.get("offsets_path")
+        self.start_after: dict[str, str] = json.loads(options.get("start_after", "{}"))
+        self._landed: dict[str, list[_LandedFile]] = defaultdict(list)
+        self._log_files: set[str] = set()
         self._last_end: dict[str, int] | None = None
         self._initial: dict | None = None
 
@@ -78,7 +91,7 @@ class ShardStreamReader(DataSourceStreamReader):
         try:
             with filesystem.open_input_stream(p) as f:
                 return json.loads(f.read().decode("utf-8"))["shards"]
-        except (FileNotFoundError, OSError):
+        except FileNotFoundError:
             return None
 
     def _store_committed(self, shards: dict[str, int]) -> None:
@@ -92,19 +105,28 @@ class ShardStreamReader(DataSourceStreamReader):
             f.write(json.dumps({"shards": shards}, sort_keys=True).encode("utf-8"))
         filesystem.move(tmp, p)
 
-    def _files(self) -> dict[str, list[tuple[int, int, str]]]:
-        """First and last arrival number and address of every landed file, by ``stream/shard``."""
-        import pyarrow.dataset as ds
+    def _files(self) -> dict[str, list[_LandedFile]]:
+        """The landed files of every ``stream/shard`` that may hold undelivered records."""
+        import pyarrow.parquet as pq
+        from pyarrow import fs
 
         filesystem, base = _filesystem(self.path)
-        out = defaultdict(list)
-        try:
-            rows = ds.dataset(f"{base}/files", format="parquet", filesystem=filesystem).to_table()
-        except FileNotFoundError:
-            return out
-        for row in rows.to_pylist():
-            out[f"{row['stream_name']}/{row['shard_id']}"].append((row["first_no"], row["last_no"], row["file"]))
-        return out
+        log = filesystem.get_file_info(fs.FileSelector(f"{base}/log", allow_not_found=True))
+        for part in log:
+            if part.path in self._log_files or not part.base_name.endswith(".parquet") or part.base_name.startswith((".", "_")):
+                continue
+            self._log_files.add(part.path)
+            rows = pq.read_table(part.path, filesystem=filesystem, partitioning=None).to_pylist()
+            replaced = {r["file"] for r in rows if r["kind"] == "replaced"}
+            if replaced:
+                for shard, files in self._landed.items():
+                    self._landed[shard] = [f for f in files if f.file not in replaced]
+            for r in rows:
+                if r["kind"] == "landed":
+                    self._landed[f"{r['stream_name']}/{r['shard_id']}"].append(
+                        _LandedFile(r["first_no"], r["last_no"], r["high_key"], r["file"])
+                    )
+        return self._landed
 
     # -- stream reader API --------------------------------------------------
 
@@ -112,7 +134,7 @@ class ShardStreamReader(DataSourceStreamReader):
         if self._initial is None:
             tips: dict[str, int] = {}
             if self.initial == "LATEST":
-                tips = {s: max(last for _, last, _ in f) for s, f in self._files().items()}
+                tips = {s: max(f.last_no for f in files) for s, files in self._files().items() if files}
             self._initial = {"shards": tips}
         return self._initial
 
@@ -127,7 +149,8 @@ class ShardStreamReader(DataSourceStreamReader):
             base = self.initialOffset()["shards"]
         end = dict(base)
         for shard, files in self._files().items():
-            end[shard] = min(base.get(shard, 0) + self.cap, max(last for _, last, _ in files))
+            done = base.get(shard, 0)
+            end[shard] = max(done, min(done + self.cap, max((f.last_no for f in files), default=done)))
         return {"shards": end}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
@@ -136,9 +159,10 @@ class ShardStreamReader(DataSourceStreamReader):
         parts: list[InputPartition] = []
         for shard, stop in sorted(end["shards"].items()):
             begin = start.get("shards", {}).get(shard, 0)
-            files = [f for first, last, f in landed[shard] if first <= stop and last > begin]
+            after = self.start_after.get(shard, "")
+            files = [f.file for f in landed[shard] if f.first_no <= stop and f.last_no > begin and f.high_key > after]
             if stop > begin and files:
-                parts.append(_ShardSlice(*shard.split("/", 1), files, begin, stop))
+                parts.append(_ShardSlice(*shard.split("/", 1), files, begin, stop, after))
         return parts
 
     def read(self, partition: _ShardSlice) -> Iterator[Any]:
@@ -155,7 +179,8 @@ class ShardStreamReader(DataSourceStreamReader):
             filter=(ds.field("stream_name") == stream)
             & (ds.field("shard_id") == shard)
             & (number > partition.start)
-            & (number <= partition.end),
+            & (number <= partition.end)
+            & (ds.field("sequence_key") > partition.after),
         ).sort_by("arrival_no")
         n = table.num_rows
         landed = table.column("first_landed_at")
@@ -182,14 +207,17 @@ class ShardStreamReader(DataSourceStreamReader):
     def commit(self, end: dict) -> None:
         self._last_end = dict(end["shards"])
         self._store_committed(end["shards"])
+        for shard, files in self._landed.items():
+            self._landed[shard] = [f for f in files if f.last_no > end["shards"].get(shard, 0)]
 
 
 class ShardTableSource(DataSource):
     """``spark.readStream.format("shardflow_shards")`` over a growing record table.
 
     Options: ``path`` (the table), ``max_records_per_shard`` (default
-    10000), ``initial_position`` (TRIM_HORIZON or LATEST) and
-    ``offsets_path`` (a file next to the query's checkpoint).
+    10000), ``initial_position`` (TRIM_HORIZON or LATEST), ``start_after`` (JSON:
+    sequence keys by ``stream/shard``) and ``offsets_path`` (a file next to the
+    query's checkpoint).
     """
 
     @classmethod
@@ -221,11 +249,14 @@ def read_stream(
     offsets_path: str,
     max_records_per_shard: int = 10000,
     initial_position: str = "TRIM_HORIZON",
+    start_after: dict[str, str] | None = None,
 ) -> Any:
     """Unbounded read of every shard of a growing table, one offset per shard.
 
     ``offsets_path`` is a file next to the query's checkpoint that keeps the
-    last committed end offset across restarts.
+    last committed end offset across restarts.  ``start_after`` gives, by
+    ``stream/shard``, the :func:`~shardflow.functions.keys.sequence_key` that a shard's
+    records must exceed; it must stay the same across restarts.
     """
     register(spark)
     return (
@@ -234,5 +265,6 @@ def read_stream(
         .option("max_records_per_shard", str(max_records_per_shard))
         .option("initial_position", initial_position)
         .option("offsets_path", offsets_path)
+        .option("start_after", json.dumps(start_after or {}))
         .load()
     )

@@ -19,6 +19,10 @@ pull_pages          the service's recorded answers, one row per call
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,6 +164,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A Parquet table that a job writes as it goes; empty before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
     """One row per record (stream, shard, sequence number), repeated landings once.
 
@@ -199,3 +213,19 @@ def read_shards(
     if shard_ids is not None:
         records = records.filter(F.col("shard_id").isin(list(shard_ids)))
     return records
+
+
+def one_per_task(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` without those that repeat an earlier one's ``keys`` in the same Arrow batch of a task.
+
+    A stream deduplicates by sending all copies of a record to one task.  Reduced like this first, a
+    flood of copies arrives there as a few rows.
+    """
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.table([*(batch.column(k) for k in keys), pa.array(range(batch.num_rows))], [*keys, "_at"])
+            first = ids.group_by(keys).aggregate([("_at", "min")]).column("_at_min").sort()
+            yield batch if len(first) == batch.num_rows else batch.take(first.combine_chunks())
+
+    return rows.mapInArrow(reduce, rows.schema)

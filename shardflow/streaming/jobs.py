@@ -14,8 +14,6 @@ takes the newest row of every key (merge on read).
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +23,10 @@ from shardflow.functions.text import strict_utf8
 from shardflow.operators import delivery as dv
 from shardflow.operators import retry, schemes, sinks
 from shardflow.plans.retry_jobs import payload_length
+from shardflow.session import ship_package
 from shardflow.sources import landing, shard_source
-from shardflow.sources.tables import RECORD_ID, read_table
-from shardflow.streaming.runner import run_to_end, table_stream, work_dir
+from shardflow.sources.tables import RECORD_ID, one_per_task, read_table
+from shardflow.streaming.runner import in_parts, run_to_end, run_with_restart, table_stream, work_dir
 
 
 def latest_rows(path: str, spark: SparkSession, keys: list[str], upto: int | None = None) -> DataFrame:
@@ -43,10 +42,16 @@ def latest_rows(path: str, spark: SparkSession, keys: list[str], upto: int | Non
     )
 
 
+def first_landings(records: DataFrame) -> DataFrame:
+    """A record stream with repeated landings dropped; the ids seen are kept in state."""
+    ship_package(records.sparkSession)
+    return one_per_task(records, RECORD_ID).dropDuplicates(RECORD_ID)
+
+
 def land(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """Land the record table under ``work``, with arrival numbers, for the shard source; returns its path."""
+    """Land what the record table has gained under ``work``, with arrival numbers, for the shard source; returns its path."""
     path = f"{work}/landed"
-    landing.append_landing(read_table(spark, tables_dir, "shard_records"), path, "all")
+    landing.append_landing(read_table(spark, tables_dir, "shard_records"), path)
     return path
 
 
@@ -102,24 +107,20 @@ def stream_consume_restart(
     """
     work = work or work_dir(spark, "stream_consume_restart")
     sink = f"{work}/sink"
-    checkpoint = f"{work}/checkpoint"
+    source = in_parts(spark, tables_dir, "shard_records", work, "landed_at")
 
     def writer():
-        stream = table_stream(spark, tables_dir, "shard_records", files_per_batch).dropDuplicates(RECORD_ID)
+        stream = first_landings(table_stream(spark, source, "shard_records", files_per_batch))
         return _decoded(stream).writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, sink, i))
 
-    first = writer().option("checkpointLocation", checkpoint).start()
-    while first.isActive and not first.recentProgress:
-        time.sleep(0.1)
-    first.stop()
-    run_to_end(writer(), checkpoint)
+    run_with_restart(writer, f"{work}/checkpoint")
     return spark.read.parquet(sink).drop("batch_id")
 
 
 def stream_dedup_records(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The record stream with repeated landings dropped, seen ids kept in state."""
     work = work or work_dir(spark, "stream_dedup_records")
-    stream = table_stream(spark, tables_dir, "shard_records").dropDuplicates(RECORD_ID)
+    stream = first_landings(table_stream(spark, tables_dir, "shard_records"))
     sink = f"{work}/sink"
     run_to_end(
         stream.writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, sink, i)),
@@ -134,8 +135,7 @@ def stream_shard_counts(spark: SparkSession, tables_dir: str, work: str | None =
     """Running per-shard distinct records, payload bytes and highest sequence number."""
     work = work or work_dir(spark, "stream_shard_counts")
     stream = (
-        table_stream(spark, tables_dir, "shard_records")
-        .dropDuplicates(RECORD_ID)
+        first_landings(table_stream(spark, tables_dir, "shard_records"))
         .groupBy("stream_name", "shard_id")
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -210,7 +210,7 @@ def stream_retry_dead_letters(
     copy, each replacing its own ``batch_id`` partition on a retry.
     """
     work = work or work_dir(spark, "stream_retry_dead_letters")
-    stream = table_stream(spark, tables_dir, "shard_records").dropDuplicates(RECORD_ID)
+    stream = first_landings(table_stream(spark, tables_dir, "shard_records"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         recs = batch.select(*RECORD_ID, "partition_key", "data")

@@ -7,12 +7,14 @@ survive the loss of any executor or of the driver host.
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shardflow.sources.tables import SCHEMAS
+from shardflow.sources.tables import SCHEMAS, read_or_empty, read_table
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -42,6 +44,19 @@ def table_stream(
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.[p]arquet")
 
 
+def in_parts(spark: SparkSession, tables_dir: str, name: str, work: str, order: str) -> str:
+    """A folder in which table ``name`` has several part files, so that a stream can take it in batches.
+
+    That is ``tables_dir`` itself, unless the table there is a single file; then it is
+    copied once to ``work``, in ``order``.
+    """
+    table = read_table(spark, tables_dir, name)
+    if len(table.inputFiles()) != 1:
+        return tables_dir
+    table.repartitionByRange(4, order).sortWithinPartitions(order).write.mode("ignore").parquet(f"{work}/parts/{name}.parquet")
+    return f"{work}/parts"
+
+
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start the query, process everything available, then stop it."""
     query: StreamingQuery = writer.option("checkpointLocation", checkpoint).start()
@@ -53,6 +68,26 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
+def run_with_restart(writer: Callable[[], DataStreamWriter], checkpoint: str) -> None:
+    """Run a query until its first batch is done, stop it, and let a new one carry on from the saved progress to the end."""
+    first = writer().option("checkpointLocation", checkpoint).start()
+    while first.isActive and not first.recentProgress:
+        time.sleep(0.1)
+    first.stop()
+    run_to_end(writer(), checkpoint)
+
+
+def fixed_table(df: DataFrame, path: str) -> DataFrame:
+    """The small table ``df`` as it was when first written to ``path``, so that a restarted job finds it unchanged.
+
+    It is written as one file, which is there as a whole or not at all.
+    """
+    spark = df.sparkSession
+    if not read_or_empty(spark, path, df.schema).head():
+        df.coalesce(1).write.mode("append").parquet(path)
+    return read_or_empty(spark, path, df.schema)
+
+
 def run_pipeline(
     stream: DataFrame,
     scheme,

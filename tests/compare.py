@@ -17,6 +17,8 @@ TABLES = [
     "state_nodes",
     "consumer_apps",
     "seek_positions",
+    "pull_requests",
+    "pull_pages",
 ]
 
 
@@ -25,7 +27,9 @@ def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            path += "/*.parquet"
+        if os.path.exists(path) or "*" in path:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 

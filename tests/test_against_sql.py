@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shardflow.plans import delivery_jobs, record_jobs, shard_jobs, state_jobs
 from shardflow.plans.oracles import ORACLE_SQL
+from shardflow.sources.tables import read_table
 from tests.compare import assert_same, duck_connection
 
 JOBS = {
@@ -60,11 +62,33 @@ JOBS = {
     "unresolved_age": delivery_jobs.unresolved_age,
     "shard_key_skew": record_jobs.shard_key_skew,
     "hash_range_coverage": shard_jobs.hash_range_coverage,
+    "replay_in_key_order": record_jobs.replay_in_key_order,
+    "trim_landed_records": record_jobs.trim_landed_records,
+    "redeliver_lost_records": delivery_jobs.redeliver_lost_records,
+}
+
+# Jobs that work day by day, which take their tables cut to a week.
+DAILY_JOBS = {
+    "append_landings": (record_jobs.append_landings, {"shard_records": "landed_at"}),
+    "land_pull_rounds": (record_jobs.land_pull_rounds, {"pull_requests": None, "pull_pages": "called_at"}),
 }
 
 
 def test_every_expected_sql_has_a_job():
-    assert set(ORACLE_SQL) == set(JOBS)
+    assert set(ORACLE_SQL) == set(JOBS) | set(DAILY_JOBS)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(DAILY_JOBS))
+def test_daily_jobs_match_sql(spark, data_root, scratch, name, tables):
+    job, reads = DAILY_JOBS[name]
+    for table, time in reads.items():
+        rows = read_table(spark, f"{data_root}/{tables}", table)
+        if time:
+            first = rows.agg(F.date_trunc("day", F.min(time))).first()[0]
+            rows = rows.filter(F.col(time) < F.lit(first) + F.expr("interval 7 days"))
+        rows.write.parquet(f"{scratch}/{table}.parquet")
+    assert_same(job(spark, scratch), duck_connection(scratch), ORACLE_SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
