@@ -39,23 +39,22 @@ def segments(places: list[int], scores: list[float], drift: float = DRIFT) -> li
     Linear scan by Ruzzo and Tompa; segments are disjoint, and none can be
     lengthened or shortened to score more.
     """
-    stack: list[tuple[float, float, int, int]] = []  # sums before and after, first and last place
+    # Sums before and after, first and last place, and where the last segment with a lower sum before it stands.
+    stack: list[tuple[float, float, int, int, int]] = []
     total, at = 0.0, 0
     for place, score in zip(places, scores, strict=True):
         total += drift * (place - at)
         before, total, at, first = total, total + score, place + 1, place
         while True:
             j = len(stack) - 1
-            skipped = []
             while j >= 0 and stack[j][0] >= before:
-                skipped.append(j)
-                j -= 1
+                j = stack[j][4]
             if j < 0 or stack[j][1] >= total:
-                stack.append((before, total, first, place))
+                stack.append((before, total, first, place, j))
                 break
             before, first = stack[j][0], stack[j][2]
             del stack[j:]
-    return [(r - l, a, b) for l, r, a, b in stack]
+    return [(r - l, a, b) for l, r, a, b, _ in stack]
 
 
 class ToxicityModel(NamedTuple):

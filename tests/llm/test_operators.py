@@ -183,3 +183,14 @@ def test_language_model_prefers_what_it_learnt(spark):
     table = spark.createDataFrame([(i, prose(i, 80)) for i in range(60)] + [(strange, "zq xv " * 40)], "doc_id long, text string")
     rows = {r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(table).collect()}
     assert rows.pop(strange) < min(rows.values())
+
+
+def test_many_separate_passages_are_found_in_linear_time():
+    places = [30 * i for i in range(200_000)]
+    found = toxicity.segments(places, [1.0] * len(places))
+    assert [(a, b) for _, a, b in found] == [(p, p) for p in places]
+
+
+def test_codec_with_a_small_memory_gives_the_same_ids(spark, docs):
+    usual = {tuple(r) for r in pieces.encode_texts(docs).selectExpr("doc_id", "hash(ids)").collect()}
+    assert {tuple(r) for r in pieces.encode_texts(docs, task_memo=10).selectExpr("doc_id", "hash(ids)").collect()} == usual
