@@ -45,7 +45,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the SentencePiece ids of every text and the text decoded from them."""
-    return pieces.encode_texts(docs, decoded="decoded")
+    return pieces.encode_texts(docs, decoded="decoded", task_memo=40_000)
 
 
 STAGES = [

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import shutil
 import tempfile
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 import shardflow
@@ -26,3 +29,12 @@ def serve_package(spark: SparkSession) -> None:
         archive = shutil.make_archive(f"{folder}/{root.name}", "zip", root.parent, root.name)
         spark.sparkContext.addPyFile(archive)
         _served.add(application)
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system, which the allocators of a long-lived Python worker would keep."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from shardflow.llm.executors import serve_package
+from shardflow.llm.executors import return_memory, serve_package
 from shardflow.llm.words import slices
 
 SPACE = "▁"  # the visible space of SentencePiece
@@ -62,7 +62,7 @@ class PieceCodec:
     before a text, as the common 32,000-piece models do.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, memo_size: int = MEMO_SIZE):
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = source.get_piece_size()
         self.pieces = [source.id_to_piece(i) for i in range(size)]
@@ -83,9 +83,9 @@ class PieceCodec:
         alone = "".join(c for c in "\n\t\r" if c not in joined)
         cut = self.cut = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.units = re.compile(f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if cut and alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+" if cut else "(?s).+")
-        self.compatible = Memo(2 * MEMO_SIZE)  # by left and right piece
-        self.memo = Memo(MEMO_SIZE)  # packed ids by unit
-        self.words = Memo(MEMO_SIZE)  # the same for units that start with one space, without it
+        self.compatible = Memo(2 * memo_size)  # by left and right piece
+        self.memo = Memo(memo_size)  # packed ids by unit
+        self.words = Memo(memo_size)  # the same for units that start with one space, without it
 
     def merge(self, text: str) -> list[str]:
         """Merge the characters of a short text pair by pair, best piece first, as training did."""
@@ -199,7 +199,9 @@ def piece_model(path: str | None) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model_path: str | None = None, ids: str = "ids", decoded: str | None = None) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model_path: str | None = None, ids: str = "ids", decoded: str | None = None, task_memo: int | None = None
+) -> DataFrame:
     """All columns of ``docs`` with the piece ids of the whole ``text``; a null text has no ids.
 
     ``model_path`` names a SentencePiece model on the machine that plans the
@@ -207,6 +209,10 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, ids: str = "ids
     get its content.  ``decoded`` names a column for the text decoded from the
     ids in the same pass, to check the round trip.  Existing columns of those
     names are replaced.
+
+    Python workers remember the ids of frequent words from task to task.  Where other
+    operators need that memory, ``task_memo`` limits what a task remembers to that many words, and the
+    worker forgets them when the task ends; encoding then takes longer.
     """
     serve_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(piece_model(model_path))
@@ -214,7 +220,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, ids: str = "ids
     kept = [c for c in docs.columns if c not in added]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = codec(model_path or MODEL, model.value)
+        pieces = codec(model_path or MODEL, model.value) if task_memo is None else PieceCodec(model.value, task_memo)
         for part in slices(batches, "text"):
             found = [pieces.encode(t or "") for t in part.column("text").to_pylist()]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
@@ -222,6 +228,9 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, ids: str = "ids
             if decoded is not None:
                 columns.append(pa.array([pieces.decode(x.tolist()) for x in found], pa.string()))
             yield pa.RecordBatch.from_arrays(columns, [*kept, *added])
+        if task_memo is not None:
+            del pieces
+            return_memory()
 
     fields = [docs.schema[c] for c in kept] + [StructField(ids, ArrayType(IntegerType()))]
     return docs.mapInArrow(rows, StructType(fields + [StructField(c, StringType()) for c in added[1:]]))
