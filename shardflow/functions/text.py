@@ -28,12 +28,15 @@ def json_document(c: Column | str) -> Column:
     """The one JSON value that a text holds, as a VARIANT; null when anything else stands in it.
 
     The parser stops after the first value, so the text is put into a list
-    before a closing mark, which must come second and last.  An object that
-    repeats a key is no valid value.
+    before a closing mark, which must come second and last.  A text may bring that mark
+    itself, but not two different ones in the same place.  An object that repeats a key is no valid value.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit(',"end of text"]')))
+    text = _col(c)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of text"]')))
     alone = (F.try_variant_get(listed, "$[1]", "string") == "end of text") & F.try_variant_get(listed, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+    other = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"no more text"]')))
+    closes = text.contains("]")  # only such a text can bring a mark, so that few are parsed twice
+    return F.when(alone & (~closes | (F.try_variant_get(other, "$[1]", "string") == "no more text")), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def csv_fields(c: Column | str) -> Column:
@@ -42,10 +45,12 @@ def csv_fields(c: Column | str) -> Column:
     Returns an array of field strings.  A quote that is never closed holds the
     rest of the line.  The work is linear in the length of the line.
     """
-    parts = F.split(_col(c), '"', -1)  # every second part stands inside quotes
-    mark = "\uffff"  # a code point that no text may hold as a character
-    marked = F.transform(parts, lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", mark)).otherwise(p))
-    return F.split(F.array_join(marked, ""), mark, -1)
+    # Byte 1 marks a separator; where the text itself holds bytes 1 or 2, they are written as two characters meanwhile.
+    text = F.replace(F.replace(_col(c), F.lit("\x02"), F.lit("\x02b")), F.lit("\x01"), F.lit("\x02a"))
+    parts = F.split(text, '"', -1)  # every second part stands inside quotes
+    marked = F.transform(parts, lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\x01")).otherwise(p))
+    fields = F.split(F.array_join(marked, ""), "\x01", -1)
+    return F.transform(fields, lambda f: F.replace(F.replace(f, F.lit("\x02a"), F.lit("\x01")), F.lit("\x02b"), F.lit("\x02")))
 
 
 def message_id(shard: Column | str, sequence: Column | str) -> Column:

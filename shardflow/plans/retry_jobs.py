@@ -51,11 +51,12 @@ def dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
     The outcomes are written once to ``outcomes`` (below ``out_dir`` or a new
     work folder), so the sample function runs once per record; ``ok`` and
-    ``dead`` are filled from that table.
+    ``dead`` are filled from that table.  Each holds the run as its batch 0, which a
+    repeated run replaces, so writing again changes nothing.
     """
     out_dir = out_dir or work_dir(spark, "dead_letters")
     out = outcomes(read_table(spark, tables_dir, "shard_records"), retry.DEFAULT_LIMIT)
-    _, dead = sinks.write_outcomes(out, f"{out_dir}/ok", f"{out_dir}/dead", f"{out_dir}/outcomes")
+    _, dead = sinks.write_outcomes(out, f"{out_dir}/ok", f"{out_dir}/dead", f"{out_dir}/outcomes", 0)
     return dead.select(
         "stream_name", "shard_id", "sequence_number", "partition_key", "data", "attempts", "error"
     )
