@@ -46,17 +46,19 @@ def process_with_retry(spark: SparkSession, tables_dir: str, limit: int = 3) ->
     )
 
 
-def dead_letters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def dead_letters(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: int | None = None
+) -> DataFrame:
     """Records that used up their retries, set aside from those that succeeded.
 
     The outcomes are written once to ``outcomes`` (below ``out_dir`` or a new
     work folder), so the sample function runs once per record; ``ok`` and
-    ``dead`` are filled from that table.  Each holds the run as its batch 0, which a
-    repeated run replaces, so writing again changes nothing.
+    ``dead`` are filled from that table.  With ``batch_id`` each holds the run as that batch, so
+    that running it again in the same folder succeeds and changes nothing.
     """
     out_dir = out_dir or work_dir(spark, "dead_letters")
     out = outcomes(read_table(spark, tables_dir, "shard_records"), retry.DEFAULT_LIMIT)
-    _, dead = sinks.write_outcomes(out, f"{out_dir}/ok", f"{out_dir}/dead", f"{out_dir}/outcomes", 0)
+    _, dead = sinks.write_outcomes(out, f"{out_dir}/ok", f"{out_dir}/dead", f"{out_dir}/outcomes", batch_id)
     return dead.select(
         "stream_name", "shard_id", "sequence_number", "partition_key", "data", "attempts", "error"
     )

@@ -82,3 +82,16 @@ def test_process_and_commit_never_moves_back(spark, sf001, scratch):
 def test_process_and_commit_rejects_negative_limit(spark, sf001):
     with pytest.raises(ValueError):
         retry_jobs.process_and_commit(spark, sf001, prefix="stream_consumer_state", app_name="replay-audit")
+
+
+def test_a_batch_of_dead_letters_can_be_written_again(spark, sf0001, scratch):
+    first = retry_jobs.dead_letters(spark, sf0001, scratch, batch_id=4).collect()
+    again = retry_jobs.dead_letters(spark, sf0001, scratch, batch_id=4).collect()
+    assert sorted(map(repr, first)) == sorted(map(repr, again)) != []
+    assert spark.read.parquet(f"{scratch}/dead").count() == len(first)
+
+
+def test_integers_with_nulls_reach_the_function_as_integers(spark):
+    rows = spark.createDataFrame([(1, 5), (2, None)], "id long, n long")
+    seen = retry.process_with_retry(rows.coalesce(1), lambda r, attempt: type(r["n"]).__name__, T.StringType())
+    assert sorted(r["result"] for r in seen.collect()) == ["NoneType", "int"]
