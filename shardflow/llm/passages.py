@@ -5,7 +5,8 @@ some of the line runs as fingerprints, so that any longer repeated passage
 shares at least one.  Around fingerprints that occur more than once, every run of
 lines that is just long enough to count is hashed and joined to its first
 occurrence, and all later ones are deleted.  So it doesn't matter where parts of
-a passage were seen before.
+a passage were seen before.  Copies of a whole text are found by its hash and
+spared these steps.
 """
 
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardflow.llm.executors import serve_package
-from shardflow.llm.tables import few_ids, having, written
+from shardflow.llm.tables import few_ids, having, stored
 from shardflow.llm.words import Words, as_bytes, find_words, mix, range_hashes, slices
 
 _SPACES = bytes(32 if b == 32 or 9 <= b <= 13 else b for b in range(256))
@@ -141,11 +142,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 36, run: int = 4, window
     id of the first document with that text.  Earlier is a lower ``doc_id``, or
     a lower position in the same document.  Cuts have ``min_words`` words or
     little more and overlap; together they cover every repeated passage of at
-    least ``min_words`` words and ``run + window - 1`` whole lines.  Documents
-    with a null id or without words take no part.
+    least ``min_words`` words and ``run + window - 1`` whole lines.  A copy of a
+    whole text has one cut, and its source is the first copy.
+    Documents with a null id or without words take no part.
     """
     serve_package(docs.sparkSession)
-    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text"
+    )
 
     def lists(values: np.ndarray, ends: np.ndarray, kind: type) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.astype(kind)))
@@ -154,9 +158,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 36, run: int = 4, window
         for part in slices(batches, "text"):
             lines = find_lines(as_bytes(part.column("text")))
             prints, line, ends = lines.fingerprints(run, window)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), lists(prints, ends, np.int64), lists(line, ends, np.int32)], ["doc_id", "prints", "lines"]
-            )
+            listed = [pa.array(np.diff(x).astype(np.int32)) for x in (lines.words.first, lines.ends)]
+            columns = [*(part.column(c) for c in ("doc_id", "text_hash")), *listed, lists(prints, ends, np.int64), lists(line, ends, np.int32)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_words", "n_lines", "prints", "lines"])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -168,31 +172,41 @@ def repeated_passages(docs: DataFrame, min_words: int = 36, run: int = 4, window
             start, stop = start[near], stop[near]
             owner = lines.text[start]
             ends, base = np.searchsorted(owner, np.arange(part.num_rows + 1)), lines.ends[owner]
-            columns = [lists(range_hashes(lines.hash, start, stop).view(np.int64), ends, np.int64), *(lists(x - base, ends, np.int32) for x in (start, stop))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), *columns], ["doc_id", "text_hash", "run", "from", "to"])
+            span = start - base << 32 | stop - base
+            columns = [lists(range_hashes(lines.hash, start, stop).view(np.int64), ends, np.int64), lists(span, ends, np.int64)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), *columns], ["doc_id", "text_hash", "run", "span"])
+
+    signed = stored(texts.mapInArrow(fingerprints, "doc_id long, text_hash long, n_words int, n_lines int, prints array<long>, lines array<int>"))
+    whole = signed.where(F.col("n_words") >= min_words).select("doc_id", "text_hash", "n_lines")
+    same = whole.groupBy("text_hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("last > source")
+    copies = stored(whole.join(stored(same.select("text_hash", "source")), "text_hash").where("doc_id > source").distinct())
 
-    prints = (
-        written(texts.mapInArrow(fingerprints, "doc_id long, prints array<long>, lines array<int>"))
-        .select("doc_id", F.explode(F.arrays_zip("prints", "lines")).alias("x"))
-        .select(F.col("x.prints").alias("print"), "doc_id", F.col("x.lines").alias("line"))
+    prints = signed.select("doc_id", "text_hash", F.explode(F.arrays_zip("prints", "lines")).alias("x")).select(
+        F.col("x.prints").alias("print"), "doc_id", "text_hash", F.col("x.lines").alias("line")
     )
-    repeated = prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1")
-    few = few_ids(repeated.select("print"))
-    places = written(prints.join(repeated if few is None else few, "print").groupBy("doc_id").agg(F.collect_set("line").alias("places")))
+    # A fingerprint that only copies of one text share, once in each, tells nothing that the copies don't.
+    place = F.struct("text_hash", "line")
+    repeated = prints.groupBy("print").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high").select("print")
+    few = few_ids(repeated)
+    places = prints.join(repeated if few is None else few, "print").groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("places"))
+    places = stored(places.join(copies, ["doc_id", "text_hash"], "left_anti"))
     runs = (
-        written(
+        stored(
             having(texts, "doc_id", places.select("doc_id"))
-            .join(places, "doc_id")
-            .select("doc_id", F.xxhash64("text").alias("text_hash"), "text", "places")
-            .mapInArrow(hashed, "doc_id long, text_hash long, run array<long>, from array<int>, to array<int>")
+            .join(places, ["doc_id", "text_hash"])
+            .mapInArrow(hashed, "doc_id long, text_hash long, run array<long>, span array<long>")
         )
-        .select("doc_id", "text_hash", F.explode(F.arrays_zip("run", "from", "to")).alias("x"))
+        .select("doc_id", "text_hash", F.explode(F.arrays_zip("run", "span")).alias("x"))
         .select("doc_id", "text_hash", "x.*")
     )
-    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "from")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    first = written(first.select("run", "first"))
-    later = having(runs, "run", first.select("run")).join(first, "run").where("doc_id > first.doc_id or from > first.from")
-    return later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("from", "to", F.col("first.doc_id").alias("source"))).alias("cuts"))
+    at = F.struct("doc_id", "span")
+    first = stored(runs.groupBy("run").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last").select("run", "first"))
+    later = runs.join(first, "run").where("doc_id > first.doc_id or span > first.span")
+    cut = lambda start, stop, source: F.struct(start.cast("int").alias("from"), stop.cast("int").alias("to"), source.alias("source")).alias("cut")
+    span = F.col("span")
+    parts = later.select("doc_id", "text_hash", cut(F.shiftright(span, 32), span.bitwiseAND(0xFFFFFFFF), F.col("first.doc_id")))
+    copied = copies.select("doc_id", "text_hash", cut(F.lit(0), F.col("n_lines"), F.col("source")))
+    return parts.union(copied).groupBy("doc_id", "text_hash").agg(F.collect_set("cut").alias("cuts"))
 
 
 def without(texts: list[bytes], cuts: list[list[tuple[int, int, int]]]) -> list[tuple[bytes, set[int]]]:
@@ -226,7 +240,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 36) -> DataFrame:
     id.  A copied document is left empty.  See :func:`repeated_passages`.
     """
     docs = docs.drop("removed_bytes", "repeats_of")
-    cuts = written(repeated_passages(docs, min_words))
+    cuts = stored(repeated_passages(docs, min_words))
     few = few_ids(cuts.select("doc_id"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
     if few is None:

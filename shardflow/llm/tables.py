@@ -1,6 +1,7 @@
 """Intermediate tables that survive the loss of executors, and connected components."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ def written(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared checkpoint folder; smaller than :func:`written` for wide or nested rows."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def few_ids(ids: DataFrame, most: int = 1_000_000) -> DataFrame | None:
     """The distinct ids, marked for broadcast, if there are at most ``most`` (some 20 MB); else None."""
     ids = written(ids.distinct())
