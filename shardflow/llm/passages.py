@@ -144,7 +144,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 36, run: int = 4, window
     little more and overlap; together they cover every repeated passage of at
     least ``min_words`` words and ``run + window - 1`` whole lines.  A copy of a
     whole text has one cut, and its source is the first copy.
-    Documents with a null id or without words take no part.
+    Rows that share a ``doc_id`` are no repeats of each other.  Documents with a
+    null id or without words take no part.
     """
     serve_package(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
@@ -172,9 +173,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 36, run: int = 4, window
             start, stop = start[near], stop[near]
             owner = lines.text[start]
             ends, base = np.searchsorted(owner, np.arange(part.num_rows + 1)), lines.ends[owner]
-            span = start - base << 32 | stop - base
-            columns = [lists(range_hashes(lines.hash, start, stop).view(np.int64), ends, np.int64), lists(span, ends, np.int64)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), *columns], ["doc_id", "text_hash", "run", "span"])
+            hashes, span = range_hashes(lines.hash, start, stop), start - base << 32 | stop - base
+            order = np.argsort(hashes, kind="stable")
+            again = np.zeros(len(order), dtype=bool)
+            again[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
+            columns = [lists(hashes.view(np.int64), ends, np.int64), lists(span, ends, np.int64), lists(again, ends, bool)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), *columns], ["doc_id", "text_hash", "run", "span", "again"])
 
     signed = stored(texts.mapInArrow(fingerprints, "doc_id long, text_hash long, n_words int, n_lines int, prints array<long>, lines array<int>"))
     whole = signed.where(F.col("n_words") >= min_words).select("doc_id", "text_hash", "n_lines")
@@ -185,7 +189,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 36, run: int = 4, window
         F.col("x.prints").alias("print"), "doc_id", "text_hash", F.col("x.lines").alias("line")
     )
     # A fingerprint that only copies of one text share, once in each, tells nothing that the copies don't.
-    place = F.struct("text_hash", "line")
+    place = F.col("text_hash").bitwiseXOR(F.col("line"))
     repeated = prints.groupBy("print").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high").select("print")
     few = few_ids(repeated)
     places = prints.join(repeated if few is None else few, "print").groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("places"))
@@ -194,39 +198,39 @@ def repeated_passages(docs: DataFrame, min_words: int = 36, run: int = 4, window
         stored(
             having(texts, "doc_id", places.select("doc_id"))
             .join(places, ["doc_id", "text_hash"])
-            .mapInArrow(hashed, "doc_id long, text_hash long, run array<long>, span array<long>")
+            .mapInArrow(hashed, "doc_id long, text_hash long, run array<long>, span array<long>, again array<boolean>")
         )
-        .select("doc_id", "text_hash", F.explode(F.arrays_zip("run", "span")).alias("x"))
+        .select("doc_id", "text_hash", F.explode(F.arrays_zip("run", "span", "again")).alias("x"))
         .select("doc_id", "text_hash", "x.*")
     )
-    at = F.struct("doc_id", "span")
-    first = stored(runs.groupBy("run").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last").select("run", "first"))
-    later = runs.join(first, "run").where("doc_id > first.doc_id or span > first.span")
+    known = runs.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.max("again").alias("twice"))
+    first = stored(known.where("last > source or twice").select("run", "source"))
+    later = runs.join(first, "run").where("doc_id > source or again")
     cut = lambda start, stop, source: F.struct(start.cast("int").alias("from"), stop.cast("int").alias("to"), source.alias("source")).alias("cut")
     span = F.col("span")
-    parts = later.select("doc_id", "text_hash", cut(F.shiftright(span, 32), span.bitwiseAND(0xFFFFFFFF), F.col("first.doc_id")))
+    parts = later.select("doc_id", "text_hash", cut(F.shiftright(span, 32), span.bitwiseAND(0xFFFFFFFF), F.col("source")))
     copied = copies.select("doc_id", "text_hash", cut(F.lit(0), F.col("n_lines"), F.col("source")))
     return parts.union(copied).groupBy("doc_id", "text_hash").agg(F.collect_set("cut").alias("cuts"))
 
 
-def without(texts: list[bytes], cuts: list[list[tuple[int, int, int]]]) -> list[tuple[bytes, set[int]]]:
-    """Each text without the line ranges, and the sources of these."""
-    lines, out = find_lines(texts), []
-    for k, (text, ranges) in enumerate(zip(texts, cuts, strict=True)):
-        base, last = lines.ends[k], lines.ends[k + 1]
-        joined: list[list[int]] = []
-        for a, b, _ in sorted(ranges):
-            if joined and a <= joined[-1][1]:
-                joined[-1][1] = max(b, joined[-1][1])
-            else:
-                joined.append([a, b])
-        kept, at = [], 0
-        for ends in joined:
-            start, end = (lines.words.start[lines.word[base + x]] - lines.words.offset[k] if base + x < last else len(text) for x in ends)
-            kept.append(text[at:start])
-            at = end
-        out.append((b"".join([*kept, text[at:]]), {source for _, _, source in ranges}))
-    return out
+def without(texts: list[bytes], owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[bytes]:
+    """Each text without its line ranges; range k is cut from text ``owner[k]``, and ranges may overlap."""
+    lines = find_lines(texts)
+    count = len(lines.hash) + 1
+    base = lines.ends[owner]
+    open_ = np.cumsum(np.bincount(base + start, minlength=count) - np.bincount(base + stop, minlength=count))
+    gone = open_[: len(lines.hash)] > 0
+    new = np.append(True, lines.text[1:] != lines.text[:-1])[: len(gone)]
+    before, after = np.append(False, gone[:-1])[: len(gone)] & ~new, np.append(gone[1:] & ~new[1:], False)[: len(gone)]
+    first, last = np.flatnonzero(gone & ~before), np.flatnonzero(gone & ~after)
+    at = np.append(lines.words.start[lines.word], 0)
+    inside = np.append(~new, False)[last + 1]
+    kept, done = [[] for _ in texts], [0] * len(texts)
+    for k, a, b, more in zip(lines.text[first].tolist(), at[first].tolist(), at[last + 1].tolist(), inside.tolist(), strict=True):
+        offset = int(lines.words.offset[k])
+        kept[k].append(texts[k][done[k] : a - offset])
+        done[k] = b - offset if more else len(texts[k])
+    return [b"".join([*parts, text[end:]]) for parts, text, end in zip(kept, texts, done, strict=True)]
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 36) -> DataFrame:
@@ -248,22 +252,22 @@ def remove_repeats(docs: DataFrame, min_words: int = 36) -> DataFrame:
     else:
         marked = rows.join(few.withColumn("some", F.lit(True)), "doc_id", "left").withColumn("some", F.coalesce("some", F.lit(False)))
 
-    @F.arrow_udf("struct<text:string,sources:array<long>>")
-    def clean(text: pa.Array, ranges: pa.Array) -> pa.Array:
+    @F.arrow_udf("string")
+    def clean(text: pa.Array, cuts: pa.Array) -> pa.Array:
         found = []
-        for part in slices([pa.RecordBatch.from_arrays([text, ranges], ["text", "ranges"])], "text"):
-            listed = [[(x["from"], x["to"], x["source"]) for x in c or []] for c in part.column("ranges").to_pylist()]
-            found += without(as_bytes(part.column("text")), listed)
-        texts = pa.array([t for t, _ in found], pa.binary()).cast(pa.string())
-        return pa.StructArray.from_arrays([texts, pa.array([sorted(s) for _, s in found], pa.list_(pa.int64()))], ["text", "sources"])
+        for part in slices([pa.RecordBatch.from_arrays([text, cuts], ["text", "cuts"])], "text"):
+            ranges = part.column("cuts")
+            owner, listed = np.repeat(np.arange(part.num_rows), ranges.value_lengths().to_numpy()), ranges.flatten()
+            found += without(as_bytes(part.column("text")), owner, *(listed.field(c).to_numpy() for c in ("from", "to")))
+        return pa.array(found, pa.binary()).cast(pa.string())
 
     joined = marked.where("some").withColumn("text_hash", F.xxhash64("row.text")).join(cuts, ["doc_id", "text_hash"], "left")
     cut = joined.where("cuts is not null").withColumn("clean", clean("row.text", "cuts"))
     same = joined.where("cuts is null").select("row").union(marked.where("not some").select("row"))
     return cut.select(
-        *[F.col("clean.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns],
-        (F.octet_length("row.text") - F.octet_length("clean.text")).alias("removed_bytes"),
-        F.col("clean.sources").alias("repeats_of"),
+        *[F.col("clean" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns],
+        (F.octet_length("row.text") - F.octet_length("clean")).alias("removed_bytes"),
+        F.array_sort(F.array_distinct("cuts.source")).alias("repeats_of"),
     ).union(same.select("row.*", F.lit(0), F.array().cast("array<long>")))
 
 
