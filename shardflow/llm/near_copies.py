@@ -286,9 +286,33 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return keyed.join(classes, "doc_id", "left").select("row.*", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``(row, doc_id, text)`` of the rows of ``docs``: of rows with the same id and text one, and an id of its own for each text.
+
+    Where different texts share an id, all but one get a number above 2**62 made
+    from the text's hash, so that the class of one says nothing about another.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    shared = rows.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("text_hash").alias("main"))
+    shared = written(shared.where("rows > 1").select("doc_id", "main"))
+    if shared.isEmpty():
+        return rows.select("row", "doc_id", "row.text")
+    marked = rows.join(shared, "doc_id", "left")
+    several = marked.where("main is not null").dropDuplicates(["doc_id", "text_hash"])
+    other = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash"), 2).bitwiseOR(F.lit(1 << 62))
+    own = several.withColumn("doc_id", F.when(F.col("text_hash") == F.col("main"), F.col("doc_id")).otherwise(other))
+    return written(marked.where("main is null").union(own.select(marked.columns)).select("row", "doc_id", "row.text"))
+
+
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One document of each class, the one with the lowest id; all columns as they were."""
-    return with_classes(docs, threshold).where(F.col("class_id").isNull() | (F.col("class_id") == F.col("doc_id"))).select(*docs.columns)
+    """One row of each class, that with the lowest id; all columns as they were.
+
+    Of rows with the same id and text one stays.  Different texts that share an
+    id are judged separately.  Rows with a null id stay.
+    """
+    rows = _told_apart(docs)
+    copies = near_copy_classes(rows.select("doc_id", "text"), threshold).where("class_id != doc_id").select("doc_id")
+    return rows.select("row", "doc_id").join(copies, "doc_id", "left_anti").select("row.*")
 
 
 def document_copies(spark, tables_dir: str) -> DataFrame:

@@ -58,6 +58,15 @@ def test_near_copies(docs):
     assert near_copies.drop_near_copies(docs).columns == docs.columns
 
 
+def test_rows_that_share_an_id(spark):
+    """Repeated rows leave one; a different text under the same id is judged by itself."""
+    one, two, other = prose(41, 80), prose(42, 80), prose(43, 80)
+    rows = [(3, one), (3, one), (3, two), (4, one), (5, two), (5, other), (6, other), (7, ""), (7, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(tuple(r) for r in near_copies.drop_near_copies(table).collect())
+    assert sorted(t for _, t in kept) == sorted([one, two, other, ""]) and set(kept) <= set(rows)
+
+
 def test_large_groups_equal_brute_force(spark):
     """Variants of one text that are each near to only a few of the others."""
     rng, base = random.Random(3), [f"w{i}" for i in range(200)]
