@@ -5,7 +5,8 @@ numbers the records of every shard in order of arrival.  The offset of a stream
 is, per shard, the number of the last record delivered, so a record that lands
 late, with a lower sequence number, still comes after it.  Each micro-batch
 takes at most ``max_records_per_shard`` records of every shard, so a hot shard
-cannot starve the others and a task reads a bounded slice of one shard.
+cannot starve the others.  A task reads a slice of one shard, of at most 10,000 records
+however large the batch is.
 
 Planning a batch reads what the table's log has gained since the last one;
 records are read by the executors, with the range pushed into the Parquet reader.
@@ -31,6 +32,7 @@ from urllib.parse import unquote
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 SOURCE_NAME = "shardflow_shards"
+RECORDS_PER_SLICE = 10000
 
 SCHEMA = (
     "stream_name string, shard_id string, sequence_number string, partition_key string, "
@@ -160,9 +162,11 @@ class ShardStreamReader(DataSourceStreamReader):
         for shard, stop in sorted(end["shards"].items()):
             begin = start.get("shards", {}).get(shard, 0)
             after = self.start_after.get(shard, "")
-            files = [f.file for f in landed[shard] if f.first_no <= stop and f.last_no > begin and f.high_key > after]
-            if stop > begin and files:
-                parts.append(_ShardSlice(*shard.split("/", 1), files, begin, stop, after))
+            for low in range(begin, stop, RECORDS_PER_SLICE):
+                high = min(low + RECORDS_PER_SLICE, stop)
+                files = [f.file for f in landed[shard] if f.first_no <= high and f.last_no > low and f.high_key > after]
+                if files:
+                    parts.append(_ShardSlice(*shard.split("/", 1), files, low, high, after))
         return parts
 
     def read(self, partition: _ShardSlice) -> Iterator[Any]:

@@ -27,7 +27,7 @@ from shardflow.plans.retry_jobs import payload_length
 from shardflow.session import ship_package
 from shardflow.sources import shard_source
 from shardflow.sources.tables import RECORD_ID, read_or_empty, read_table
-from shardflow.streaming.jobs import land, latest_rows
+from shardflow.streaming.jobs import catch_up_cap, land, latest_rows
 from shardflow.streaming.runner import fixed_table, in_parts, run_to_end, run_with_restart, table_stream, work_dir
 
 KEY = ck.KEY
@@ -38,7 +38,7 @@ def stream_from_checkpoints(
     spark: SparkSession,
     tables_dir: str,
     as_of: dt.datetime | None = None,
-    max_records_per_shard: int = 10000,
+    max_records_per_shard: int | None = None,
     work: str | None = None,
 ) -> DataFrame:
     """The records that migrated consumers still have to read, streamed from their stored checkpoints on.
@@ -47,7 +47,8 @@ def stream_from_checkpoints(
     of arrival; each keeps the records numbered above its own start, so late
     records and new shards reach it too.  ``as_of`` fixes the LATEST starts, by default at the newest change of the stored
     state.  Shards with unreadable stored state deliver nothing; they are listed in
-    ``unreadable``, and the starts in ``starts``, below ``work``.
+    ``unreadable``, and the starts in ``starts``, below ``work``.  Without ``max_records_per_shard``
+    the landed records are taken in about eight batches, or fewer.
     """
     work = work or work_dir(spark, "stream_from_checkpoints")
     landed = land(spark, tables_dir, work)
@@ -57,9 +58,10 @@ def stream_from_checkpoints(
     starts = fixed_table(pos.stream_starts(apps, ck.import_checkpoints(nodes), records, moment), f"{work}/starts")
     sinks.write_batch(starts.filter(~F.col("readable")).select(*KEY), f"{work}/unreadable", 0)
     common = pos.common_starts(starts)
+    cap = catch_up_cap(spark, landed) if max_records_per_shard is None else max_records_per_shard
 
     def writer():
-        stream = shard_source.read_stream(spark, landed, f"{work}/source_offsets.json", max_records_per_shard, start_after=common)
+        stream = shard_source.read_stream(spark, landed, f"{work}/source_offsets.json", cap, start_after=common)
         rows = pos.records_from_starts(stream.drop("first_landed_at"), starts)
         return rows.writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, f"{work}/sink", i))
 
@@ -201,7 +203,7 @@ def stream_retry_queue(
     spark: SparkSession,
     tables_dir: str,
     limit: int = retry.DEFAULT_LIMIT,
-    max_records_per_shard: int = 10000,
+    max_records_per_shard: int | None = None,
     work: str | None = None,
 ) -> DataFrame:
     """Every call of the sample function on the record stream, with failed records called again before new ones.
@@ -210,10 +212,12 @@ def stream_retry_queue(
     their failures, then the new ones.  A record that failed ``limit + 1`` times is skipped.  The calls of a batch
     are written to ``calls`` below ``work``; those that failed are the queue from which the next
     batch starts, also after a restart.  Skipped records are set aside in ``dead``.  When the
-    stream has no more records, ticks keep it going until none waits.
+    stream has no more records, ticks keep it going until none waits.  Without ``max_records_per_shard``
+    the landed records are taken in about eight batches, or fewer.
     """
     work = work or work_dir(spark, "stream_retry_queue")
     landed = land(spark, tables_dir, work)
+    cap = catch_up_cap(spark, landed) if max_records_per_shard is None else max_records_per_shard
     calls, tips, ticks = f"{work}/calls", f"{work}/tips", f"{work}/ticks"
 
     def tick() -> None:
@@ -240,7 +244,7 @@ def stream_retry_queue(
         sinks.write_batch(highest.groupBy(*pos.SHARD).agg(F.max("made").alias("made")), tips, batch_id)
 
     def writer():
-        records = shard_source.read_stream(spark, landed, f"{work}/source_offsets.json", max_records_per_shard)
+        records = shard_source.read_stream(spark, landed, f"{work}/source_offsets.json", cap)
         wake = spark.readStream.schema("id long").parquet(ticks).filter("id < 0")  # brings batches, but no rows
         rows = records.unionByName(wake.select(F.lit(None).cast("string").alias("stream_name")), True)
         return rows.writeStream.foreachBatch(process)

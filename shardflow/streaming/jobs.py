@@ -55,6 +55,15 @@ def land(spark: SparkSession, tables_dir: str, work: str) -> str:
     return path
 
 
+def catch_up_cap(spark: SparkSession, landed: str, batches: int = 8, least: int = 10000) -> int:
+    """Records per shard and batch with which a stream reads a landed table in about ``batches`` batches.
+
+    A batch has a fixed cost, so a long backlog is taken in larger batches, not in more of them.
+    """
+    longest = landing.landing_log(spark, landed).agg(F.max("last_no")).first()[0] or 0
+    return max(least, -(-longest // batches))
+
+
 def shard_reader(
     spark: SparkSession, landed: str, work: str, cap: int, initial_position: str = "TRIM_HORIZON"
 ) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from shardflow.operators import positions
+from shardflow.sources import landing, shard_source
 from shardflow.sources.tables import read_table
+from shardflow.streaming import jobs
 
 
 def test_start_positions_go_to_the_records(spark, sf0001):
@@ -18,3 +22,28 @@ def test_start_positions_go_to_the_records(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+@pytest.fixture(scope="module")
+def long_shard(spark, tmp_path_factory):
+    """A landed table with 25,000 records, made up for the test, in one shard."""
+    path = str(tmp_path_factory.mktemp("long") / "landed")
+    rows = spark.range(25000).select(
+        F.lit("s").alias("stream_name"), F.lit("shardId-0").alias("shard_id"), F.col("id").cast("string").alias("sequence_number"),
+        F.lit("k").alias("partition_key"), F.lit(b"x").alias("data"), F.timestamp_seconds(F.lit(0)).alias("landed_at"),
+    )
+    landing.append_landing(rows, path)
+    return path
+
+
+def test_a_large_batch_is_read_in_bounded_slices(long_shard):
+    reader = shard_source.ShardStreamReader({"path": long_shard, "max_records_per_shard": "22000"})
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    read = [pa.Table.from_batches(reader.read(p))["sequence_number"].to_pylist() for p in parts]
+    assert [len(r) for r in read] == [10000, 10000, 2000]
+    assert [int(n) for r in read for n in r] == list(range(22000))
+
+
+def test_a_long_backlog_takes_larger_batches(spark, long_shard):
+    assert jobs.catch_up_cap(spark, long_shard) == 10000
+    assert jobs.catch_up_cap(spark, long_shard, least=10) == 3125
