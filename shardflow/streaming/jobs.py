@@ -105,18 +105,21 @@ def _decoded(stream: DataFrame) -> DataFrame:
 
 
 def stream_consume_restart(
-    spark: SparkSession, tables_dir: str, files_per_batch: int = 1, work: str | None = None
+    spark: SparkSession, tables_dir: str, files_per_batch: int | None = None, work: str | None = None
 ) -> DataFrame:
     """Decode the record stream into a sink, stopping once and resuming from progress.
 
     The landed table itself is the stream; ids seen before are kept in state.
     The first run is stopped after its first batch, maybe in the midst of the
     next; the second resumes from the saved progress and reads the rest.  The
-    sink holds every record once.
+    sink holds every record once.  Every batch writes the state anew, so by default a batch
+    takes a quarter of the table's files, however many there are.
     """
     work = work or work_dir(spark, "stream_consume_restart")
     sink = f"{work}/sink"
     source = in_parts(spark, tables_dir, "shard_records", work, "landed_at")
+    if files_per_batch is None:
+        files_per_batch = -(-len(read_table(spark, source, "shard_records").inputFiles()) // 4) or 1
 
     def writer():
         stream = first_landings(table_stream(spark, source, "shard_records", files_per_batch))

@@ -47,3 +47,12 @@ def test_a_large_batch_is_read_in_bounded_slices(long_shard):
 def test_a_long_backlog_takes_larger_batches(spark, long_shard):
     assert jobs.catch_up_cap(spark, long_shard) == 10000
     assert jobs.catch_up_cap(spark, long_shard, least=10) == 3125
+
+
+def test_many_files_do_not_make_many_batches(spark, sf0001, scratch):
+    records = read_table(spark, sf0001, "shard_records")
+    records.repartition(12).write.parquet(f"{scratch}/tables/shard_records.parquet")
+    out = jobs.stream_consume_restart(spark, f"{scratch}/tables", work=f"{scratch}/work")
+    ids = ["stream_name", "shard_id", "sequence_number"]
+    assert out.count() == out.select(*ids).distinct().count() == records.select(*ids).distinct().count()
+    assert spark.read.parquet(f"{scratch}/work/sink").select("batch_id").distinct().count() <= 4
