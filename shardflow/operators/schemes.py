@@ -24,7 +24,7 @@ from shardflow.functions.text import (
     strict_utf8,
     strip_line_end,
 )
-from shardflow.session import ship_package
+from shardflow.session import checkpointed, ship_package
 from shardflow.sources.tables import distinct_records
 
 TELEMETRY = "telemetry-ingest"
@@ -245,10 +245,23 @@ def payload_problem() -> Column:
     )
 
 
+def judged_payloads(records: DataFrame) -> DataFrame:
+    """Distinct records with the ``reason`` that :func:`payload_problem` finds.
+
+    Write them before filtering by ``reason``: Spark moves such a filter below the parsing,
+    where it parses each payload many times.
+    """
+    recs = with_decoded_json(distinct_records(records, "partition_key", "data"))
+    return recs.withColumn("reason", payload_problem()).drop("_text", "_json", "_json_object")
+
+
 def payload_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct records into (quarantined, clean) by :func:`payload_problem`."""
-    recs = with_decoded_json(distinct_records(records, "partition_key", "data"))
-    recs = recs.withColumn("reason", payload_problem()).drop("_text", "_json", "_json_object")
+    return split_judged(checkpointed(judged_payloads(records)))
+
+
+def split_judged(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quarantined, clean) rows of :func:`judged_payloads`."""
     bad = recs.filter(F.col("reason").isNotNull()).select(
         "stream_name",
         "shard_id",

@@ -6,12 +6,20 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shardflow.operators import positions
+from shardflow.operators import positions, schemes
 from shardflow.sources import landing, shard_source
 from shardflow.sources.tables import read_table
 from shardflow.streaming import jobs
 
 
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def parses(df) -> int:
+    return optimized(df).lower().count("parsejson") + optimized(df).lower().count("parse_json")
+
+
 def test_start_positions_go_to_the_records(spark, sf0001):
     records = read_table(spark, sf0001, "shard_records")
     starts = records.select("stream_name", "shard_id").distinct().withColumn("_start", F.lit(None).cast("string"))
@@ -56,3 +64,9 @@ def test_many_files_do_not_make_many_batches(spark, sf0001, scratch):
     ids = ["stream_name", "shard_id", "sequence_number"]
     assert out.count() == out.select(*ids).distinct().count() == records.select(*ids).distinct().count()
     assert spark.read.parquet(f"{scratch}/work/sink").select("batch_id").distinct().count() <= 4
+
+
+def test_judged_payloads_are_not_parsed_again(spark, sf0001):
+    records = read_table(spark, sf0001, "shard_records")
+    assert parses(schemes.judged_payloads(records)) > 0
+    assert [parses(rows) for rows in schemes.payload_quarantine(records)] == [0, 0]
