@@ -172,6 +172,22 @@ def stream_shard_counts(spark: SparkSession, tables_dir: str, work: str | None =
     return latest_rows(sink, spark, ["stream_name", "shard_id"])
 
 
+def newest_readings(records: DataFrame) -> DataFrame:
+    """Newest reading of every device in a table or stream of records.
+
+    Payloads without a device or time come out as rows in which that is null.  Spark would move a
+    filter for them below the parsing, where it parses each payload many times.
+    """
+    telemetry = schemes.with_decoded_json(records.filter(F.col("stream_name") == schemes.TELEMETRY))
+    parsed = telemetry.select("shard_id", "sequence_number", schemes.telemetry_fields(telemetry).alias("t"))
+    # One max keeps the whole reading; its first three fields decide.
+    order = ["event_ts", sequence_key("sequence_number").alias("_key"), "shard_id"]
+    newest = F.max(F.struct(*order, "temp_c", "rh_pct", "battery_v", "status", "sequence_number"))
+    columns = ["event_ts", "temp_c", "rh_pct", "battery_v", "status", "shard_id", "sequence_number"]
+    by_device = parsed.select("shard_id", "sequence_number", "t.*").groupBy("device_id").agg(newest.alias("_newest"))
+    return by_device.select("device_id", *(f"_newest.{c}" for c in columns))
+
+
 def stream_latest_reading(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Newest reading of every device, upserted into a keyed table as telemetry streams in.
 
@@ -180,32 +196,11 @@ def stream_latest_reading(spark: SparkSession, tables_dir: str, work: str | None
     older reading never replaces a newer one.
     """
     work = work or work_dir(spark, "stream_latest_reading")
-    records = schemes.with_decoded_json(
-        table_stream(spark, tables_dir, "shard_records").filter(
-            F.col("stream_name") == schemes.TELEMETRY
-        )
-    )
-    parsed = records.select(
-        "shard_id", "sequence_number", schemes.telemetry_fields(records).alias("t")
-    ).select("shard_id", "sequence_number", "t.*")
-    parsed = parsed.filter(
-        F.col("parsed") & F.col("device_id").isNotNull() & F.col("event_ts").isNotNull()
-    )
-    order = F.struct(
-        F.col("event_ts"), sequence_key("sequence_number").alias("k"), F.col("shard_id")
-    )
-    reading = F.struct(
-        "event_ts", "temp_c", "rh_pct", "battery_v", "status", "shard_id", "sequence_number"
-    )
-    # One max over (order, reading) keeps the newest reading without a
-    # second comparison column.
-    stream = parsed.groupBy("device_id").agg(
-        F.max(F.struct(order.alias("o"), reading.alias("r"))).alias("m")
-    ).select("device_id", "m.r.*")
+    stream = newest_readings(table_stream(spark, tables_dir, "shard_records"))
     sink = f"{work}/sink"
     run_to_end(
         stream.writeStream.outputMode("update").foreachBatch(
-            lambda b, i: sinks.write_batch(b, sink, i)
+            lambda b, i: sinks.write_batch(b.dropna(subset=["device_id", "event_ts"]), sink, i)
         ),
         f"{work}/checkpoint",
     )

@@ -70,3 +70,9 @@ def test_judged_payloads_are_not_parsed_again(spark, sf0001):
     records = read_table(spark, sf0001, "shard_records")
     assert parses(schemes.judged_payloads(records)) > 0
     assert [parses(rows) for rows in schemes.payload_quarantine(records)] == [0, 0]
+
+
+def test_newest_readings_parse_a_payload_once(spark, sf0001):
+    records = read_table(spark, sf0001, "shard_records")
+    once = parses(schemes.with_decoded_json(records).select("_json"))
+    assert parses(jobs.newest_readings(records)) == once > 0
