@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -73,15 +73,25 @@ def stream_from_checkpoints(
 def range_digits(numbers: DataFrame, per_range: int = RECORDS_PER_RANGE, most: int = 60) -> DataFrame:
     """Per stream, how many leading digits cut its shards' numbers into ranges of about ``per_range`` records or fewer.
 
-    Streams differ in where their numbers begin to vary, so this is measured.
+    Streams differ in where their numbers begin to vary, so this is measured: first in steps of eight digits, then
+    one by one within the step found, since every length tried costs time for every number.
     """
-    key = sequence_key("sequence_number")
-    counts = numbers.groupBy("stream_name").agg(
-        F.approx_count_distinct(F.concat("shard_id", F.lit("/"), "sequence_number")).alias("_all"),
-        F.array(*(F.approx_count_distinct(F.concat("shard_id", F.lit("/"), F.substring(key, 1, 3 + d))) for d in range(1, most))).alias("_ranges"),
-    )
-    enough = F.array_position(F.transform("_ranges", lambda n: n * per_range >= F.col("_all")), True)
-    return counts.select("stream_name", F.when(enough > 0, enough).otherwise(most).cast("int").alias("digits"))
+    numbers = numbers.select("stream_name", "shard_id", "sequence_number", sequence_key("sequence_number").alias("_key"))
+
+    def ranges(digits: Column) -> Column:
+        return F.approx_count_distinct(F.concat("shard_id", F.lit("/"), F.substring("_key", F.lit(1), digits + 3)))
+
+    def first_enough(counts: Column) -> Column:
+        found = F.array_position(F.transform(counts, lambda n: n * per_range >= F.col("_all")), True)
+        return F.when(found > 0, found).otherwise(F.size(counts)).cast("int")
+
+    steps = range(8, most + 8, 8)
+    every = F.approx_count_distinct(F.concat("shard_id", F.lit("/"), "sequence_number")).alias("_all")
+    coarse = numbers.groupBy("stream_name").agg(every, F.array(*(ranges(F.lit(d)) for d in steps)).alias("_ranges"))
+    coarse = coarse.select("stream_name", "_all", (first_enough(F.col("_ranges")) * 8 - 8).alias("_below"))
+    fine = numbers.join(F.broadcast(coarse), "stream_name").groupBy("stream_name", "_all", "_below")
+    fine = fine.agg(F.array(*(ranges(F.col("_below") + d) for d in range(1, 9))).alias("_ranges"))
+    return fine.select("stream_name", F.least(F.col("_below") + first_enough(F.col("_ranges")), F.lit(most)).alias("digits"))
 
 
 def receipt_outcome(receipts: set[tuple[int, str]], limit: int) -> bool | None:

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shardflow.functions.keys import sequence_key
 from shardflow.operators import positions, schemes
 from shardflow.sources import landing, shard_source
 from shardflow.sources.tables import read_table
-from shardflow.streaming import jobs
+from shardflow.streaming import consumers, jobs
 
 
 def optimized(df) -> str:
@@ -76,3 +77,15 @@ def test_newest_readings_parse_a_payload_once(spark, sf0001):
     records = read_table(spark, sf0001, "shard_records")
     once = parses(schemes.with_decoded_json(records).select("_json"))
     assert parses(jobs.newest_readings(records)) == once > 0
+
+
+def test_few_lengths_are_tried_for_ranges(spark, sf0001):
+    receipts = read_table(spark, sf0001, "delivery_receipts")
+    digits = consumers.range_digits(receipts, 10)
+    assert optimized(digits).count("approx_count_distinct(") <= 20
+    found = {r["stream_name"]: r["digits"] for r in digits.collect()}
+    ids = receipts.select("stream_name", "shard_id", sequence_key("sequence_number").alias("k")).distinct().collect()
+    for stream, d in found.items():
+        keys = [(r["shard_id"], r["k"]) for r in ids if r["stream_name"] == stream]
+        ranges = [len({(shard, k[: 3 + n]) for shard, k in keys}) for n in (d - 1, d)]
+        assert ranges[0] * 10 < len(keys) * 1.1 and ranges[1] * 10 > len(keys) * 0.9  # counts are estimates
