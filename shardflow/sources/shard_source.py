@@ -81,6 +81,7 @@ class ShardStreamReader(DataSourceStreamReader):
         self.start_after: dict[str, str] = json.loads(options.get("start_after", "{}"))
         self._landed: dict[str, list[_LandedFile]] = defaultdict(list)
         self._log_files: set[str] = set()
+        self._replaced: set[str] = set()
         self._last_end: dict[str, int] | None = None
         self._initial: dict | None = None
 
@@ -119,12 +120,14 @@ class ShardStreamReader(DataSourceStreamReader):
                 continue
             self._log_files.add(part.path)
             rows = pq.read_table(part.path, filesystem=filesystem, partitioning=None).to_pylist()
+            # Parts of the log come in no order, so a file may be replaced before it is seen to land.
             replaced = {r["file"] for r in rows if r["kind"] == "replaced"}
+            self._replaced |= replaced
             if replaced:
                 for shard, files in self._landed.items():
                     self._landed[shard] = [f for f in files if f.file not in replaced]
             for r in rows:
-                if r["kind"] == "landed":
+                if r["kind"] == "landed" and r["file"] not in self._replaced:
                     self._landed[f"{r['stream_name']}/{r['shard_id']}"].append(
                         _LandedFile(r["first_no"], r["last_no"], r["high_key"], r["file"])
                     )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key
@@ -44,6 +48,18 @@ def test_trim_rewrites_only_files_with_passed_records(spark, sf001, scratch):
     assert _ids(spark.read.parquet(f"{scratch}/sink")) == _ids(left)
 
 
+def test_replaced_files_are_left_out_in_any_order_of_the_log(scratch):
+    row = {"stream_name": "s", "shard_id": "1", "first_no": 1, "last_no": 2, "high_key": "0019"}
+    parts = {"a": [{"kind": "replaced", "file": "old"}, {"kind": "landed", "file": "new", **row}], "b": [{"kind": "landed", "file": "old", **row}]}
+    for names in ("ab", "ba"):
+        os.makedirs(f"{scratch}/{names}/log")
+        for name, part in zip(names, parts.values(), strict=True):
+            rows = [{**dict.fromkeys(row), **r} for r in part]
+            pq.write_table(pa.Table.from_pylist(rows), f"{scratch}/{names}/log/{name}.parquet")
+        files = shard_source.ShardStreamReader({"path": f"{scratch}/{names}"})._files()
+        assert [f.file for f in files["s/1"]] == ["new"]
+
+
 def test_pulls_go_on_where_the_ledger_ends(spark, sf0001, scratch):
     tables, out = f"{scratch}/in", f"{scratch}/out"
     read_table(spark, sf0001, "pull_requests").write.parquet(f"{tables}/pull_requests.parquet")
