@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +21,3 @@ def utc_date(c: Column | str) -> Column:
 def utc_hour(c: Column | str) -> Column:
     """The start of the UTC hour holding a timestamp."""
     return F.timestamp_micros(F.floor(F.unix_micros(_col(c)) / _HOUR_US) * _HOUR_US)
-
-
-def on_utc_day(c: Column | str, day: dt.date) -> Column:
-    """Whether a timestamp lies on a UTC date, as a range that reaches the scan."""
-    start = (day - dt.date(1970, 1, 1)).days * _DAY_US
-    return (_col(c) >= F.timestamp_micros(F.lit(start))) & (_col(c) < F.timestamp_micros(F.lit(start + _DAY_US)))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shardflow.functions.keys import sequence_key
-from shardflow.operators import sinks
+from shardflow.operators import pulls, sinks
 from shardflow.plans import record_jobs
 from shardflow.sources import landing, shard_source
 from shardflow.sources.tables import RECORD_ID, one_per_task, read_table
@@ -60,6 +60,20 @@ def test_replaced_files_are_left_out_in_any_order_of_the_log(scratch):
         assert [f.file for f in files["s/1"]] == ["new"]
 
 
+def test_each_round_of_pulls_reads_its_own_calls(spark, sf0001, scratch, monkeypatch):
+    read = []
+    first = pulls.first_fetches
+    files_of = lambda calls: {r[0] for r in calls.select(F.input_file_name()).distinct().collect()}
+    monkeypatch.setattr(pulls, "first_fetches", lambda requests, calls: read.append(files_of(calls)) or first(requests, calls))
+    tables = f"{scratch}/in"
+    read_table(spark, sf0001, "pull_requests").write.parquet(f"{tables}/pull_requests.parquet")
+    pages = read_table(spark, sf0001, "pull_pages")
+    days = sorted(r[0] for r in pages.select(F.to_date("called_at")).distinct().collect())[:2]
+    pages.filter(F.to_date("called_at") <= days[1]).coalesce(1).write.parquet(f"{tables}/pull_pages.parquet")
+    record_jobs.land_pull_rounds(spark, tables, f"{scratch}/out")
+    assert len(read) == 2 and all(read) and not read[0] & read[1]
+
+
 def test_pulls_go_on_where_the_ledger_ends(spark, sf0001, scratch):
     tables, out = f"{scratch}/in", f"{scratch}/out"
     read_table(spark, sf0001, "pull_requests").write.parquet(f"{tables}/pull_requests.parquet")
