@@ -1,21 +1,21 @@
 """Language-model scores of documents: a word baseline and a causal attention model.
 
 The baseline counts the words of all training documents.  The model reads
-SentencePiece ids.  One layer of causal self-attention, trained in numpy,
-predicts the class of the next piece, one of pieces used together, and the
+SentencePiece ids.  One layer of causal self-attention over the words before, trained in
+numpy, predicts the classes of the next word's pieces, one class of pieces used together, and the
 piece's share of its class completes its probability.  Within a word, what often follows in the training
 documents comes first: the discounted frequency of a piece after the word so
 far, then after the piece before it.  The attention model shares out the rest.
 
-These frequencies and the shares come from the counts of all training documents,
-the attention weights from windows spread over a bounded sample of them.  Long
-texts are read in overlapping windows: the first pieces of a window are
-context only, so each piece is scored once.
+Frequencies, classes and attention weights all come from all training documents: every
+task learns from its own, and the results are added up or averaged.  Long
+texts are read in overlapping windows: the first words of a window are
+context only, so each word is predicted once.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from shardflow.llm.executors import serve_package
 from shardflow.llm.pieces import piece_model
-from shardflow.llm.quality import _adam
-from shardflow.llm.samples import fold, plain_texts
+from shardflow.llm.quality import adam_step
+from shardflow.llm.samples import fold
 from shardflow.llm.tables import written
 from shardflow.llm.words import as_bytes, mix, slices
 
@@ -35,7 +35,8 @@ BEGIN, END = 1, 2
 FREQUENT_WORD, FREQUENT_STEP = 2e-6, 2e-6
 DISCOUNT = 0.75
 MEMO_SIZE, MEMO_LENGTH = 200_000, 40
-PIECE = np.dtype([("id", np.int32), ("step", np.float32), ("rest", np.float32)])
+LEARNT_BYTES = 1 << 20
+PIECE = np.dtype([("id", np.int32), ("step", np.float32), ("rest", np.float32), ("first", np.int32)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,7 +107,8 @@ class AttentionModel:
             after_far, after_near = self.rests(far), self.rests(near)
             rows["rest"] = after_far * after_near
             rows["step"][1:] = self.steps(step_keys(far[:-1], ids[1:])) + after_far[:-1] * self.steps(step_keys(near[:-1], ids[1:]))
-            rows["step"][starts[:-1][np.diff(starts) > 0]] = 0
+            first = starts[:-1][np.diff(starts) > 0]
+            rows["step"][first], rows["first"][first] = 0, 1
             packed, ends = rows.tobytes(), (starts * PIECE.itemsize).tolist()
             memo.update((w, packed[a:b]) for w, a, b in zip(new, ends, ends[1:], strict=False))
         out = [np.frombuffer(b"".join(map(memo.__getitem__, words)), dtype=PIECE) for words in texts]
@@ -119,34 +121,58 @@ class AttentionModel:
 
     def log_probability(self, texts: list[list[bytes]]) -> np.ndarray:
         """Log10 probability of each text, given as its words, with its end."""
-        read = self.read(texts)
-        scored = WINDOW - CONTEXT
-        sizes = np.array([len(t) + 1 for t in read])
-        windows = -(-sizes // scored)
-        starts = np.concatenate([[0], np.cumsum(windows * scored + CONTEXT)])
-        rows = np.zeros(starts[-1] + 1, dtype=PIECE)
-        rows["id"], rows["rest"] = BEGIN, 1
-        for at, text in zip(starts + CONTEXT + 1, read, strict=False):
-            rows[at : at + len(text)] = text
-            rows["id"][at + len(text)] = END
-        owner = np.repeat(np.arange(len(texts)), windows)
-        first = starts[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)) * scored
-        left = np.minimum(scored, sizes[owner] - (first - starts[owner]))  # pieces to score in each window
-        ids, step, rest = (rows[c].copy() for c in PIECE.names)
+        read = LaidOut(self.read(texts))
         out = np.zeros(len(texts))
-        for at in range(0, len(first), 64):
-            spots = first[at : at + 64, None] + np.arange(WINDOW)
-            context, targets = ids[spots], spots[:, CONTEXT:] + 1
-            chance = class_chances(attend(self.weights, context, CONTEXT)[0])
-            target = ids[targets].ravel()
-            chosen = chance[np.arange(len(target)), self.classes[target]] * self.share[target]
-            log = np.log10(step[targets] + rest[spots[:, CONTEXT:]] * chosen.reshape(targets.shape))
-            log[np.arange(scored) >= left[at : at + 64, None]] = 0
-            out += np.bincount(owner[at : at + 64], log.sum(1), minlength=len(texts))
+        for at in range(0, len(read.windows), 64):
+            context, pieces, row = read.part(np.arange(at, min(at + 64, len(read.windows))))
+            ids = read.ids[pieces]
+            chance = class_chances(attend(self.weights, context)[0])
+            log = np.log10(read.step[pieces] + read.rest[pieces] * chance[row, self.classes[ids]] * self.share[ids])
+            out += np.bincount(read.text[pieces], log, minlength=len(texts))
         return out
 
 
-_PAST = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))
+class LaidOut:
+    """Texts as one row of pieces, and the windows of words that cover them.
+
+    ``rest`` is what the piece before leaves.  Every text has one more word, its end.  A window
+    predicts ``WINDOW - CONTEXT`` words, each from those before it; the ``CONTEXT`` words before are only read.
+    """
+
+    def __init__(self, read: list[np.ndarray]):
+        end = np.array([(END, 0, 1, 1)], dtype=PIECE)
+        rows = np.concatenate([x for text in read for x in (text, end)] or [end[:0]])
+        self.ids, self.step = rows["id"].copy(), rows["step"].copy()
+        sizes = np.array([len(t) + 1 for t in read], dtype=np.int64)
+        self.text = np.repeat(np.arange(len(read), dtype=np.int32), sizes)
+        self.rest = np.concatenate([np.ones(1, dtype=np.float32), rows["rest"]])[:-1]
+        self.rest[np.cumsum(sizes) - sizes] = 1
+        self.begin = np.append(np.flatnonzero(rows["first"]), len(rows))
+        edge = lambda at: np.append(self.ids[at], BEGIN)  # the last stands for all before a text
+        self.ends = np.stack([edge(self.begin[:-1]), edge(self.begin[1:] - 1)])
+        words = np.bincount(self.text[self.begin[:-1]], minlength=len(read))
+        scored = WINDOW - CONTEXT
+        count = -(-words // scored)
+        text = np.repeat(np.arange(len(read)), count)
+        self.start = (np.cumsum(words) - words)[text]
+        self.windows = self.start + (np.arange(len(text)) - (np.cumsum(count) - count)[text]) * scored
+        self.stop = np.minimum(self.windows + scored, self.start + words[text])
+
+    def part(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Edge pieces of the words that some windows read, the pieces that they predict, and the place that predicts each."""
+        first, stop = self.windows[chosen], self.stop[chosen]
+        words = first[:, None] + np.arange(-CONTEXT - 1, WINDOW - CONTEXT - 1)
+        words[(words < self.start[chosen, None]) | (words >= stop[:, None])] = -1
+        low, high = self.begin[first], self.begin[stop]
+        sizes = high - low
+        pieces = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+        lengths = np.diff(self.begin)
+        places = np.flatnonzero(np.arange(WINDOW - CONTEXT) < (stop - first)[:, None])
+        target = np.arange(len(places)) + np.repeat(first - np.cumsum(stop - first) + stop - first, stop - first)
+        return self.ends[:, words], pieces, np.repeat(places, lengths[target])
+
+
+_PAST = np.tril(np.ones((WINDOW, WINDOW), dtype=np.float32))[CONTEXT:]
 
 
 def _exp(x: np.ndarray) -> np.ndarray:
@@ -161,71 +187,61 @@ def class_chances(logits: np.ndarray) -> np.ndarray:
     return p
 
 
-def attend(weights: list[np.ndarray], context: np.ndarray, scored: int = 0):
-    """Class logits after the places from ``scored`` on, one row per place, and what the gradient needs."""
+def attend(weights: list[np.ndarray], context: np.ndarray):
+    """Class logits after the places from ``CONTEXT`` on, one row per place, and what the gradient needs.
+
+    A word is the sum of its first and its last piece.
+    """
     embed, place, query, key, value, output = weights
     flat = lambda y, w: (y.reshape(-1, WIDTH) @ w).reshape(*y.shape[:2], -1)
-    x = np.take(embed, context, axis=0) + place
-    late = np.ascontiguousarray(x[:, scored:])
+    x = np.take(embed, context[0], axis=0)
+    x += np.take(embed, context[1], axis=0)
+    x += place
+    late = np.ascontiguousarray(x[:, CONTEXT:])
     q, k, v = flat(late, query / np.float32(math.sqrt(WIDTH))), flat(x, key), flat(x, value)
     a = _exp(q @ k.transpose(0, 2, 1))
-    a *= _PAST[scored:]
+    a *= _PAST
     a /= (a @ np.ones(WINDOW, dtype=np.float32))[:, :, None]
     h = (late + a @ v).reshape(-1, WIDTH)
-    return h @ output[:-1] + output[-1], x, q, k, v, a, h
+    return h @ output[:-1] + output[-1], x, late, q, k, v, a, h
 
 
-def piece_topics(ids: np.ndarray, lower: np.ndarray, frequent: int = 256, axes: int = 3) -> np.ndarray:
-    """One of ``2**axes`` topics for every piece, such as the language it is used in.
-
-    Windows are placed along the main axes in which their frequent pieces
-    differ; a piece's topic says on which side of each axis its windows lie.
-    """
-    column = np.full(len(lower), frequent)
-    column[np.argsort(-lower, kind="stable")[:frequent]] = np.arange(frequent)
-    cells = (np.arange(len(ids))[:, None] * (frequent + 1) + column[ids]).ravel()
-    held = np.bincount(cells, minlength=len(ids) * (frequent + 1)).reshape(len(ids), -1)[:, :frequent].astype(np.float32)
-    held /= np.sqrt((held * held).sum(1, keepdims=True)) + 1
-    held -= held.mean(0)
-    spots = held @ np.linalg.eigh(held.T @ held)[1][:, -axes:]
-    sides = [np.bincount(ids.ravel(), np.repeat(spot, ids.shape[1]), minlength=len(lower)) > 0 for spot in spots.T]
-    return sum(side.astype(int) << k for k, side in enumerate(sides))
+def first_weights(size: int) -> list[np.ndarray]:
+    """Small random weights for a vocabulary of ``size`` pieces, the same on every call."""
+    rng = np.random.default_rng(5)
+    draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
+    return [draw(size, WIDTH), draw(WINDOW, WIDTH), *(draw(WIDTH, WIDTH) for _ in range(3)), draw(WIDTH + 1, CLASSES)]
 
 
-def train_attention(model: AttentionModel, windows: np.ndarray, steps: int = 600, batch: int = 64) -> list[np.ndarray]:
-    """Fit the attention weights to windows of pieces by stochastic gradient steps.
+def gradients(model: AttentionModel, weights: list[np.ndarray], read: LaidOut, chosen: np.ndarray) -> list[np.ndarray]:
+    """Gradient of the mean loss over some windows.
 
     A piece counts by how far the attention model, and not the word so far, has to explain it.
     """
-    rng = np.random.default_rng(5)
-    draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-    size = len(model.classes)
-    weights = [draw(size, WIDTH), draw(WINDOW, WIDTH), *(draw(WIDTH, WIDTH) for _ in range(3)), draw(WIDTH + 1, CLASSES)]
-    if not len(windows):
-        return weights
-    context, target = windows["id"][:, :-1].copy(), windows["id"][:, 1:].copy()
-    alone = windows["rest"][:, :-1] * model.share[target] / CLASSES
-    weight = (alone / (alone + windows["step"][:, 1:]) * (target != BEGIN)).astype(np.float32)
+    context, pieces, row = read.part(chosen)
+    ids = read.ids[pieces]
+    alone = read.rest[pieces] * model.share[ids] / CLASSES
+    weight = alone / (alone + read.step[pieces])
+    logits, x, late, q, k, v, a, h = attend(weights, context)
+    p = class_chances(logits)
+    wanted = np.bincount(row * CLASSES + model.classes[ids], weight, minlength=p.size).reshape(p.shape).astype(np.float32)
+    p *= wanted.sum(1, keepdims=True)
+    p -= wanted
+    p /= max(weight.sum(), np.float32(1))
     root = np.float32(math.sqrt(WIDTH))
-
-    def gradient(w):
-        at = rng.integers(0, len(windows), batch)
-        logits, x, q, k, v, a, h = attend(w, context[at])
-        p = class_chances(logits)
-        p[np.arange(len(p)), model.classes[target[at]].ravel()] -= 1
-        p *= weight[at].reshape(-1, 1) / max(weight[at].sum(), np.float32(1))
-        dh = (p @ w[5][:-1].T).reshape(x.shape)
-        da = dh @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(2, keepdims=True))
-        dq, dk, dv = ds @ k / root, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
-        dx = dh + dq @ w[2].T + dk @ w[3].T + dv @ w[4].T
-        embed = np.zeros_like(w[0])
-        np.add.at(embed, context[at], dx)
-        flat = lambda y: y.reshape(-1, y.shape[2])
-        return [embed, dx.sum(0), flat(x).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv), np.vstack([h.T @ p, p.sum(0)])]
-
-    _adam(weights, gradient, steps, 0.01)
-    return weights
+    dh = (p @ weights[5][:-1].T).reshape(late.shape)
+    da = dh @ v.transpose(0, 2, 1)
+    ds = a * (da - (da * a).sum(2, keepdims=True))
+    dq, dk, dv = ds @ k / root, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
+    dx = dk @ weights[3].T + dv @ weights[4].T
+    dx[:, CONTEXT:] += dh + dq @ weights[2].T
+    flat = lambda y: y.reshape(-1, y.shape[2])
+    used = context.ravel()
+    order = np.argsort(used, kind="stable")
+    starts = np.flatnonzero(np.diff(used[order], prepend=-1))
+    embed = np.zeros_like(weights[0])
+    embed[used[order[starts]]] = np.add.reduceat(flat(dx)[order % (len(used) // 2)], starts)
+    return [embed, dx.sum(0), flat(late).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv), np.vstack([h.T @ p, p.sum(0)])]
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -272,27 +288,88 @@ def step_counts(counts: DataFrame, vocabulary: bytes) -> DataFrame:
     return counts.mapInArrow(count, "context long, piece long, n double").groupBy("context", "piece").agg(F.sum("n").alias("n"))
 
 
-def sample_windows(texts: DataFrame, model: AttentionModel, most: int = 64) -> np.ndarray:
-    """Up to ``most`` windows of pieces from every text, spread evenly over the whole of it."""
+def add_up(texts: DataFrame, model: AttentionModel, learn: Callable[[AttentionModel, Iterator[LaidOut]], np.ndarray]) -> np.ndarray:
+    """Sum over all tasks of what ``learn`` makes of a task's texts, which come laid out, a few at a time.
+
+    Tasks add their arrays up among themselves first, so the driver gets few.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edge = lambda piece, n: np.array([(piece, 0, 1)] * n, dtype=PIECE)
-        for part in slices(batches, "text"):
-            found = []
-            for text in as_bytes(part.column("text")):
-                ids = np.concatenate([edge(BEGIN, CONTEXT), shared.value.read([_words(text)])[0], edge(END, 1), edge(BEGIN, WINDOW)])
-                last = len(ids) - WINDOW - 1
-                for at in np.unique(np.linspace(0, last - 1, min(most, last // WINDOW + 1)).astype(int)):
-                    found.append(ids[at : at + WINDOW + 1].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["window"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        read = (LaidOut(model.read([_words(t) for t in as_bytes(part.column("text"))])) for part in slices(batches, "text", LEARNT_BYTES))
+        yield pa.RecordBatch.from_arrays([pa.array([learn(model, read).tobytes()], pa.binary())], ["sums"])
+
+    sums = texts.select("text").mapInArrow(run, "sums binary").rdd.map(lambda row: np.frombuffer(row[0], dtype=np.float64))
+    return sums.treeReduce(lambda x, y: x + y, 3)
 
-    rows = sorted(bytes(r) for r in texts.select("text").mapInArrow(cut, "window binary").toPandas()["window"])
-    return np.frombuffer(b"".join(rows), dtype=PIECE).reshape(-1, WINDOW + 1)
 
+def piece_topics(texts: DataFrame, model: AttentionModel, lower: np.ndarray, frequent: int = 256, axes: int = 3) -> np.ndarray:
+    """One of ``2**axes`` topics for every piece, such as the language it is used in.
 
-def train_model(docs: DataFrame, counts: DataFrame, texts: int, vocabulary: bytes, folds: int, held_out: int, sample: int = 2000) -> AttentionModel:
-    """Steps, classes and shares from all counted words; attention weights from windows of at most ``sample`` texts.
+    Every frequent piece has a random direction.  A piece lies where the frequent pieces near it
+    point to, on average over all texts; its topic says on which side of each main axis that is.
+    """
+    size = len(lower)
+    directions = np.zeros((size, WIDTH), dtype=np.float32)
+    directions[np.argsort(-lower, kind="stable")[:frequent]] = np.random.default_rng(3).choice(np.float32([-1, 1]), (frequent, WIDTH))
+
+    def place(_: AttentionModel, read: Iterator[LaidOut]) -> np.ndarray:
+        found = np.zeros((WIDTH + 1, size))
+        for part in read:
+            start = part.begin[part.windows]
+            if not len(start):
+                continue
+            near = np.add.reduceat(directions[part.ids], start)
+            near /= np.sqrt((near * near).sum(1, keepdims=True)) + 1
+            lengths = np.diff(np.append(start, len(part.ids)))
+            for k, side in enumerate(near.T):
+                found[k] += np.bincount(part.ids, np.repeat(side, lengths), minlength=size)
+            found[WIDTH] += np.bincount(part.ids, minlength=size)
+        return found.ravel()
+
+    *spots, n = add_up(texts, model, place).reshape(WIDTH + 1, size)
+    spots = np.array(spots).T
+    spots -= n[:, None] * (spots.sum(0) / max(n.sum(), 1))
+    sides = spots @ np.linalg.eigh(spots.T @ (spots / np.maximum(n, 1)[:, None]))[1][:, -axes:] > 0
+    return sides @ (1 << np.arange(axes))
+
+
+def train_attention(texts: DataFrame, model: AttentionModel, words: int, batch: int = 256) -> list[np.ndarray]:
+    """Fit the attention weights to all words of all texts.
+
+    Every task takes gradient steps on its own texts, and the weights of all tasks are averaged, each by the
+    windows it read.  That happens three times, on a 16th of the texts, on a quarter and on the rest.  Texts of fewer than
+    10 million words in all are gone through several times.
+    """
+    repeats = min(max(1, -(-10_000_000 // max(words, 1))), 100)
+    model.weights = first_weights(len(model.classes))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(16))
+    for low, high, rate in ((0, 1, 0.01), (1, 5, 0.01), (5, 16, 0.005)):
+
+        def fit(model: AttentionModel, read: Iterator[LaidOut], rate: float = rate) -> np.ndarray:
+            rng = np.random.default_rng(7)
+            weights = [w.copy() for w in model.weights]
+            first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+            steps = seen = 0
+            for texts in read:
+                seen += len(texts.windows)
+                for _ in range(repeats):
+                    order = rng.permutation(len(texts.windows))
+                    for at in range(0, len(order), batch):
+                        steps += 1
+                        found = gradients(model, weights, texts, np.sort(order[at : at + batch]))
+                        adam_step(weights, found, first, second, steps, rate)
+            return np.append(np.concatenate([w.ravel() for w in weights]).astype(np.float64) * seen, seen)
+
+        *total, seen = np.split(add_up(texts.where(part.between(low, high - 1)), model, fit), np.cumsum([w.size for w in model.weights]))
+        if seen[0]:
+            model.weights = [(t / seen[0]).reshape(w.shape).astype(np.float32) for t, w in zip(total, model.weights, strict=True)]
+    return model.weights
+
+
+def train_model(docs: DataFrame, counts: DataFrame, texts: int, words: int, vocabulary: bytes) -> AttentionModel:
+    """The model of all ``docs``, which are ``texts`` with ``words`` in all, counted in ``counts``.
 
     Steps within words that make up at least 2 in 1,000,000 pieces are kept, so they are at most 1,000,000.
     """
@@ -312,13 +389,12 @@ def train_model(docs: DataFrame, counts: DataFrame, texts: int, vocabulary: byte
     lower = np.maximum(found - np.maximum(*explained), 0) + 0.5  # what the steps leave to the attention model
     keys = step_keys(steps["context"].to_numpy(dtype=np.int64), steps["piece"].to_numpy(dtype=np.int64))
     model = AttentionModel(vocabulary, Lookup(keys, steps["chance"].to_numpy(dtype=float), 0), Lookup(rests["context"].to_numpy(dtype=np.int64), rests["rest"].to_numpy(dtype=float), 1))
-    windows = sample_windows(plain_texts(docs, folds, held_out, sample), model)
-    order = np.lexsort([-lower, piece_topics(windows["id"], lower)]) if len(windows) else np.arange(size)
+    order = np.lexsort([-lower, piece_topics(docs, model, lower)]) if texts else np.arange(size)
     mass = np.cumsum(lower[order])
     classes = model.classes = np.empty(size, dtype=np.int64)
     classes[order] = np.minimum(mass / mass[-1] * CLASSES, CLASSES - 1).astype(np.int64)
     model.share = (lower / np.bincount(classes, lower, minlength=CLASSES)[classes]).astype(np.float32)
-    model.weights = train_attention(model, windows)
+    model.weights = train_attention(docs, model, words) if texts else first_weights(size)
     return model
 
 
@@ -343,7 +419,7 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1, model_path:
     denominator = total + 0.5 * (distinct + 1)
     often = counts.where((F.col("n") >= FREQUENT_WORD * total) & (F.octet_length("word") > 0)).toPandas()
     frequent = dict(zip(map(bytes, often["word"]), np.log10((often["n"].to_numpy(dtype=float) + 0.5) / (denominator or 1)).tolist(), strict=True))
-    attention = train_model(docs, counts, texts, piece_model(model_path), folds, held_out)
+    attention = train_model(docs.where(~F.col("held_out")), counts, texts, total, piece_model(model_path))
     shared = docs.sparkSession.sparkContext.broadcast((frequent, attention))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

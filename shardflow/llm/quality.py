@@ -94,14 +94,19 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.slope * self.raw(features) + self.offset, -30, 30)))
 
 
+def adam_step(weights: list[np.ndarray], gradient: list[np.ndarray], first: list[np.ndarray], second: list[np.ndarray], step: int, rate: float) -> None:
+    """Step number ``step``, from 1, of Adam, in place; ``first`` and ``second`` hold the running moments, zeros before it."""
+    for w, g, a, b in zip(weights, gradient, first, second, strict=True):
+        a += 0.1 * (g - a)
+        b += 0.001 * (g * g - b)
+        w -= rate * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.999**step)) + 1e-8)
+
+
 def _adam(weights: list[np.ndarray], gradient, steps: int, rate: float) -> None:
     """Minimise in place with Adam; ``gradient(weights)`` returns one array per weight."""
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
-        for w, g, a, b in zip(weights, gradient(weights), first, second, strict=True):
-            a += 0.1 * (g - a)
-            b += 0.001 * (g * g - b)
-            w -= rate * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.999**step)) + 1e-8)
+        adam_step(weights, gradient(weights), first, second, step, rate)
 
 
 def fit_positive_unlabelled(

@@ -194,6 +194,18 @@ def test_language_model_prefers_what_it_learnt(spark):
     assert rows.pop(strange) < min(rows.values())
 
 
+def test_language_model_learns_from_every_document(spark):
+    vocabulary = language_model.piece_model(None)
+    model = language_model.sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+    words = {i: model.id_to_piece(i)[1:] for i in range(3000, 12000) if model.id_to_piece(i)[0] == "\u2581"}
+    words = {i: w for i, w in words.items() if w.isascii() and w.islower()}
+    words = dict(list(words.items())[:2500])  # made up: every text has a word of its own
+    table = spark.createDataFrame([(i, f"{w} and") for i, w in words.items()], "doc_id long, text string")
+    counts = language_model.word_counts(table)
+    found = language_model.train_model(table, counts, len(words), 3 * len(words), vocabulary).weights[0]
+    assert len(words) > 2000 and (found != language_model.first_weights(len(found))[0])[list(words)].any(1).all()
+
+
 def test_many_separate_passages_are_found_in_linear_time():
     places = [30 * i for i in range(200_000)]
     found = toxicity.segments(places, [1.0] * len(places))
