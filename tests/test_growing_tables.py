@@ -21,6 +21,27 @@ def _ids(df):
     return {tuple(r) for r in df.select(*RECORD_ID).collect()}
 
 
+def test_small_landing_makes_few_files_and_adds_each_new_record_once(spark, scratch):
+    # Made-up records: (sequence number, day of landing); one shard id is malformed.
+    def land(*rows, shard="shardId-000000000001"):
+        listed = ", ".join(f"('s', '{shard}', '{number}', 'k', X'00', timestamp'2026-10-{day:02} 00:00:00')" for number, day in rows)
+        columns = "stream_name, shard_id, sequence_number, partition_key, data, landed_at"
+        landing.append_landing(spark.sql(f"select * from values {listed} as t({columns})"), f"{scratch}/records")
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        land(*((n, 1) for n in range(10, 60)), (10, 3), (10, 2))
+        land((9, 4), (100, 4), (100, 3), (12, 4))
+        land((7, 5), shard="shard-1")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    got = {r["sequence_number"]: (r["arrival_no"], r["first_landed_at"].day) for r in landing.landed_records(spark, f"{scratch}/records").collect()}
+    assert got == {str(n): (n - 9, 1) for n in range(10, 60)} | {"9": (51, 4), "100": (52, 3)}
+    assert landing.landed_files(landing.landing_log(spark, f"{scratch}/records")).select("file").distinct().count() <= 10
+    assert [r["reason"] for r in spark.read.parquet(f"{scratch}/records/rejected/*").collect()] == ["bad_shard_id"]
+
+
 def test_trim_rewrites_only_files_with_passed_records(spark, sf001, scratch):
     table = f"{scratch}/records"
     raw = read_table(spark, sf001, "shard_records").filter("stream_name = 'telemetry-ingest'")
@@ -60,7 +81,7 @@ def test_replaced_files_are_left_out_in_any_order_of_the_log(scratch):
         assert [f.file for f in files["s/1"]] == ["new"]
 
 
-def test_each_round_of_pulls_reads_its_own_calls(spark, sf0001, scratch, monkeypatch):
+def test_each_round_of_pulls_reads_its_own_calls(spark, sf0001, scratch):
     read = []
     first = pulls.first_fetches
     files_of = lambda calls: {r[0] for r in calls.select(F.input_file_name()).distinct().collect()}
